@@ -165,20 +165,17 @@ def check_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> DataFrame:
 def latest_version(deliveries: DataFrame) -> DataFrame:
     """One row per delivery key: the version with the latest recorded_at.
 
-    A hash aggregate with max_by per column keeps map-side combining (no sort)
-    and, after a join on match_id, reuses that shuffle because the match is
-    part of the delivery key.
+    Every column besides the key is taken from that version.  A hash
+    aggregate with max_by per column keeps map-side combining (no sort) and,
+    after a join on match_id, reuses that shuffle because the match is part
+    of the delivery key.
     """
-    value_columns = [c for c in _columns(BALL_BY_BALL) if c not in DELIVERY_KEY]
+    others = [c for c in deliveries.columns if c not in DELIVERY_KEY and c != "recorded_at"]
     latest = deliveries.groupBy(*DELIVERY_KEY).agg(
-        *[
-            F.max_by(F.col(c), F.col("recorded_at")).alias(c)
-            for c in value_columns
-            if c != "recorded_at"
-        ],
+        *[F.max_by(F.col(c), F.col("recorded_at")).alias(c) for c in others],
         F.max("recorded_at").alias("recorded_at"),
     )
-    return latest.select(*_columns(BALL_BY_BALL))
+    return latest.select(*deliveries.columns)
 
 
 def ingest_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> Cleaned:
