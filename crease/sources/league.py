@@ -67,6 +67,27 @@ def check_schema(name: str, stored, declared) -> None:
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
 
+# Stored schemas already checked, by path and the path's modification time
+# and length: a rewritten table is checked again.
+_CHECKED: dict[tuple[str, int, int], object] = {}
+
+
+def _file_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path)
+
+
+def stored_schema(spark: SparkSession, path: str):
+    """The schema in a table's Parquet footers; remembered until the table changes."""
+    status = _file_status(spark, path)
+    key = (path, int(status.getModificationTime()), int(status.getLen()))
+    if key not in _CHECKED:
+        _CHECKED[key] = spark.read.parquet(path).schema
+    return _CHECKED[key]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one league table with its declared schema.
 
@@ -75,10 +96,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     declared = LEAGUE_SCHEMAS[name]
     path = table_path(root, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    check_schema(name, stored_schema(spark, path), declared)
     return spark.read.schema(declared).parquet(path)
 
 
+def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One league table as a stream of the files that land in it, with its declared schema.
+
+    A table stored as a folder is watched as that folder; a table stored as a
+    single file is watched through its parent folder, filtered to that file
+    name.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(LEAGUE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _file_status(spark, path).isFile():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
+
+
 def read_league(spark: SparkSession, root: str) -> League:
     """Read all ten tables of a league folder with their declared schemas."""
     return League(**{name: read_table(spark, root, name) for name in LEAGUE_SCHEMAS})

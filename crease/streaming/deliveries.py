@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from crease.plans.ingest import check_deliveries, latest_version
-from crease.sources.league import read_table, table_path
+from crease.sources.league import read_table, read_table_stream
 from crease.sources.schemas import BALL_BY_BALL
 from crease.sources.sinks import new_run_dir
-from crease.streaming.upsert import PARTITION, upsert_batch, with_match_date
+from crease.streaming.upsert import PARTITION, read_partitioned, upsert_batch, with_match_date
 
 CLEAN_DELIVERIES = StructType(BALL_BY_BALL.fields + [StructField(PARTITION, DateType(), True)])
 
@@ -64,32 +64,25 @@ def apply_delivery_batch(
 
 def read_clean_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean delivery table written by the stream, in the feed's columns."""
-    return (
-        spark.read.schema(CLEAN_DELIVERIES)
-        .parquet(delivery_paths(out_dir)["table"])
-        .select(*BALL_BY_BALL.fieldNames())
-    )
+    table = read_partitioned(spark, delivery_paths(out_dir)["table"], CLEAN_DELIVERIES)
+    return table.select(*BALL_BY_BALL.fieldNames())
 
 
 def start_delivery_ingest(
     spark: SparkSession,
-    source_path: str,
+    root: str,
     matches: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the streaming upsert; returns the StreamingQuery.
+    """Start the streaming upsert of a league folder's delivery feed; returns the StreamingQuery.
 
-    `source_path` is a folder (or file) of Parquet delivery rows read with
-    the declared schema; new files are picked up as they land.  With
-    `available_now` the query processes what is there and stops.
+    New files of the feed are picked up as they land.  With `available_now`
+    the query processes what is there and stops.
     """
-    reader = spark.readStream.schema(BALL_BY_BALL)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
+    stream = read_table_stream(spark, root, "ball_by_ball", max_files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(
             lambda batch, batch_id: apply_delivery_batch(spark, batch, batch_id, matches, out_dir)
@@ -106,7 +99,7 @@ def incremental_delivery_ingest(
     """Stream a league folder's delivery feed into a clean table under `out_dir` and return it."""
     checkpoint_dir = checkpoint_dir or f"{out_dir.rstrip('/')}/_checkpoint"
     matches = read_table(spark, root, "matches")
-    query = start_delivery_ingest(spark, table_path(root, "ball_by_ball"), matches, out_dir, checkpoint_dir)
+    query = start_delivery_ingest(spark, root, matches, out_dir, checkpoint_dir)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

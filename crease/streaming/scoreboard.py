@@ -9,7 +9,7 @@ tagged by feed), so a single checkpoint tracks all three.  Each micro-batch:
 2. recomputes the score of every innings of the matches the batch touched,
    from those three tables, and merges the new scores into the scoreboard.
 
-Every table is partitioned by match date and merged idempotently (see
+Every table is partitioned by match week and merged idempotently (see
 `crease.streaming.upsert`), so late rows and corrections are applied when
 they arrive and a restart neither loses nor repeats anything.
 """
@@ -22,11 +22,11 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from crease.plans.clean_sql import with_clean
 from crease.plans.ingest import check_deliveries, latest_version, normalise_label
-from crease.sources.league import read_table, table_path
+from crease.sources.league import read_table, read_table_stream
 from crease.sources.schemas import BALL_BY_BALL, DELIVERY_KEY, EXTRA_RUNS, WICKET_TAKEN
 from crease.sources.sinks import new_run_dir
 from crease.streaming.deliveries import CLEAN_DELIVERIES
-from crease.streaming.upsert import PARTITION, read_partitioned, upsert_batch, with_match_date
+from crease.streaming.upsert import PARTITION, match_weeks, read_partitioned, upsert_batch, with_match_date
 
 
 def _with_date(schema: StructType) -> StructType:
@@ -122,9 +122,9 @@ def apply_scoreboard_batch(
             upsert_batch(spark, updates, table, staging, batch_id, schema, merge)
 
         touched = (
-            batch.select("match_id").distinct().join(matches.select("match_id", PARTITION), "match_id")
+            batch.select("match_id").distinct().join(match_weeks(matches), "match_id")
         )
-        # Distinct match dates of one batch: bounded by the league's calendar.
+        # Distinct match weeks of one batch: bounded by the league's calendar.
         dates = [r[0] for r in touched.select(PARTITION).distinct().collect()]
         if not dates:
             return
@@ -149,12 +149,10 @@ def apply_scoreboard_batch(
 
 def tagged_feeds(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The three feeds as one stream, each row tagged with its feed name."""
-    streams = []
-    for name, schema in FEEDS.items():
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        streams.append(reader.parquet(table_path(root, name)).withColumn("feed", F.lit(name)))
+    streams = [
+        read_table_stream(spark, root, name, max_files_per_trigger).withColumn("feed", F.lit(name))
+        for name in FEEDS
+    ]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s, allowMissingColumns=True)

@@ -13,9 +13,11 @@ staging folder (one with `_SUCCESS`) is then published again as it is; an
 incomplete one is recomputed, which is safe because the table was not
 touched yet.  So a batch is applied once, however often it is replayed.
 
-The table is partitioned by match date.  Corrections and late rows arrive
-within weeks of the match, so a batch rewrites only the few recent dates it
-touches, never the whole table.
+The table is partitioned by the week of the match.  Corrections and late
+rows arrive within weeks of the match, so a batch rewrites only the few
+recent weeks it touches, never the whole table; weeks rather than days keep
+the number of folders (and commit work) per batch small for the same volume
+rewritten.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from pyspark.sql.types import StructType
 
 from crease.sources.sinks import path_exists
 
-PARTITION = "match_date"
+# Tables are partitioned by the week of the match (the Monday it starts).
+PARTITION = "match_week"
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -51,7 +54,7 @@ def upsert_batch(
     schema: StructType,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Merge `updates` into the table at `table_path`, partitioned by match date.
+    """Merge `updates` into the table at `table_path`, partitioned by match week.
 
     `schema` is the table's schema including the partition column;
     `merge(existing, updates)` returns the new content of the touched
@@ -59,13 +62,19 @@ def upsert_batch(
     """
     staging = f"{staging_root.rstrip('/')}/batch={batch_id}"
     if not _complete(spark, staging):
-        # Distinct match dates of one batch: bounded by the league's calendar.
+        # Distinct match weeks of one batch: bounded by the league's calendar.
         touched = [r[0] for r in updates.select(PARTITION).distinct().collect()]
         if not touched:
             return
         existing = read_partitioned(spark, table_path, schema).where(F.col(PARTITION).isin(touched))
         merged = merge(existing, updates.select(*schema.fieldNames()))
-        merged.select(*schema.fieldNames()).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        (
+            merged.select(*schema.fieldNames())
+            .repartition(PARTITION)
+            .write.mode("overwrite")
+            .partitionBy(PARTITION)
+            .parquet(staging)
+        )
     (
         spark.read.schema(schema)
         .parquet(staging)
@@ -76,6 +85,11 @@ def upsert_batch(
     )
 
 
+def match_weeks(matches: DataFrame) -> DataFrame:
+    """match_id and the week (Monday's date) the match was played in."""
+    return matches.select("match_id", F.to_date(F.date_trunc("week", "match_date")).alias(PARTITION))
+
+
 def with_match_date(df: DataFrame, matches: DataFrame) -> DataFrame:
-    """Attach each row's match date (rows of unknown matches get none and are dropped)."""
-    return df.join(matches.select("match_id", PARTITION), "match_id")
+    """Attach each row's match week (rows of unknown matches are dropped)."""
+    return df.join(match_weeks(matches), "match_id")
