@@ -1,10 +1,13 @@
 """Every analysis as a job over a league folder.
 
 Each function takes a session and the folder holding the ten league tables
-(`<root>/<table>.parquet`), reads them with their declared schemas, cleans
-the feeds as the ingest jobs do and returns the analysis for the focus team
-(id 2) with its default parameters.  Jobs that store results write to a new
-folder under the cluster's shared checkpoint folder.
+(`<root>/<table>.parquet`) and returns the analysis for the focus team (id 2)
+with its default parameters.  The analyses read the clean league, which is
+cleaned from the raw tables once per version of those tables and kept under
+the cluster's shared checkpoint folder: cleaning the whole delivery feed
+again for every analysis would dominate the work at scale.  The cleaning
+jobs themselves always read the raw tables.  Jobs that store results write
+to a new folder under the same shared folder.
 """
 
 from __future__ import annotations
@@ -14,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.operators import batting, bowling, insights, league, quality, seasons, squad, venues
 from crease.plans import ingest
 from crease.plans.load import load_league as _load_league
+from crease.plans.load import materialized_clean_league
 from crease.plans.report import team_report as _team_report
 from crease.sources.league import League, read_league, read_table
 from crease.sources.sinks import new_run_dir, write_new_table
 
 
 def clean(spark: SparkSession, root: str) -> League:
-    """The clean league of a folder, as lazy DataFrames."""
-    return ingest.clean_league(read_league(spark, root))
+    """The clean league of a folder: cleaned once per version of its raw tables, then read."""
+    return materialized_clean_league(spark, root)
 
 
 def _raw(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

@@ -12,15 +12,26 @@ lineage instead of re-running the cleaning.
 
 from __future__ import annotations
 
+import hashlib
+import threading
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans.ingest import clean_feeds
-from crease.sources.league import League, read_league
+from crease.sources.league import League, file_status, read_league, table_path
 from crease.sources.schemas import LEAGUE_SCHEMAS
-from crease.sources.sinks import TargetExistsError, path_exists, write_new_table
+from crease.sources.sinks import (
+    TargetExistsError,
+    list_dirs,
+    path_exists,
+    shared_work_dir,
+    touch,
+    write_new_table,
+)
 
 QUARANTINE_SCHEMA = "table_name string, reason string, row string"
 CLEANED_TABLES = ["matches", "player_match", "ball_by_ball", "wicket_taken", "extra_runs"]
@@ -34,23 +45,68 @@ def quarantine_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/quarantine"
 
 
-def write_clean_league(raw: League, out_dir: str) -> None:
-    """Run the cleaning jobs over `raw` and write their kept and quarantined rows."""
+def write_clean_league(raw: League, out_dir: str, parallelism: int = 6) -> None:
+    """Run the cleaning jobs over `raw` and write their kept and quarantined rows.
+
+    The ten writes are independent Spark jobs; they are submitted from a few
+    threads so the scheduler can run them side by side.  Quarantined rows of
+    each table go to `quarantine/table_name=<table>`, so the quarantine reads
+    back as one table partitioned by table name.
+    """
     cleaned = clean_feeds(raw)
+
+    def quarantine_rows(result) -> DataFrame:
+        q = result.quarantined
+        return q.select(
+            F.col("reason"),
+            F.to_json(F.struct(*[c for c in q.columns if c != "reason"])).alias("row"),
+        )
+
+    writes = []
     for name, result in cleaned.items().items():
-        write_new_table(result.kept, clean_path(out_dir, name))
-    quarantined = reduce(
-        DataFrame.unionByName,
-        [
-            result.quarantined.select(
-                F.lit(name).alias("table_name"),
-                F.col("reason"),
-                F.to_json(F.struct(*[c for c in result.quarantined.columns if c != "reason"])).alias("row"),
-            )
-            for name, result in cleaned.items().items()
-        ],
-    )
-    write_new_table(quarantined, quarantine_path(out_dir), partition_by=["table_name"])
+        writes.append((result.kept, clean_path(out_dir, name)))
+        writes.append((quarantine_rows(result), f"{quarantine_path(out_dir)}/table_name={name}"))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(lambda w: write_new_table(*w), writes))
+
+
+def league_version(spark: SparkSession, raw_root: str) -> str:
+    """A digest of the raw tables' paths, sizes and modification times."""
+    parts = []
+    for name in LEAGUE_SCHEMAS:
+        status = file_status(spark, table_path(raw_root, name))
+        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1(f"{raw_root}|{'|'.join(parts)}".encode()).hexdigest()[:16]
+
+
+_MATERIALIZING = threading.Lock()
+COMPLETE_MARKER = "_CLEAN_LEAGUE_COMPLETE"
+
+
+def materialized_clean_league(spark: SparkSession, raw_root: str) -> League:
+    """The clean league of a folder, cleaned once per version of its raw tables.
+
+    The clean tables are written under the shared work folder, in an attempt
+    folder that counts only once its completion marker exists, so a crashed
+    write is never read and a later call simply cleans again.  Every later
+    analysis of the same raw tables reads the written tables instead of
+    re-cleaning the whole feed.
+    """
+    base = f"{shared_work_dir(spark)}/clean-league-{league_version(spark, raw_root)}"
+    with _MATERIALIZING:
+        done = _complete_attempt(spark, base)
+        if done is None:
+            done = f"{base}/{uuid.uuid4().hex[:12]}"
+            write_clean_league(read_league(spark, raw_root), done)
+            touch(spark, f"{done}/{COMPLETE_MARKER}")
+    return read_clean_league(spark, raw_root, done)
+
+
+def _complete_attempt(spark: SparkSession, base: str) -> str | None:
+    for attempt in list_dirs(spark, base):
+        if path_exists(spark, f"{attempt}/{COMPLETE_MARKER}"):
+            return attempt
+    return None
 
 
 def read_clean_league(spark: SparkSession, raw_root: str, out_dir: str) -> League:

@@ -72,7 +72,7 @@ def write_team_report(
     out_dir: str,
     team: int = FOCUS_TEAM,
     corrected: bool = False,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Write each analysis under `out_dir/<name>` and return (query_name, row_count).
 

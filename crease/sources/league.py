@@ -72,7 +72,7 @@ def check_schema(name: str, stored, declared) -> None:
 _CHECKED: dict[tuple[str, int, int], object] = {}
 
 
-def _file_status(spark: SparkSession, path: str):
+def file_status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,7 +81,7 @@ def _file_status(spark: SparkSession, path: str):
 
 def stored_schema(spark: SparkSession, path: str):
     """The schema in a table's Parquet footers; remembered until the table changes."""
-    status = _file_status(spark, path)
+    status = file_status(spark, path)
     key = (path, int(status.getModificationTime()), int(status.getLen()))
     if key not in _CHECKED:
         _CHECKED[key] = spark.read.parquet(path).schema
@@ -111,7 +111,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_t
     reader = spark.readStream.schema(LEAGUE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _file_status(spark, path).isFile():
+    if file_status(spark, path).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 

@@ -13,10 +13,28 @@ class TargetExistsError(FileExistsError):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if `path` exists on the file system the session writes to."""
+    fs, hadoop_path = _fs_path(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """The sub-folders of `path` (none if it does not exist)."""
+    fs, hadoop_path = _fs_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, hadoop_path = _fs_path(spark, path)
+    fs.create(hadoop_path, False).close()
 
 
 def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
