@@ -84,6 +84,19 @@ def season_of_match(lg: League) -> DataFrame:
     return lg.matches.select("match_id", "season_id")
 
 
-def team_row(lg: League, team: int) -> DataFrame:
-    """The focus team's row of the team table (at most one row)."""
-    return lg.team.where(F.col("team_id") == F.lit(team)).select("team_name")
+def team_name_of(lg: League, team: int) -> Column:
+    """The team's name as an uncorrelated scalar subquery; NULL when the team is unknown.
+
+    team_id is the team table's key, so the subquery yields at most one row
+    and is computed once per query, however many rows use it.
+    """
+    return lg.team.where(F.col("team_id") == F.lit(team)).select("team_name").scalar()
+
+
+def with_team_name(df: DataFrame, lg: League, team: int) -> DataFrame:
+    """`df` with the team's name as `team_name`; no rows when the team is unknown.
+
+    This is the inner join of every row with the team's single row, written
+    as a scalar subquery so no row pairing is planned.
+    """
+    return df.withColumn("team_name", team_name_of(lg, team)).where(F.col("team_name").isNotNull())

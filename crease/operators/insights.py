@@ -7,11 +7,11 @@ fixed formula.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.ratios import ratio
-from crease.functions.relations import RUN_OUT, team_matches, with_credit_flag
+from crease.functions.relations import RUN_OUT, team_matches, with_credit_flag, with_team_name
 from crease.sources.league import League
 
 FOCUS_TEAM = 2
@@ -20,8 +20,9 @@ FOCUS_TEAM = 2
 def home_venue(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
     """The team's home ground: the venue it played at most often (ties: lower venue_id).
 
-    At most one row.  The per-venue counts are one row per ground, a small
-    fixed dimension, so choosing among them is cheap.
+    One row, `venue_id`, NULL when the team has no match at a known venue.
+    The per-venue counts are one row per ground (a fixed-size dimension) and
+    the choice among them is a single global aggregate.
     """
     per_venue = (
         team_matches(lg, team)
@@ -29,8 +30,9 @@ def home_venue(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
         .groupBy("venue_id")
         .agg(F.count(F.lit(1)).alias("played"))
     )
-    busiest = Window.orderBy(F.col("played").desc(), F.col("venue_id").asc())
-    return per_venue.withColumn("_order", F.row_number().over(busiest)).where("_order = 1").select("venue_id")
+    return per_venue.agg(
+        F.max_by(F.col("venue_id"), F.struct(F.col("played"), -F.col("venue_id"))).alias("venue_id")
+    )
 
 
 def home_ground_advantage(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
@@ -42,21 +44,20 @@ def home_ground_advantage(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
     home ground is the venue the team played at most often.
     """
     home = home_venue(lg, team)
-    home_named = (
+    # At most one row: safe to broadcast whatever the league's size.
+    home_flag = home.select("venue_id", F.lit("home").alias("ground"))
+    names = (
         home.join(F.broadcast(lg.venue), "venue_id", "left")
         .join(F.broadcast(lg.city), "city_id", "left")
-        .select(F.col("venue_id").alias("home_venue_id"), F.col("venue_name").alias("home_venue"),
-                F.col("city_name").alias("home_city"))
+        .select(F.struct("venue_name", "city_name"))
+        .scalar()
     )
     winner = F.col("match_winner")
     per_ground = (
         team_matches(lg, team)
-        .crossJoin(F.broadcast(home_named))
-        .withColumn(
-            "ground",
-            F.when(F.col("venue_id") == F.col("home_venue_id"), F.lit("home")).otherwise(F.lit("away")),
-        )
-        .groupBy("ground", "home_venue", "home_city")
+        .join(F.broadcast(home_flag), "venue_id", "left")
+        .withColumn("ground", F.coalesce(F.col("ground"), F.lit("away")))
+        .groupBy("ground")
         .agg(
             F.count(F.lit(1)).alias("matches"),
             F.count_if(winner == F.lit(team)).alias("wins"),
@@ -64,14 +65,13 @@ def home_ground_advantage(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
             F.count_if(winner.isNull()).alias("no_result"),
         )
     )
-    team_name = lg.team.where(F.col("team_id") == F.lit(team)).select("team_name")
     return (
-        per_ground.crossJoin(F.broadcast(team_name))
+        with_team_name(per_ground, lg, team)
         .select(
             "team_name",
             "ground",
-            "home_venue",
-            "home_city",
+            names["venue_name"].alias("home_venue"),
+            names["city_name"].alias("home_city"),
             "matches",
             "wins",
             "losses",

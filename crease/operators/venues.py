@@ -18,7 +18,7 @@ from crease.functions.relations import (
     bowling,
     credited_as_written,
     team_matches,
-    team_row,
+    with_team_name,
     with_credit_flag,
 )
 from crease.plans.clean_sql import with_clean
@@ -216,7 +216,7 @@ def city_performance(lg: League, team: int = FOCUS_TEAM, corrected: bool = False
             (F.col("balls") * F.col("copies")).alias("balls"),
             (F.col("wickets") * F.col("copies")).alias("wickets"),
         )
-    return (
+    per_city = (
         per_match.join(_match_cities(lg), "match_id")
         .groupBy("city_name")
         .agg(
@@ -225,7 +225,9 @@ def city_performance(lg: League, team: int = FOCUS_TEAM, corrected: bool = False
             F.sum("wickets").cast("long").alias("total_wickets"),
             F.count(F.lit(1)).alias("total_matches"),
         )
-        .crossJoin(F.broadcast(team_row(lg, team)))
+    )
+    return (
+        with_team_name(per_city, lg, team)
         .select(
             "city_name",
             "team_name",

@@ -139,22 +139,23 @@ def load_league(spark: SparkSession, raw_root: str, out_dir: str) -> DataFrame:
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("rows_quarantined"))
     )
-    per_table = []
-    for name, df in raw.tables().items():
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        if name in CLEANED_TABLES:
-            kept = spark.read.parquet(clean_path(out_dir, name)).agg(F.count(F.lit(1)).alias("rows_kept"))
-            counts = read.crossJoin(kept)
-        else:
-            counts = read.withColumn("rows_kept", F.col("rows_read"))
-        per_table.append(counts.select(F.lit(name).alias("table_name"), "rows_read", "rows_kept"))
+
+    def row_count(df: DataFrame, name: str, alias: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias(alias)).select(F.lit(name).alias("table_name"), alias)
+
+    read = reduce(DataFrame.unionByName, [row_count(df, n, "rows_read") for n, df in raw.tables().items()])
+    kept = reduce(
+        DataFrame.unionByName,
+        [row_count(spark.read.parquet(clean_path(out_dir, n)), n, "rows_kept") for n in CLEANED_TABLES],
+    )
+    # Ten rows per side: the joins on table_name are tiny broadcast joins.
     return (
-        reduce(DataFrame.unionByName, per_table)
+        read.join(F.broadcast(kept), "table_name", "left")
         .join(F.broadcast(quarantine), "table_name", "left")
         .select(
             "table_name",
             "rows_read",
-            "rows_kept",
+            F.coalesce(F.col("rows_kept"), F.col("rows_read")).alias("rows_kept"),
             F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("long").alias("rows_quarantined"),
         )
     )

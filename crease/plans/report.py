@@ -8,9 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import batting, bowling, seasons, squad, venues
-from crease.plans.load import load_league, read_clean_league
+from crease.plans.load import load_league, materialized_clean_league, read_clean_league
 from crease.sources.league import League
-from crease.sources.sinks import TargetExistsError, new_run_dir, path_exists, write_new_table
+from crease.sources.sinks import TargetExistsError, path_exists, write_new_table
 
 FOCUS_TEAM = 2
 
@@ -103,15 +103,19 @@ def team_report(
     corrected: bool = False,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Load and clean a league folder, then write the team's report to `out_dir`.
+    """Clean a league folder, then write the team's report to `out_dir`.
 
-    The clean league is written once to `work_dir` (by default a new folder
-    under the cluster's shared checkpoint folder) and every analysis reads it
-    from there; the raw inputs are only read.
+    Every analysis reads the clean league from written tables, never from the
+    cleaning plan.  With `work_dir`, the load job writes the clean tables and
+    quarantine there first; without it, the clean league kept for this
+    version of the raw tables under the cluster's shared checkpoint folder is
+    used (and written on first use).  The raw inputs are only read.
     """
     if path_exists(spark, out_dir):
         raise TargetExistsError(f"output folder exists: {out_dir}")
-    work_dir = work_dir or new_run_dir(spark, "clean-league")
-    load_league(spark, raw_root, work_dir).collect()
-    lg = read_clean_league(spark, raw_root, work_dir)
+    if work_dir is None:
+        lg = materialized_clean_league(spark, raw_root)
+    else:
+        load_league(spark, raw_root, work_dir).collect()
+        lg = read_clean_league(spark, raw_root, work_dir)
     return write_team_report(spark, lg, out_dir, team, corrected)
