@@ -100,3 +100,32 @@ def with_team_name(df: DataFrame, lg: League, team: int) -> DataFrame:
     as a scalar subquery so no row pairing is planned.
     """
     return df.withColumn("team_name", team_name_of(lg, team)).where(F.col("team_name").isNotNull())
+
+
+# The fact feeds a team slice cuts; dimensions and matches stay whole.
+SLICED_FEEDS = ["ball_by_ball", "wicket_taken", "extra_runs", "player_match"]
+
+
+def team_slice(lg: League, validated_against: DataFrame, team: int) -> League:
+    """The clean league with its fact feeds cut to the matches the team is a side of.
+
+    Every focus-team analysis reaches facts only through the team's own
+    matches (its batting, its bowling, its rosters, or all deliveries of its
+    matches), so it gives the same result on this slice as on the whole
+    league while reading about a fifth of the facts.  Match membership
+    follows `validated_against`, the matches table the feeds were checked
+    against, so facts of a match that was itself quarantined stay in.
+    Dimensions and matches are kept whole: league-wide toss figures and the
+    league's latest seasons need every match.  Deliveries are cut by a filter
+    the Parquet scan can push down, since a valid delivery of the team's
+    match always has the team batting or bowling.
+    """
+    ids = validated_against.where(plays_in(team)).select("match_id")
+    return lg.with_tables(
+        ball_by_ball=lg.ball_by_ball.where(
+            (F.col("team_batting") == F.lit(team)) | (F.col("team_bowling") == F.lit(team))
+        ),
+        wicket_taken=lg.wicket_taken.join(ids, "match_id", "left_semi"),
+        extra_runs=lg.extra_runs.join(ids, "match_id", "left_semi"),
+        player_match=lg.player_match.join(ids, "match_id", "left_semi"),
+    )

@@ -5,7 +5,10 @@ Each function takes a session and the folder holding the ten league tables
 with its default parameters.  The analyses read the clean league, which is
 cleaned from the raw tables once per version of those tables and kept under
 the cluster's shared checkpoint folder: cleaning the whole delivery feed
-again for every analysis would dominate the work at scale.  The cleaning
+again for every analysis would dominate the work at scale.  The focus-team
+analyses go one step further and read the team's slice of the clean league
+(the facts of its matches), kept the same way, so each scans about a fifth
+of the facts.  The cleaning
 jobs themselves always read the raw tables.  Jobs that store results write
 to a new folder under the same shared folder.
 """
@@ -17,17 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.operators import batting, bowling, insights, league, quality, seasons, squad, venues
 from crease.plans import ingest
 from crease.plans.load import load_league as _load_league
-from crease.plans.load import materialized_clean_league
+from crease.plans.load import materialized_clean_league, materialized_team_slice
 from crease.plans.report import team_report as _team_report
 from crease.sources.league import League, read_league, read_table
 from crease.sources.sinks import new_run_dir, write_new_table
 
+FOCUS_TEAM = 2
+
 
 def clean(spark: SparkSession, root: str) -> League:
     """The clean league of a folder: cleaned once per version of its raw tables, then read."""
     return materialized_clean_league(spark, root)
 
 
+def team_league(spark: SparkSession, root: str, team: int = FOCUS_TEAM) -> League:
+    """The clean league cut to the team's matches, stored once per version of the raw tables.
+
+    The focus-team analyses give the same result on it as on the whole clean
+    league (see `crease.functions.relations.team_slice`) and scan about a
+    fifth of the facts.
+    """
+    return materialized_team_slice(spark, root, team)
+
+
 def _raw(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
@@ -97,122 +112,122 @@ def rename_team(spark: SparkSession, root: str, old: str = RENAME_FROM, new: str
 # Focus-team analyses.
 
 def first_season_runs(spark: SparkSession, root: str) -> DataFrame:
-    return batting.first_season_runs(clean(spark, root))
+    return batting.first_season_runs(team_league(spark, root))
 
 
 def first_season_runs_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return batting.first_season_runs(clean(spark, root), corrected=True)
+    return batting.first_season_runs(team_league(spark, root), corrected=True)
 
 
 def players_over_age(spark: SparkSession, root: str) -> DataFrame:
-    return squad.players_over_age(clean(spark, root))
+    return squad.players_over_age(team_league(spark, root))
 
 
 def players_over_age_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return squad.players_over_age(clean(spark, root), corrected=True)
+    return squad.players_over_age(team_league(spark, root), corrected=True)
 
 
 def season_wins(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.season_wins(clean(spark, root))
+    return seasons.season_wins(team_league(spark, root))
 
 
 def top_strike_rates(spark: SparkSession, root: str) -> DataFrame:
-    return batting.top_strike_rates(clean(spark, root))
+    return batting.top_strike_rates(team_league(spark, root))
 
 
 def batting_averages(spark: SparkSession, root: str) -> DataFrame:
-    return batting.batting_averages(clean(spark, root))
+    return batting.batting_averages(team_league(spark, root))
 
 
 def wicket_averages(spark: SparkSession, root: str) -> DataFrame:
-    return bowling.wicket_averages(clean(spark, root))
+    return bowling.wicket_averages(team_league(spark, root))
 
 
 def wicket_averages_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return bowling.wicket_averages(clean(spark, root), corrected=True)
+    return bowling.wicket_averages(team_league(spark, root), corrected=True)
 
 
 def above_average_all_rounders(spark: SparkSession, root: str) -> DataFrame:
-    return squad.above_average_all_rounders(clean(spark, root))
+    return squad.above_average_all_rounders(team_league(spark, root))
 
 
 def above_average_all_rounders_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return squad.above_average_all_rounders(clean(spark, root), corrected=True)
+    return squad.above_average_all_rounders(team_league(spark, root), corrected=True)
 
 
 def venue_record(spark: SparkSession, root: str) -> DataFrame:
     """Store the venue record as a new table and return what was written."""
     target = new_run_dir(spark, "venue-record")
-    write_new_table(venues.venue_record(clean(spark, root)), target)
+    write_new_table(venues.venue_record(team_league(spark, root)), target)
     return spark.read.parquet(target)
 
 
 def wickets_by_bowling_style(spark: SparkSession, root: str) -> DataFrame:
-    return bowling.wickets_by_bowling_style(clean(spark, root))
+    return bowling.wickets_by_bowling_style(team_league(spark, root))
 
 
 def wickets_by_bowling_style_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return bowling.wickets_by_bowling_style(clean(spark, root), corrected=True)
+    return bowling.wickets_by_bowling_style(team_league(spark, root), corrected=True)
 
 
 def season_trend(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.season_trend(clean(spark, root))
+    return seasons.season_trend(team_league(spark, root))
 
 
 def season_trend_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.season_trend(clean(spark, root), corrected=True)
+    return seasons.season_trend(team_league(spark, root), corrected=True)
 
 
 def season_win_rate(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.season_win_rate(clean(spark, root))
+    return seasons.season_win_rate(team_league(spark, root))
 
 
 def runs_per_match(spark: SparkSession, root: str) -> DataFrame:
-    return batting.runs_per_match(clean(spark, root))
+    return batting.runs_per_match(team_league(spark, root))
 
 
 def death_over_economy(spark: SparkSession, root: str) -> DataFrame:
-    return bowling.death_over_economy(clean(spark, root))
+    return bowling.death_over_economy(team_league(spark, root))
 
 
 def death_over_economy_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return bowling.death_over_economy(clean(spark, root), corrected=True)
+    return bowling.death_over_economy(team_league(spark, root), corrected=True)
 
 
 def powerplay_run_rate(spark: SparkSession, root: str) -> DataFrame:
-    return batting.powerplay_run_rate(clean(spark, root))
+    return batting.powerplay_run_rate(team_league(spark, root))
 
 
 def powerplay_run_rate_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return batting.powerplay_run_rate(clean(spark, root), corrected=True)
+    return batting.powerplay_run_rate(team_league(spark, root), corrected=True)
 
 
 def top_order_share(spark: SparkSession, root: str) -> DataFrame:
-    return batting.top_order_share(clean(spark, root))
+    return batting.top_order_share(team_league(spark, root))
 
 
 def bowling_strike_rate(spark: SparkSession, root: str) -> DataFrame:
-    return bowling.bowling_strike_rate(clean(spark, root))
+    return bowling.bowling_strike_rate(team_league(spark, root))
 
 
 def bowling_strike_rate_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return bowling.bowling_strike_rate(clean(spark, root), corrected=True)
+    return bowling.bowling_strike_rate(team_league(spark, root), corrected=True)
 
 
 def venue_bowler_ranks(spark: SparkSession, root: str) -> DataFrame:
-    return venues.venue_bowler_ranks(clean(spark, root))
+    return venues.venue_bowler_ranks(team_league(spark, root))
 
 
 def venue_bowler_ranks_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return venues.venue_bowler_ranks(clean(spark, root), corrected=True)
+    return venues.venue_bowler_ranks(team_league(spark, root), corrected=True)
 
 
 def batting_consistency(spark: SparkSession, root: str) -> DataFrame:
-    return batting.batting_consistency(clean(spark, root))
+    return batting.batting_consistency(team_league(spark, root))
 
 
 def venue_batting(spark: SparkSession, root: str) -> DataFrame:
-    return venues.venue_batting(clean(spark, root))
+    return venues.venue_batting(team_league(spark, root))
 
 
 def toss_impact_by_team(spark: SparkSession, root: str) -> DataFrame:
@@ -224,51 +239,51 @@ def toss_impact_by_venue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_run_scorers(spark: SparkSession, root: str) -> DataFrame:
-    return batting.top_run_scorers(clean(spark, root))
+    return batting.top_run_scorers(team_league(spark, root))
 
 
 def top_run_scorers_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return batting.top_run_scorers(clean(spark, root), corrected=True)
+    return batting.top_run_scorers(team_league(spark, root), corrected=True)
 
 
 def selection_scores(spark: SparkSession, root: str) -> DataFrame:
-    return squad.selection_scores(clean(spark, root))
+    return squad.selection_scores(team_league(spark, root))
 
 
 def selection_scores_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return squad.selection_scores(clean(spark, root), corrected=True)
+    return squad.selection_scores(team_league(spark, root), corrected=True)
 
 
 def player_versatility(spark: SparkSession, root: str) -> DataFrame:
-    return squad.player_versatility(clean(spark, root))
+    return squad.player_versatility(team_league(spark, root))
 
 
 def player_versatility_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return squad.player_versatility(clean(spark, root), corrected=True)
+    return squad.player_versatility(team_league(spark, root), corrected=True)
 
 
 def win_rate_with_player(spark: SparkSession, root: str) -> DataFrame:
-    return squad.win_rate_with_player(clean(spark, root))
+    return squad.win_rate_with_player(team_league(spark, root))
 
 
 def win_rate_with_player_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return squad.win_rate_with_player(clean(spark, root), corrected=True)
+    return squad.win_rate_with_player(team_league(spark, root), corrected=True)
 
 
 def city_performance(spark: SparkSession, root: str) -> DataFrame:
-    return venues.city_performance(clean(spark, root))
+    return venues.city_performance(team_league(spark, root))
 
 
 def city_performance_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return venues.city_performance(clean(spark, root), corrected=True)
+    return venues.city_performance(team_league(spark, root), corrected=True)
 
 
 def season_summary(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.season_summary(clean(spark, root))
+    return seasons.season_summary(team_league(spark, root))
 
 
 def season_summary_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.season_summary(clean(spark, root), corrected=True)
+    return seasons.season_summary(team_league(spark, root), corrected=True)
 
 
 def home_ground_advantage(spark: SparkSession, root: str) -> DataFrame:

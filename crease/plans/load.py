@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans.ingest import clean_feeds
-from crease.sources.league import League, file_status, read_league, table_path
+from crease.functions.relations import SLICED_FEEDS, team_slice
+from crease.sources.league import League, file_status, read_league, read_table, table_path
 from crease.sources.schemas import LEAGUE_SCHEMAS
 from crease.sources.sinks import (
     TargetExistsError,
@@ -83,6 +84,18 @@ _MATERIALIZING = threading.Lock()
 COMPLETE_MARKER = "_CLEAN_LEAGUE_COMPLETE"
 
 
+def _clean_league_dir(spark: SparkSession, raw_root: str) -> str:
+    """The folder of the clean league of this version of the raw tables, written on first use."""
+    base = f"{shared_work_dir(spark)}/clean-league-{league_version(spark, raw_root)}"
+    with _MATERIALIZING:
+        done = _complete_attempt(spark, base)
+        if done is None:
+            done = f"{base}/{uuid.uuid4().hex[:12]}"
+            write_clean_league(read_league(spark, raw_root), done)
+            touch(spark, f"{done}/{COMPLETE_MARKER}")
+    return done
+
+
 def materialized_clean_league(spark: SparkSession, raw_root: str) -> League:
     """The clean league of a folder, cleaned once per version of its raw tables.
 
@@ -92,14 +105,39 @@ def materialized_clean_league(spark: SparkSession, raw_root: str) -> League:
     analysis of the same raw tables reads the written tables instead of
     re-cleaning the whole feed.
     """
-    base = f"{shared_work_dir(spark)}/clean-league-{league_version(spark, raw_root)}"
+    return read_clean_league(spark, raw_root, _clean_league_dir(spark, raw_root))
+
+
+def write_team_slice(clean: League, raw_matches: DataFrame, team: int, out_dir: str, parallelism: int = 4) -> None:
+    """Write the team's slice of the clean fact feeds under `out_dir/clean/<table>`."""
+    sliced = team_slice(clean, raw_matches, team).tables()
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(lambda n: write_new_table(sliced[n], clean_path(out_dir, n)), SLICED_FEEDS))
+
+
+def read_team_slice(spark: SparkSession, clean: League, out_dir: str) -> League:
+    """`clean` with its fact feeds read from a written team slice."""
+    return clean.with_tables(
+        **{n: spark.read.schema(LEAGUE_SCHEMAS[n]).parquet(clean_path(out_dir, n)) for n in SLICED_FEEDS}
+    )
+
+
+def materialized_team_slice(spark: SparkSession, raw_root: str, team: int) -> League:
+    """The clean league cut to the team's matches, written once per version of the raw tables and team.
+
+    Kept beside the clean league it was cut from, with its own completion
+    marker; the focus-team analyses read it instead of the whole fact feeds.
+    """
+    clean_dir = _clean_league_dir(spark, raw_root)
+    clean = read_clean_league(spark, raw_root, clean_dir)
+    base = f"{clean_dir}/team-{int(team)}"
     with _MATERIALIZING:
         done = _complete_attempt(spark, base)
         if done is None:
             done = f"{base}/{uuid.uuid4().hex[:12]}"
-            write_clean_league(read_league(spark, raw_root), done)
+            write_team_slice(clean, read_table(spark, raw_root, "matches"), team, done)
             touch(spark, f"{done}/{COMPLETE_MARKER}")
-    return read_clean_league(spark, raw_root, done)
+    return read_team_slice(spark, clean, done)
 
 
 def _complete_attempt(spark: SparkSession, base: str) -> str | None:

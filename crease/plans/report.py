@@ -8,8 +8,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import batting, bowling, seasons, squad, venues
-from crease.plans.load import load_league, materialized_clean_league, read_clean_league
-from crease.sources.league import League
+from crease.plans.load import (
+    load_league,
+    materialized_team_slice,
+    read_clean_league,
+    read_team_slice,
+    write_team_slice,
+)
+from crease.sources.league import League, read_table
 from crease.sources.sinks import TargetExistsError, path_exists, write_new_table
 
 FOCUS_TEAM = 2
@@ -105,17 +111,23 @@ def team_report(
 ) -> DataFrame:
     """Clean a league folder, then write the team's report to `out_dir`.
 
-    Every analysis reads the clean league from written tables, never from the
-    cleaning plan.  With `work_dir`, the load job writes the clean tables and
-    quarantine there first; without it, the clean league kept for this
-    version of the raw tables under the cluster's shared checkpoint folder is
-    used (and written on first use).  The raw inputs are only read.
+    Every analysis reads written tables, never the cleaning plan: the team's
+    slice of the clean league (the facts of its matches, see
+    `crease.functions.relations.team_slice`), on which each analysis gives
+    the same result as on the whole league.  With `work_dir`, the load job
+    writes the clean tables, quarantine and slice there first; without it,
+    the slice kept for this version of the raw tables and this team under the
+    cluster's shared checkpoint folder is used (and written on first use).
+    The raw inputs are only read.
     """
     if path_exists(spark, out_dir):
         raise TargetExistsError(f"output folder exists: {out_dir}")
     if work_dir is None:
-        lg = materialized_clean_league(spark, raw_root)
+        lg = materialized_team_slice(spark, raw_root, team)
     else:
         load_league(spark, raw_root, work_dir).collect()
-        lg = read_clean_league(spark, raw_root, work_dir)
+        clean = read_clean_league(spark, raw_root, work_dir)
+        slice_dir = f"{work_dir.rstrip('/')}/team-{int(team)}"
+        write_team_slice(clean, read_table(spark, raw_root, "matches"), team, slice_dir)
+        lg = read_team_slice(spark, clean, slice_dir)
     return write_team_report(spark, lg, out_dir, team, corrected)
