@@ -257,6 +257,82 @@ def phase_rates_by_team(lg: League, powerplay: tuple[int, int] = (1, 6), death:
     )
 
 
+# Phases of an innings by over, inclusive: the powerplay and the death overs.
+POWERPLAY_OVERS = (1, 6)
+DEATH_OVERS = (16, 20)
+
+
+def player_phase_figures(
+    lg: League, powerplay: tuple[int, int] = POWERPLAY_OVERS, death: tuple[int, int] = DEATH_OVERS
+) -> DataFrame:
+    """Per season, player and phase (powerplay or death): batting and bowling figures.
+
+    League-wide, to pick specialists for each phase of an innings.  As a
+    batter: balls faced, runs off the bat and strike rate (runs per hundred
+    balls).  As a bowler: balls bowled, runs off the bat conceded, credited
+    wickets (no run outs, retired hurt, obstructing the field or unknown
+    kinds) and economy (runs per six balls).  Every delivery row counts as a
+    ball.  A player appears in a phase once they faced or bowled a ball in it; a
+    rate with no balls is NULL.
+
+    One pass over the phase deliveries: each delivery becomes a batter row
+    and a bowler row, and one grouped aggregate (combined map-side, so a
+    prolific player's rows never meet in one task) gives every figure.
+    Names are joined after aggregating.
+    """
+    phase = (
+        F.when(F.col("over_id").between(*powerplay), F.lit("powerplay"))
+        .when(F.col("over_id").between(*death), F.lit("death"))
+    )
+    in_phases = lg.ball_by_ball.where(
+        F.col("over_id").between(*powerplay) | F.col("over_id").between(*death)
+    )
+    roles = F.array(
+        F.struct(
+            F.col("striker").alias("player_id"),
+            F.col("runs_scored").alias("bat_runs"),
+            F.lit(None).cast("int").alias("conceded"),
+            F.lit(None).cast("int").alias("credit"),
+        ),
+        F.struct(
+            F.col("bowler").alias("player_id"),
+            F.lit(None).cast("int").alias("bat_runs"),
+            F.col("runs_scored").alias("conceded"),
+            F.col("credited").alias("credit"),
+        ),
+    )
+    figures = (
+        with_credit_flag(in_phases, lg.wicket_taken, NOT_BOWLER_KINDS)
+        .join(lg.matches.select("match_id", "season_id"), "match_id")
+        .select("season_id", phase.alias("phase"), F.inline(roles))
+        .groupBy("season_id", "player_id", "phase")
+        .agg(
+            F.count("bat_runs").alias("balls_faced"),
+            F.coalesce(F.sum("bat_runs"), F.lit(0)).cast("long").alias("runs"),
+            F.count("conceded").alias("balls_bowled"),
+            F.coalesce(F.sum("conceded"), F.lit(0)).cast("long").alias("runs_conceded"),
+            F.coalesce(F.sum("credit"), F.lit(0)).cast("long").alias("wickets"),
+        )
+    )
+    return (
+        figures.join(lg.player.select("player_id", "player_name"), "player_id", "left")
+        .select(
+            "season_id",
+            "player_id",
+            "player_name",
+            "phase",
+            "balls_faced",
+            "runs",
+            ratio(F.col("runs") * 100, F.col("balls_faced")).alias("strike_rate"),
+            "balls_bowled",
+            "runs_conceded",
+            "wickets",
+            ratio(F.col("runs_conceded") * 6, F.col("balls_bowled")).alias("economy"),
+        )
+        .orderBy("season_id", "phase", "player_id")
+    )
+
+
 def player_career_summary(lg: League) -> DataFrame:
     """Career line per listed player: matches rostered, runs, balls faced, credited wickets, seasons.
 
@@ -456,3 +532,42 @@ LEFT JOIN rostered r ON r.player_id = p.player_id
 LEFT JOIN bat b ON b.player_id = p.player_id
 LEFT JOIN bowl w ON w.player_id = p.player_id
 """)
+
+PLAYER_PHASE_FIGURES_SQL = with_clean(f""",
+phased AS (
+    SELECT m.season_id, b.striker, b.bowler, b.runs_scored,
+           CASE WHEN b.over_id BETWEEN 1 AND 6 THEN 'powerplay' ELSE 'death' END AS phase,
+           CASE WHEN w.match_id IS NULL THEN 0 ELSE 1 END AS credited
+    FROM clean_deliveries b
+    JOIN clean_matches m ON m.match_id = b.match_id
+    LEFT JOIN clean_wickets w ON w.match_id = b.match_id AND w.innings_no = b.innings_no
+        AND w.over_id = b.over_id AND w.ball_id = b.ball_id
+        AND w.kind_out NOT IN ({_NOT_BOWLER})
+    WHERE b.over_id BETWEEN 1 AND 6 OR b.over_id BETWEEN 16 AND 20
+),
+batting AS (
+    SELECT season_id, striker AS player_id, phase, count(*) AS balls_faced,
+           CAST(sum(runs_scored) AS BIGINT) AS runs
+    FROM phased GROUP BY season_id, striker, phase
+),
+bowling AS (
+    SELECT season_id, bowler AS player_id, phase, count(*) AS balls_bowled,
+           CAST(sum(runs_scored) AS BIGINT) AS runs_conceded, CAST(sum(credited) AS BIGINT) AS wickets
+    FROM phased GROUP BY season_id, bowler, phase
+),
+both_roles AS (
+    SELECT coalesce(a.season_id, o.season_id) AS season_id,
+           coalesce(a.player_id, o.player_id) AS player_id,
+           coalesce(a.phase, o.phase) AS phase,
+           coalesce(a.balls_faced, 0) AS balls_faced, coalesce(a.runs, 0) AS runs,
+           coalesce(o.balls_bowled, 0) AS balls_bowled,
+           coalesce(o.runs_conceded, 0) AS runs_conceded, coalesce(o.wickets, 0) AS wickets
+    FROM batting a FULL JOIN bowling o
+      ON a.season_id = o.season_id AND a.player_id = o.player_id AND a.phase = o.phase
+)
+SELECT r.season_id, r.player_id, p.player_name, r.phase, r.balls_faced, r.runs,
+       {sql_ratio("100 * r.runs", "r.balls_faced")} AS strike_rate,
+       r.balls_bowled, r.runs_conceded, r.wickets,
+       {sql_ratio("6 * r.runs_conceded", "r.balls_bowled")} AS economy
+FROM both_roles r LEFT JOIN player p ON p.player_id = r.player_id
+""")

@@ -328,5 +328,9 @@ def phase_rates_by_team(spark: SparkSession, root: str) -> DataFrame:
     return league.phase_rates_by_team(clean(spark, root))
 
 
+def player_phase_figures(spark: SparkSession, root: str) -> DataFrame:
+    return league.player_phase_figures(clean(spark, root))
+
+
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     return league.player_career_summary(clean(spark, root))

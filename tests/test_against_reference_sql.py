@@ -70,6 +70,7 @@ ANALYSES = {
     "season_trend_all_teams": (league.season_trend_all_teams, None, league.SEASON_TREND_ALL_TEAMS_SQL),
     "phase_rates_by_team": (league.phase_rates_by_team, None, league.PHASE_RATES_BY_TEAM_SQL),
     "player_career_summary": (league.player_career_summary, None, league.PLAYER_CAREER_SUMMARY_SQL),
+    "player_phase_figures": (league.player_phase_figures, None, league.PLAYER_PHASE_FIGURES_SQL),
 }
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 
 import pytest
 
-from crease.operators import batting, bowling, quality, seasons, squad, venues
+from crease.operators import batting, bowling, league, quality, seasons, squad, venues
 from crease.sources.league import League
 from crease.sources.schemas import LEAGUE_SCHEMAS
 
@@ -191,3 +191,16 @@ def test_rename_team(lg):
     # Renaming again changes nothing, and a name that merely contains the old one is untouched.
     assert rows(quality.rename_team(renamed, "ALPHA", "Gamma")) == rows(renamed)
     assert rows(quality.rename_team(lg.team, "Alph", "Gamma")) == rows(lg.team)
+
+
+def test_player_phase_figures(lg):
+    # Over 1 is the powerplay and over 16 the death; the run out credits nobody.
+    assert rows(league.player_phase_figures(lg)) == [
+        (6, 2, "P2", "death", 1, 0, 0.0, 2, 6, 1, 18.0),
+        (6, 3, "P3", "death", 2, 6, 300.0, 1, 0, 1, 0.0),
+        (6, 1, "P1", "powerplay", 1, 4, 400.0, 0, 0, 0, None),
+        (6, 3, "P3", "powerplay", 0, 0, None, 1, 4, 0, 24.0),
+        (7, 1, "P1", "powerplay", 1, 1, 100.0, 0, 0, 0, None),
+        (7, 2, "P2", "powerplay", 1, 2, 200.0, 1, 1, 0, 6.0),
+        (7, 3, "P3", "powerplay", 1, 1, 100.0, 2, 3, 0, 9.0),
+    ]
