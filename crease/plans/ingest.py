@@ -49,10 +49,16 @@ from crease.sources.schemas import (
 
 @dataclass(frozen=True)
 class Cleaned:
-    """The rows a cleaning job keeps, and the invalid rows it sets aside."""
+    """The rows a cleaning job keeps, and the invalid rows it sets aside.
+
+    `checked` is the input with its `reason` column, from which both outputs
+    are derived; a job writing both can keep it for the two writes, so the
+    checks (a shuffle against the delivery keys) run once.
+    """
 
     kept: DataFrame
     quarantined: DataFrame
+    checked: DataFrame | None = None
 
 
 def _fails(condition: Column) -> Column:
@@ -96,6 +102,7 @@ def ingest_matches(matches: DataFrame) -> Cleaned:
     return Cleaned(
         kept=checked.where(F.col("reason").isNull()).select(*_columns(MATCHES)),
         quarantined=checked.where(F.col("reason").isNotNull()),
+        checked=checked,
     )
 
 
@@ -129,6 +136,7 @@ def ingest_rosters(player_match: DataFrame, matches: DataFrame) -> Cleaned:
         .select(*_columns(PLAYER_MATCH))
         .dropDuplicates(),
         quarantined=checked.where(F.col("reason").isNotNull()),
+        checked=checked,
     )
 
 
@@ -185,6 +193,7 @@ def ingest_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> Cleaned:
     return Cleaned(
         kept=latest_version(valid),
         quarantined=checked.where(F.col("reason").isNotNull()),
+        checked=checked,
     )
 
 
@@ -193,18 +202,27 @@ def _known_delivery_keys(ball_by_ball: DataFrame) -> DataFrame:
 
 
 def ingest_wickets(wicket_taken: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
-    """Distinct dismissals with a normalised kind; orphans are quarantined."""
-    normalised = wicket_taken.select(
-        *[c for c in _columns(WICKET_TAKEN) if c != "kind_out"],
-        normalise_label(F.col("kind_out")).alias("kind_out"),
-    ).dropDuplicates()
-    keys = _known_delivery_keys(ball_by_ball)
-    return Cleaned(
-        kept=normalised.join(keys, DELIVERY_KEY, "left_semi"),
-        quarantined=wicket_taken.join(keys, DELIVERY_KEY, "left_anti").withColumn(
-            "reason", F.lit("no such delivery")
-        ),
+    """Distinct dismissals with a normalised kind; orphans are quarantined.
+
+    One outer join against the delivery keys marks every dismissal known or
+    not; both outputs are filters of that marked table.
+    """
+    keys = _known_delivery_keys(ball_by_ball).withColumn("_known", F.lit(True))
+    checked = (
+        wicket_taken.join(keys, DELIVERY_KEY, "left")
+        .withColumn("reason", _first_reason((F.col("_known"), "no such delivery")))
+        .drop("_known")
+        .select(*_columns(WICKET_TAKEN), "reason")
+    )
+    kept = (
+        checked.where(F.col("reason").isNull())
+        .select(
+            *[c for c in _columns(WICKET_TAKEN) if c != "kind_out"],
+            normalise_label(F.col("kind_out")).alias("kind_out"),
+        )
+        .dropDuplicates()
     )
+    return Cleaned(kept=kept, quarantined=checked.where(F.col("reason").isNotNull()), checked=checked)
 
 
 def ingest_extras(extra_runs: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
@@ -227,7 +245,7 @@ def ingest_extras(extra_runs: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
         .dropDuplicates()
         .select(*_columns(EXTRA_RUNS))
     )
-    return Cleaned(kept=kept, quarantined=checked.where(F.col("reason").isNotNull()))
+    return Cleaned(kept=kept, quarantined=checked.where(F.col("reason").isNotNull()), checked=checked)
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ from crease.sources.sinks import (
 
 QUARANTINE_SCHEMA = "table_name string, reason string, row string"
 CLEANED_TABLES = ["matches", "player_match", "ball_by_ball", "wicket_taken", "extra_runs"]
+# Feeds whose checked rows are kept while both their outputs are written.
+SHARED_CHECKS = ["matches", "player_match", "wicket_taken", "extra_runs"]
 
 
 def clean_path(out_dir: str, table: str) -> str:
@@ -49,10 +52,10 @@ def quarantine_path(out_dir: str) -> str:
 def write_clean_league(raw: League, out_dir: str, parallelism: int = 6) -> None:
     """Run the cleaning jobs over `raw` and write their kept and quarantined rows.
 
-    The ten writes are independent Spark jobs; they are submitted from a few
-    threads so the scheduler can run them side by side.  Quarantined rows of
-    each table go to `quarantine/table_name=<table>`, so the quarantine reads
-    back as one table partitioned by table name.
+    The five feeds are written from a few threads so the scheduler can run
+    them side by side.  Quarantined rows of each table go to
+    `quarantine/table_name=<table>`, so the quarantine reads back as one
+    table partitioned by table name.
     """
     cleaned = clean_feeds(raw)
 
@@ -63,12 +66,25 @@ def write_clean_league(raw: League, out_dir: str, parallelism: int = 6) -> None:
             F.to_json(F.struct(*[c for c in q.columns if c != "reason"])).alias("row"),
         )
 
-    writes = []
-    for name, result in cleaned.items().items():
-        writes.append((result.kept, clean_path(out_dir, name)))
-        writes.append((quarantine_rows(result), f"{quarantine_path(out_dir)}/table_name={name}"))
+    def write_feed(item) -> None:
+        # The checked rows of the smaller feeds serve both writes; keep them
+        # (spilling to disk if need be) and write one output after the other,
+        # so the second write reads the kept rows instead of checking again.
+        # The delivery feed is the whole archive and is read twice instead.
+        name, result = item
+        shared = result.checked is not None and name in SHARED_CHECKS
+        if shared:
+            result.checked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_new_table(result.kept, clean_path(out_dir, name))
+            write_new_table(quarantine_rows(result), f"{quarantine_path(out_dir)}/table_name={name}")
+        finally:
+            if shared:
+                result.checked.unpersist()
+
+    # The feeds are independent jobs, submitted side by side.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(lambda w: write_new_table(*w), writes))
+        list(pool.map(write_feed, cleaned.items().items()))
 
 
 def league_version(spark: SparkSession, raw_root: str) -> str:
