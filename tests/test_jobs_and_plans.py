@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crease.operators import league, squad, venues
+from crease.operators import insights, league, squad, venues
 from crease.plans.load import load_league, read_clean_league
 from crease.plans.report import TEAM_ANALYSES, team_analyses, write_team_report
 from crease.sources.sinks import TargetExistsError, write_new_table
@@ -67,25 +67,36 @@ def _plan(df) -> str:
 
 
 def test_plans_have_no_python_and_no_nested_loops(spark, clean_samples):
-    """The role and pairing rewrites plan hash joins; only one-row lookups (a team's name) may cross join."""
+    """No analysis evaluates Python or pairs rows in a nested-loop or cartesian join."""
     lg = clean_samples(league_folder("sf0.001"))
-    for df in [
-        squad.selection_scores(lg),
-        squad.selection_scores(lg, corrected=True),
-        squad.player_versatility(lg),
-        league.batting_leaderboard(lg),
-    ]:
+    frames = {**team_analyses(lg), **{f"{k} (corrected)": v for k, v in team_analyses(lg, corrected=True).items()}}
+    frames.update(
+        season_standings=league.season_standings(lg),
+        venue_record_all_teams=league.venue_record_all_teams(lg),
+        head_to_head=league.head_to_head(lg),
+        batting_leaderboard=league.batting_leaderboard(lg),
+        bowling_leaderboard=league.bowling_leaderboard(lg),
+        season_trend_all_teams=league.season_trend_all_teams(lg),
+        phase_rates_by_team=league.phase_rates_by_team(lg),
+        player_career_summary=league.player_career_summary(lg),
+        player_phase_figures=league.player_phase_figures(lg),
+        home_ground_advantage=insights.home_ground_advantage(lg),
+        season_shortfall_analysis=insights.season_shortfall_analysis(lg),
+    )
+    for name, df in frames.items():
         plan = _plan(df)
-        assert "Python" not in plan and "ArrowEval" not in plan
-        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+        assert "Python" not in plan and "ArrowEval" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
 
 
 def test_filters_reach_the_scan(spark):
     from crease.plans.jobs import clean
 
     lg = clean(spark, league_folder("sf0.001"))
-    plan = lg.ball_by_ball.where("team_batting = 2").select("runs_scored")._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
+    plan = _plan(lg.ball_by_ball.where("team_batting = 2").select("runs_scored"))
+    assert "EqualTo(team_batting,2)" in plan
+    read_schema = plan[plan.index("ReadSchema: ") :].split("\n")[0]
+    assert "runs_scored" in read_schema and "striker" not in read_schema
 
 
 def test_results_do_not_depend_on_partitioning(spark, clean_samples):
