@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crease.plans.ingest import clean_feeds
 from crease.functions.relations import SLICED_FEEDS, team_slice
-from crease.sources.league import League, file_status, read_league, read_table, table_path
+from crease.sources.league import League, content_summary, file_status, read_league, read_table, table_path
 from crease.sources.schemas import LEAGUE_SCHEMAS
 from crease.sources.sinks import (
     TargetExistsError,
@@ -88,11 +88,22 @@ def write_clean_league(raw: League, out_dir: str, parallelism: int = 6) -> None:
 
 
 def league_version(spark: SparkSession, raw_root: str) -> str:
-    """A digest of the raw tables' paths, sizes and modification times."""
+    """A digest of the raw tables' paths, sizes, file counts and modification times.
+
+    A table stored as a folder adds the folder's content summary (total bytes
+    and number of files, computed by the file system in one call), because a
+    folder's own length is zero and on object stores its modification time
+    need not change when files land in it.
+    """
     parts = []
     for name in LEAGUE_SCHEMAS:
-        status = file_status(spark, table_path(raw_root, name))
-        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+        path = table_path(raw_root, name)
+        status = file_status(spark, path)
+        part = f"{name}:{status.getLen()}:{status.getModificationTime()}"
+        if status.isDirectory():
+            summary = content_summary(spark, path)
+            part += f":{summary.getLength()}:{summary.getFileCount()}"
+        parts.append(part)
     return hashlib.sha1(f"{raw_root}|{'|'.join(parts)}".encode()).hexdigest()[:16]
 
 

@@ -79,6 +79,14 @@ def file_status(spark: SparkSession, path: str):
     return fs.getFileStatus(hadoop_path)
 
 
+def content_summary(spark: SparkSession, path: str):
+    """Total bytes and number of files under a folder, from the file system in one call."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hadoop_path)
+
+
 def stored_schema(spark: SparkSession, path: str):
     """The schema in a table's Parquet footers; remembered until the table changes."""
     status = file_status(spark, path)

@@ -115,3 +115,18 @@ def test_rules_of_thumb_on_results(spark, clean_samples):
     assert all(r.avg_wickets >= 1 for r in bowling.wicket_averages(lg).collect())
     by_team = venues.toss_impact_by_team(lg).agg(F.sum("total_matches")).first()[0]
     assert by_team == lg.matches.join(lg.team.select(F.col("team_id").alias("toss_winner")), "toss_winner").count()
+
+
+def test_league_version_changes_when_a_folder_table_gains_a_file(spark, scratch):
+    from crease.plans.load import league_version
+    from crease.sources.schemas import LEAGUE_SCHEMAS
+
+    src = league_folder("sf0.001")
+    root = f"{scratch}/league"
+    for name in LEAGUE_SCHEMAS:
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    before = league_version(spark, root)
+    assert league_version(spark, root) == before
+    extra = spark.read.parquet(f"{src}/ball_by_ball.parquet").limit(5)
+    extra.write.mode("append").parquet(f"{root}/ball_by_ball.parquet")
+    assert league_version(spark, root) != before
