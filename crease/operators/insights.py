@@ -116,24 +116,36 @@ def season_shortfall_analysis(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
     is_bowl = F.col("team_bowling") == F.lit(team)
     powerplay = F.col("over_id").between(1, 6)
     death = F.col("over_id").between(16, 20)
-    figures = flagged.groupBy("season_id").agg(
+    # Per innings first: map-side combining collapses each innings' deliveries
+    # into one row, so the season totals and the two distinct counts below
+    # work on two rows per match instead of every delivery.
+    per_innings = flagged.groupBy("season_id", "match_id", "innings_no").agg(
         F.sum(F.when(is_bat, F.col("runs_scored"))).alias("runs_for"),
         F.sum(F.when(is_bowl, F.col("runs_scored"))).alias("runs_against"),
         F.sum(F.when(is_bowl, F.col("credited"))).alias("wickets_for"),
-        F.count_distinct(F.when(is_bat | is_bowl, F.col("match_id"))).alias("matches_with_play"),
+        F.max(is_bat | is_bowl).alias("team_plays"),
         F.sum(F.when(is_bat & powerplay, F.col("runs_scored"))).alias("pp_runs"),
         F.count(F.when(is_bat & powerplay, F.lit(1))).alias("pp_balls"),
         F.sum(F.when(is_bowl & death, F.col("runs_scored"))).alias("death_runs"),
         F.count(F.when(is_bowl & death, F.lit(1))).alias("death_balls"),
-        # League-wide figures of the same season, per team-innings.
+        # League-wide figures of the same innings.
         F.sum("runs_scored").alias("league_runs"),
         F.sum("credited").alias("league_wickets"),
-        F.count_distinct("match_id", "innings_no").alias("league_innings"),
         F.sum(F.when(powerplay, F.col("runs_scored"))).alias("league_pp_runs"),
         F.count(F.when(powerplay, F.lit(1))).alias("league_pp_balls"),
         F.sum(F.when(death, F.col("runs_scored"))).alias("league_death_runs"),
         F.count(F.when(death, F.lit(1))).alias("league_death_balls"),
     )
+    summed = [
+        "runs_for", "runs_against", "wickets_for", "pp_runs", "pp_balls", "death_runs", "death_balls",
+        "league_runs", "league_wickets", "league_pp_runs", "league_pp_balls", "league_death_runs",
+        "league_death_balls",
+    ]
+    figures = per_innings.groupBy("season_id").agg(
+        *[F.sum(c).alias(c) for c in summed],
+        F.count_distinct(F.when(F.col("team_plays"), F.col("match_id"))).alias("matches_with_play"),
+        F.count(F.lit(1)).alias("league_innings"),
+    )
     runs_pm = ratio(F.col("runs_for"), F.col("matches_with_play"))
     conceded_pm = ratio(F.col("runs_against"), F.col("matches_with_play"))
     wickets_pm = ratio(F.col("wickets_for"), F.col("matches_with_play"))
