@@ -38,7 +38,6 @@ from pyspark.sql import functions as F
 
 from crease.sources.league import League
 from crease.sources.schemas import (
-    BALL_BY_BALL,
     DELIVERY_KEY,
     EXTRA_RUNS,
     MATCHES,
