@@ -201,7 +201,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .select("doc_id", "digest", F.coalesce("root", "digest").alias("root")),
         "grouped",
     )
-    groups = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that Spark deals both sides of the join anew and can split the rows of a very large group.
+    groups = stored(grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")), "groups")
     return grouped.join(groups, "root").select("doc_id", "group_id", "group_size", "digest")
 
 
