@@ -2,8 +2,8 @@
 
 Every ratio the analyses report is rounded half away from zero from its exact
 value.  Rounding a floating-point quotient gets ties wrong (23/40 is stored as
-0.57499..., so it would round to 0.57), so integer ratios are rounded in 64-bit
-integer arithmetic instead: for n >= 0 and d > 0,
+0.57499..., so it would round to 0.57), so integer ratios are rounded in whole
+numbers of up to 38 digits instead: for n >= 0 and d > 0,
 
     round(n / d, s) = floor((2 * 10^s * n + d) / (2 * d)) / 10^s
 
@@ -17,14 +17,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Whole numbers too large for 64 bits.
+WHOLE = "decimal(38,0)"
+
+
+def whole_ratio(num: Column, den: Column) -> Column:
+    """num / den as a bigint, rounded half away from zero; NULL if den <= 0.
+
+    Both may be any whole numbers; they are divided as such, never as doubles.
+    """
+    n, d = num.cast(WHOLE), F.when(den > 0, den.cast(WHOLE))
+    doubled = (F.abs(n) * F.lit(2).cast(WHOLE)).cast(WHOLE)
+    return F.signum(num).cast("long") * F.call_function("div", (doubled + d).cast(WHOLE), (d * F.lit(2).cast(WHOLE)).cast(WHOLE))
+
+
 def scaled_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     """round(num / den, scale) * 10^scale as an exact integer (bigint); NULL if den <= 0."""
-    p = 10**scale
-    n = num.cast("long")
-    d = F.when(den.cast("long") > 0, den.cast("long"))
-    a = F.abs(n) * (2 * p) + d
-    q = (a - F.pmod(a, d * 2)).cast("long")
-    return F.signum(n).cast("long") * F.try_divide(q, d * 2).cast("long")
+    return whole_ratio((num.cast(WHOLE) * F.lit(10**scale).cast(WHOLE)).cast(WHOLE), den)
 
 
 def ratio(num: Column, den: Column, scale: int = 2) -> Column:

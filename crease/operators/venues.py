@@ -170,6 +170,23 @@ def toss_impact_by_venue(lg: League) -> DataFrame:
     )
 
 
+def toss_decision_by_venue(lg: League) -> DataFrame:
+    """League-wide, per venue name and toss decision: matches, those the toss winner won, percentage.
+
+    Shows whether the decision matters only at some venues.  No-results stay in
+    the total; matches without a known venue drop out.
+    """
+    return (
+        lg.matches.groupBy("venue_id", F.lower(F.trim("toss_decision")).alias("toss_decision"))
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("match_winner") == F.col("toss_winner")).alias("won"))
+        .join(_venues(lg), "venue_id")
+        .groupBy("venue_name", "toss_decision")
+        .agg(F.sum("total").alias("total_matches"), F.sum("won").alias("matches_won_after_toss"))
+        .withColumn("toss_win_percentage", ratio(F.col("matches_won_after_toss") * 100, F.col("total_matches")))
+        .orderBy("venue_name", "toss_decision")
+    )
+
+
 def _match_cities(lg: League) -> DataFrame:
     cities = F.broadcast(lg.city.select("city_id", "city_name"))
     return (
@@ -317,38 +334,3 @@ SELECT v.venue_name, count(*) AS total_matches,
 FROM clean_matches m JOIN venue v ON v.venue_id = m.venue_id
 GROUP BY v.venue_name
 """)
-
-CITY_PERFORMANCE_SQL = with_clean(f"""
-SELECT c.city_name, t.team_name,
-       {sql_ratio("sum(bb.runs_scored)", "count(bb.ball_id)", 5)} AS avg_runs,
-       count(bb.ball_id) AS total_balls,
-       count(wt.player_out) AS total_wickets,
-       count(DISTINCT m.match_id) AS total_matches
-FROM clean_rosters pm
-JOIN clean_deliveries bb ON bb.match_id = pm.match_id
-JOIN clean_matches m ON m.match_id = pm.match_id
-LEFT JOIN clean_wickets wt ON wt.match_id = bb.match_id AND wt.over_id = bb.over_id
-    AND wt.ball_id = bb.ball_id AND wt.innings_no = bb.innings_no
-JOIN venue v ON v.venue_id = m.venue_id
-JOIN city c ON c.city_id = v.city_id
-JOIN team t ON t.team_id = pm.team_id
-WHERE t.team_id = 2
-GROUP BY pm.team_id, c.city_name, t.team_name
-""")
-
-CITY_PERFORMANCE_CORRECTED_SQL = with_clean(f"""
-SELECT c.city_name, t.team_name,
-       {sql_ratio("sum(bb.runs_scored)", "count(*)", 5)} AS avg_runs,
-       count(*) AS total_balls,
-       count(wt.player_out) AS total_wickets,
-       count(DISTINCT bb.match_id) AS total_matches
-FROM clean_deliveries bb
-JOIN clean_matches m ON m.match_id = bb.match_id
-LEFT JOIN clean_wickets wt ON wt.match_id = bb.match_id AND wt.over_id = bb.over_id
-    AND wt.ball_id = bb.ball_id AND wt.innings_no = bb.innings_no
-JOIN venue v ON v.venue_id = m.venue_id
-JOIN city c ON c.city_id = v.city_id
-JOIN team t ON t.team_id = 2
-WHERE bb.team_batting = 2
-GROUP BY c.city_name, t.team_name
-""")

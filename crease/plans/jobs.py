@@ -238,6 +238,10 @@ def toss_impact_by_venue(spark: SparkSession, root: str) -> DataFrame:
     return venues.toss_impact_by_venue(clean(spark, root))
 
 
+def toss_decision_by_venue(spark: SparkSession, root: str) -> DataFrame:
+    return venues.toss_decision_by_venue(clean(spark, root))
+
+
 def top_run_scorers(spark: SparkSession, root: str) -> DataFrame:
     return batting.top_run_scorers(team_league(spark, root))
 

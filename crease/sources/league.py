@@ -67,9 +67,8 @@ def check_schema(name: str, stored, declared) -> None:
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
 
-# Stored schemas already checked, by path and the path's modification time
-# and length: a rewritten table is checked again.
-_CHECKED: dict[tuple[str, int, int], object] = {}
+# Tables already found to have their declared types, by name and by path, time and length of each file.
+_CHECKED: set[tuple] = set()
 
 
 def file_status(spark: SparkSession, path: str):
@@ -87,13 +86,37 @@ def content_summary(spark: SparkSession, path: str):
     return fs.getContentSummary(hadoop_path)
 
 
-def stored_schema(spark: SparkSession, path: str):
-    """The schema in a table's Parquet footers; remembered until the table changes."""
-    status = file_status(spark, path)
-    key = (path, int(status.getModificationTime()), int(status.getLen()))
-    if key not in _CHECKED:
-        _CHECKED[key] = spark.read.parquet(path).schema
-    return _CHECKED[key]
+def table_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, modification time and length of each file of a table, hidden ones left out."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hadoop_path, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files.append((status.getPath().toString(), int(status.getModificationTime()), int(status.getLen())))
+    return sorted(files)
+
+
+def check_stored_types(spark: SparkSession, name: str, path: str, declared: StructType) -> None:
+    """Raise SchemaMismatchError if any file of the table has a column of another type than declared.
+
+    Merging the footers' schemas fails where two files disagree, so every file
+    is looked at before any row is read.  The result is remembered until a
+    file changes.
+    """
+    key = (name, *table_files(spark, path))
+    if key in _CHECKED:
+        return
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatchError(f"table {name}: its files differ in the type of a column") from error
+    check_schema(name, stored, declared)
+    _CHECKED.add(key)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -104,7 +127,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     declared = LEAGUE_SCHEMAS[name]
     path = table_path(root, name)
-    check_schema(name, stored_schema(spark, path), declared)
+    check_stored_types(spark, name, path, declared)
     return spark.read.schema(declared).parquet(path)
 
 

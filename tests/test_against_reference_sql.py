@@ -27,8 +27,6 @@ ANALYSES = {
     "powerplay_run_rate_corrected": (batting.powerplay_run_rate, {"corrected": True}, batting.POWERPLAY_RUN_RATE_CORRECTED_SQL),
     "top_order_share": (batting.top_order_share, {}, batting.TOP_ORDER_SHARE_SQL),
     "batting_consistency": (batting.batting_consistency, {}, batting.BATTING_CONSISTENCY_SQL),
-    "top_run_scorers": (batting.top_run_scorers, {}, batting.TOP_RUN_SCORERS_SQL),
-    "top_run_scorers_corrected": (batting.top_run_scorers, {"corrected": True}, batting.TOP_RUN_SCORERS_CORRECTED_SQL),
     "wicket_averages": (bowling.wicket_averages, {}, bowling.WICKET_AVERAGES_SQL),
     "wicket_averages_corrected": (bowling.wicket_averages, {"corrected": True}, bowling.WICKET_AVERAGES_CORRECTED_SQL),
     "wickets_by_bowling_style": (bowling.wickets_by_bowling_style, {}, bowling.WICKETS_BY_BOWLING_STYLE_SQL),
@@ -39,8 +37,6 @@ ANALYSES = {
     "bowling_strike_rate_corrected": (bowling.bowling_strike_rate, {"corrected": True}, bowling.BOWLING_STRIKE_RATE_CORRECTED_SQL),
     "season_wins": (seasons.season_wins, {}, seasons.SEASON_WINS_SQL),
     "season_win_rate": (seasons.season_win_rate, {}, seasons.SEASON_WIN_RATE_SQL),
-    "season_trend": (seasons.season_trend, {}, seasons.SEASON_TREND_SQL),
-    "season_trend_corrected": (seasons.season_trend, {"corrected": True}, seasons.SEASON_TREND_CORRECTED_SQL),
     "season_summary": (seasons.season_summary, {}, seasons.SEASON_SUMMARY_SQL),
     "season_summary_corrected": (seasons.season_summary, {"corrected": True}, seasons.SEASON_SUMMARY_CORRECTED_SQL),
     "venue_record": (venues.venue_record, {}, venues.VENUE_RECORD_SQL),
@@ -49,16 +45,10 @@ ANALYSES = {
     "venue_batting": (venues.venue_batting, {"min_runs": 200}, venues.VENUE_BATTING_SQL),
     "toss_impact_by_team": (venues.toss_impact_by_team, None, venues.TOSS_IMPACT_BY_TEAM_SQL),
     "toss_impact_by_venue": (venues.toss_impact_by_venue, None, venues.TOSS_IMPACT_BY_VENUE_SQL),
-    "city_performance": (venues.city_performance, {}, venues.CITY_PERFORMANCE_SQL),
-    "city_performance_corrected": (venues.city_performance, {"corrected": True}, venues.CITY_PERFORMANCE_CORRECTED_SQL),
     "players_over_age": (squad.players_over_age, {}, squad.PLAYERS_OVER_AGE_SQL),
     "players_over_age_corrected": (squad.players_over_age, {"corrected": True}, squad.PLAYERS_OVER_AGE_CORRECTED_SQL),
     "above_average_all_rounders": (squad.above_average_all_rounders, {}, squad.ABOVE_AVERAGE_ALL_ROUNDERS_SQL),
     "above_average_all_rounders_corrected": (squad.above_average_all_rounders, {"corrected": True}, squad.ABOVE_AVERAGE_ALL_ROUNDERS_CORRECTED_SQL),
-    "selection_scores": (squad.selection_scores, {}, squad.SELECTION_SCORES_SQL),
-    "selection_scores_corrected": (squad.selection_scores, {"corrected": True}, squad.SELECTION_SCORES_CORRECTED_SQL),
-    "player_versatility": (squad.player_versatility, {}, squad.PLAYER_VERSATILITY_SQL),
-    "player_versatility_corrected": (squad.player_versatility, {"corrected": True}, squad.PLAYER_VERSATILITY_CORRECTED_SQL),
     "win_rate_with_player": (squad.win_rate_with_player, {}, squad.WIN_RATE_WITH_PLAYER_SQL),
     "win_rate_with_player_corrected": (squad.win_rate_with_player, {"corrected": True}, squad.WIN_RATE_WITH_PLAYER_CORRECTED_SQL),
     "season_standings": (league.season_standings, None, league.SEASON_STANDINGS_SQL),

@@ -139,6 +139,7 @@ def test_venue_batting(lg):
 def test_toss_impact(lg):
     assert rows(venues.toss_impact_by_team(lg)) == [("Beta", 2, 1, 50.0), ("Alpha", 1, 0, 0.0)]
     assert rows(venues.toss_impact_by_venue(lg)) == [("Oval", 2, 1, 50.0), ("Park", 1, 0, 0.0)]
+    assert rows(venues.toss_decision_by_venue(lg)) == [("Oval", "bat", 1, 1, 100.0), ("Oval", "field", 1, 0, 0.0), ("Park", "bat", 1, 0, 0.0)]
 
 
 def test_top_run_scorers(lg):
@@ -152,9 +153,9 @@ def test_selection_scores(lg):
     assert all(r[-1] is None for r in as_written)
     corrected = {r[0]: r for r in rows(squad.selection_scores(lg, min_matches=1, corrected=True))}
     assert set(corrected) == {"P1", "P2"}
-    # Both scores are exact .375 ties before rounding, so allow either neighbour.
-    assert corrected["P1"][-1] == pytest.approx(63.38, abs=0.011)
-    assert corrected["P2"][-1] == pytest.approx(23.38, abs=0.011)
+    # Both are exact ties, 63.375 and 23.375.
+    assert corrected["P1"][-1] == 63.38
+    assert corrected["P2"][-1] == 23.38
     assert corrected["P2"][1:6] == (2, 1.0, 100.0, 0.5, 14.0)
 
 
@@ -204,3 +205,52 @@ def test_player_phase_figures(lg):
         (7, 2, "P2", "powerplay", 1, 2, 200.0, 1, 1, 0, 6.0),
         (7, 3, "P3", "powerplay", 1, 1, 100.0, 2, 3, 0, 9.0),
     ]
+
+
+def with_rows(spark, lg, **tables):
+    return lg.with_tables(**{n: spark.createDataFrame(r, LEAGUE_SCHEMAS[n]) for n, r in tables.items()})
+
+
+def test_selection_score_of_a_player_on_both_sides(spark, lg):
+    # P1 bats for team 2 in match 1 and bowls to it in match 2: 4 runs off 1 ball; 1 run and a wicket off 1 ball.
+    # 0.35 * 4 / 2 + 0.25 * 400 + 0.25 * 1 / 2 - 0.15 * 6 = 99.925.
+    both = with_rows(
+        spark,
+        lg,
+        ball_by_ball=[(1, 1, 1, 1, 2, 1, 1, 1, 3, 4, T0), (2, 1, 1, 1, 2, 1, 1, 2, 1, 1, T0)],
+        wicket_taken=[(2, 1, 1, 1, 2, "caught")],
+    )
+    scores = {r[0]: r[1:] for r in rows(squad.selection_scores(both, min_matches=1))}
+    assert scores["P1"] == (2, 2.0, 400.0, 0.5, 6.0, 99.93)
+
+
+def test_all_rounders_above_both_means(spark, lg):
+    # For team 2, P1 scores 6 and takes 2 wickets; P2 scores 1 and takes 1.
+    good = with_rows(
+        spark,
+        lg,
+        ball_by_ball=[
+            (1, 1, 1, 1, 2, 1, 1, 1, 3, 6, T0),
+            (1, 1, 1, 2, 2, 1, 2, 2, 3, 1, T0),
+            *[(1, 2, 2, ball, 1, 2, 1, 3, bowler, 0, T0) for ball, bowler in [(1, 1), (2, 1), (3, 2)]],
+        ],
+        wicket_taken=[(1, 2, 2, ball, 3, "bowled") for ball in (1, 2, 3)],
+    )
+    for corrected in (False, True):
+        assert rows(squad.above_average_all_rounders(good, corrected=corrected)) == [(1, "P1", 6.0, 2.0)]
+
+
+def test_season_trend_names_better_and_worse_seasons(spark, lg):
+    # One match a season: 1 run and 1 wicket, then 4 and 2, then 0 runs and 1 wicket.
+    seasons_of = [(season, season, dt.date(2010 + season, 5, 1), 2, 1, 1, 2, "bat", 2) for season in (1, 2, 3)]
+    batted = [(m, 1, 1, 1, 2, 1, 1, 1, 3, runs, T0) for m, runs in [(1, 1), (2, 4), (3, 0)]]
+    bowled = [(1, 1), (2, 1), (2, 2), (3, 1)]
+    trend = with_rows(
+        spark,
+        lg,
+        matches=seasons_of,
+        ball_by_ball=batted + [(m, 2, 2, ball, 1, 2, 1, 3, 2, 0, T0) for m, ball in bowled],
+        wicket_taken=[(m, 2, 2, ball, 3, "bowled") for m, ball in bowled],
+    )
+    found = rows(seasons.season_trend(trend, corrected=True))
+    assert found == [("Beta", 1, 1, 1, "Mixed"), ("Beta", 2, 4, 2, "Better"), ("Beta", 3, 0, 1, "Worse")]

@@ -63,3 +63,10 @@ def test_matches_rational_arithmetic(spark, pairs):
 )
 def test_round_half_up_doubles(spark, x, expected):
     assert spark.range(1).select(round_half_up(F.lit(x)).alias("r")).first().r == expected
+
+
+@pytest.mark.parametrize("total", [10**12 + 1, 10**12 + 5, 3 * 10**13 + 7])
+def test_very_large_totals_keep_five_decimals(spark, total):
+    for balls in (8, 7 * 10**11, 640_000_000_003):
+        row = spark.range(1).select(scaled_ratio(F.lit(total), F.lit(balls), 5).alias("r")).first()
+        assert row.r == (2 * total * 10**5 + balls) // (2 * balls)
