@@ -28,9 +28,9 @@ from crease.sources.sinks import new_run_dir, write_new_table
 FOCUS_TEAM = 2
 
 
-def clean(spark: SparkSession, root: str) -> League:
-    """The clean league of a folder: cleaned once per version of its raw tables, then read."""
-    return materialized_clean_league(spark, root)
+def clean(spark: SparkSession, root: str, *tables: str) -> League:
+    """The clean league of a folder, or only the named clean tables: each cleaned once per version, then read."""
+    return materialized_clean_league(spark, root, tables) if tables else materialized_clean_league(spark, root)
 
 
 def team_league(spark: SparkSession, root: str, team: int = FOCUS_TEAM) -> League:
@@ -120,15 +120,15 @@ def first_season_runs_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def players_over_age(spark: SparkSession, root: str) -> DataFrame:
-    return squad.players_over_age(team_league(spark, root))
+    return squad.players_over_age(clean(spark, root, "matches", "player_match"))
 
 
 def players_over_age_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return squad.players_over_age(team_league(spark, root), corrected=True)
+    return squad.players_over_age(clean(spark, root, "matches", "player_match"), corrected=True)
 
 
 def season_wins(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.season_wins(team_league(spark, root))
+    return seasons.season_wins(clean(spark, root, "matches"))
 
 
 def top_strike_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +158,7 @@ def above_average_all_rounders_corrected(spark: SparkSession, root: str) -> Data
 def venue_record(spark: SparkSession, root: str) -> DataFrame:
     """Store the venue record as a new table and return what was written."""
     target = new_run_dir(spark, "venue-record")
-    write_new_table(venues.venue_record(team_league(spark, root)), target)
+    write_new_table(venues.venue_record(clean(spark, root, "matches")), target)
     return spark.read.parquet(target)
 
 
@@ -179,7 +179,7 @@ def season_trend_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_win_rate(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.season_win_rate(team_league(spark, root))
+    return seasons.season_win_rate(clean(spark, root, "matches"))
 
 
 def runs_per_match(spark: SparkSession, root: str) -> DataFrame:
@@ -231,15 +231,15 @@ def venue_batting(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toss_impact_by_team(spark: SparkSession, root: str) -> DataFrame:
-    return venues.toss_impact_by_team(clean(spark, root))
+    return venues.toss_impact_by_team(clean(spark, root, "matches"))
 
 
 def toss_impact_by_venue(spark: SparkSession, root: str) -> DataFrame:
-    return venues.toss_impact_by_venue(clean(spark, root))
+    return venues.toss_impact_by_venue(clean(spark, root, "matches"))
 
 
 def toss_decision_by_venue(spark: SparkSession, root: str) -> DataFrame:
-    return venues.toss_decision_by_venue(clean(spark, root))
+    return venues.toss_decision_by_venue(clean(spark, root, "matches"))
 
 
 def top_run_scorers(spark: SparkSession, root: str) -> DataFrame:
@@ -267,11 +267,11 @@ def player_versatility_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def win_rate_with_player(spark: SparkSession, root: str) -> DataFrame:
-    return squad.win_rate_with_player(team_league(spark, root))
+    return squad.win_rate_with_player(clean(spark, root, "matches", "player_match"))
 
 
 def win_rate_with_player_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return squad.win_rate_with_player(team_league(spark, root), corrected=True)
+    return squad.win_rate_with_player(clean(spark, root, "matches", "player_match"), corrected=True)
 
 
 def city_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -291,7 +291,7 @@ def season_summary_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_ground_advantage(spark: SparkSession, root: str) -> DataFrame:
-    return insights.home_ground_advantage(clean(spark, root))
+    return insights.home_ground_advantage(clean(spark, root, "matches"))
 
 
 def season_shortfall_analysis(spark: SparkSession, root: str) -> DataFrame:
@@ -301,19 +301,19 @@ def season_shortfall_analysis(spark: SparkSession, root: str) -> DataFrame:
 # League-wide analyses.
 
 def season_standings(spark: SparkSession, root: str) -> DataFrame:
-    return league.season_standings(clean(spark, root))
+    return league.season_standings(clean(spark, root, "matches"))
 
 
 def venue_record_all_teams(spark: SparkSession, root: str) -> DataFrame:
-    return league.venue_record_all_teams(clean(spark, root))
+    return league.venue_record_all_teams(clean(spark, root, "matches"))
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
-    return league.head_to_head(clean(spark, root))
+    return league.head_to_head(clean(spark, root, "matches"))
 
 
 def toss_decision_impact(spark: SparkSession, root: str) -> DataFrame:
-    return league.toss_decision_impact(clean(spark, root))
+    return league.toss_decision_impact(clean(spark, root, "matches"))
 
 
 def batting_leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import threading
 import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from crease.plans.ingest import clean_feeds
 from crease.functions.relations import SLICED_FEEDS, team_slice
-from crease.sources.league import League, content_summary, file_status, read_league, read_table, table_path
+from crease.sources.league import League, read_league, read_table, table_files, table_path
 from crease.sources.schemas import LEAGUE_SCHEMAS
 from crease.sources.sinks import (
     TargetExistsError,
@@ -87,52 +88,60 @@ def write_clean_league(raw: League, out_dir: str, parallelism: int = 6) -> None:
         list(pool.map(write_feed, cleaned.items().items()))
 
 
-def league_version(spark: SparkSession, raw_root: str) -> str:
-    """A digest of the raw tables' paths, sizes, file counts and modification times.
+# The raw tables that each clean table is made from.
+MADE_FROM = {
+    "matches": ["matches"],
+    "player_match": ["player_match", "matches"],
+    "ball_by_ball": ["ball_by_ball", "matches"],
+    "wicket_taken": ["wicket_taken", "ball_by_ball"],
+    "extra_runs": ["extra_runs", "ball_by_ball"],
+}
 
-    A table stored as a folder adds the folder's content summary (total bytes
-    and number of files, computed by the file system in one call), because a
-    folder's own length is zero and on object stores its modification time
-    need not change when files land in it.
-    """
-    parts = []
-    for name in LEAGUE_SCHEMAS:
-        path = table_path(raw_root, name)
-        status = file_status(spark, path)
-        part = f"{name}:{status.getLen()}:{status.getModificationTime()}"
-        if status.isDirectory():
-            summary = content_summary(spark, path)
-            part += f":{summary.getLength()}:{summary.getFileCount()}"
-        parts.append(part)
-    return hashlib.sha1(f"{raw_root}|{'|'.join(parts)}".encode()).hexdigest()[:16]
+
+def league_version(spark: SparkSession, raw_root: str, tables: Iterable[str] = tuple(LEAGUE_SCHEMAS)) -> str:
+    """A digest of path, modification time and length of every file of the raw tables."""
+    files = [table_files(spark, table_path(raw_root, name)) for name in tables]
+    return hashlib.sha1(repr((raw_root, files)).encode()).hexdigest()[:16]
 
 
 _MATERIALIZING = threading.Lock()
-COMPLETE_MARKER = "_CLEAN_LEAGUE_COMPLETE"
+COMPLETE_MARKER = "_COMPLETE"
 
 
-def _clean_league_dir(spark: SparkSession, raw_root: str) -> str:
-    """The folder of the clean league of this version of the raw tables, written on first use."""
-    base = f"{shared_work_dir(spark)}/clean-league-{league_version(spark, raw_root)}"
-    with _MATERIALIZING:
-        done = _complete_attempt(spark, base)
-        if done is None:
-            done = f"{base}/{uuid.uuid4().hex[:12]}"
-            write_clean_league(read_league(spark, raw_root), done)
-            touch(spark, f"{done}/{COMPLETE_MARKER}")
+def _written_once(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
+    """The finished folder under `base`, which `write` fills if there is none yet.
+
+    Each attempt has a folder of its own, which counts only once its marker
+    exists, so a write that was cut short is never read.
+    """
+    done = _complete_attempt(spark, base)
+    if done is None:
+        done = f"{base}/{uuid.uuid4().hex[:12]}"
+        write(done)
+        touch(spark, f"{done}/{COMPLETE_MARKER}")
     return done
 
 
-def materialized_clean_league(spark: SparkSession, raw_root: str) -> League:
-    """The clean league of a folder, cleaned once per version of its raw tables.
+def materialized_clean_league(spark: SparkSession, raw_root: str, tables: Iterable[str] = tuple(CLEANED_TABLES)) -> League:
+    """The clean league of a folder, with the clean tables in `tables`; the other fact tables are None.
 
-    The clean tables are written under the shared work folder, in an attempt
-    folder that counts only once its completion marker exists, so a crashed
-    write is never read and a later call simply cleans again.  Every later
-    analysis of the same raw tables reads the written tables instead of
-    re-cleaning the whole feed.
+    Each table is cleaned once per version of the raw tables it is made from
+    and kept under the shared work folder.  So an analysis of the matches alone
+    never touches a delivery, and new rosters leave the clean deliveries as
+    they are.
     """
-    return read_clean_league(spark, raw_root, _clean_league_dir(spark, raw_root))
+    tables = list(tables)
+    raw = read_league(spark, raw_root)
+    cleaned = clean_feeds(raw).items()
+
+    def stored(name: str) -> DataFrame:
+        base = f"{shared_work_dir(spark)}/clean-{name}-{league_version(spark, raw_root, MADE_FROM[name])}"
+        done = _written_once(spark, base, lambda out: write_new_table(cleaned[name].kept, clean_path(out, name)))
+        return spark.read.schema(LEAGUE_SCHEMAS[name]).parquet(clean_path(done, name))
+
+    with _MATERIALIZING, ThreadPoolExecutor(max_workers=len(CLEANED_TABLES)) as pool:
+        found = dict(zip(tables, pool.map(stored, tables)))
+    return raw.with_tables(**{name: found.get(name) for name in CLEANED_TABLES})
 
 
 def write_team_slice(clean: League, raw_matches: DataFrame, team: int, out_dir: str, parallelism: int = 4) -> None:
@@ -152,18 +161,14 @@ def read_team_slice(spark: SparkSession, clean: League, out_dir: str) -> League:
 def materialized_team_slice(spark: SparkSession, raw_root: str, team: int) -> League:
     """The clean league cut to the team's matches, written once per version of the raw tables and team.
 
-    Kept beside the clean league it was cut from, with its own completion
-    marker; the focus-team analyses read it instead of the whole fact feeds.
+    The focus-team analyses read it instead of the whole fact feeds.
     """
-    clean_dir = _clean_league_dir(spark, raw_root)
-    clean = read_clean_league(spark, raw_root, clean_dir)
-    base = f"{clean_dir}/team-{int(team)}"
+    clean = materialized_clean_league(spark, raw_root)
+    base = f"{shared_work_dir(spark)}/team-{int(team)}-{league_version(spark, raw_root, CLEANED_TABLES)}"
     with _MATERIALIZING:
-        done = _complete_attempt(spark, base)
-        if done is None:
-            done = f"{base}/{uuid.uuid4().hex[:12]}"
-            write_team_slice(clean, read_table(spark, raw_root, "matches"), team, done)
-            touch(spark, f"{done}/{COMPLETE_MARKER}")
+        done = _written_once(
+            spark, base, lambda out: write_team_slice(clean, read_table(spark, raw_root, "matches"), team, out)
+        )
     return read_team_slice(spark, clean, done)
 
 
@@ -178,10 +183,7 @@ def read_clean_league(spark: SparkSession, raw_root: str, out_dir: str) -> Leagu
     """The clean league: dimensions from the raw folder, cleaned feeds from `out_dir`."""
     raw = read_league(spark, raw_root)
     return raw.with_tables(
-        **{
-            name: spark.read.schema(LEAGUE_SCHEMAS[name]).parquet(clean_path(out_dir, name))
-            for name in CLEANED_TABLES
-        }
+        **{name: spark.read.schema(LEAGUE_SCHEMAS[name]).parquet(clean_path(out_dir, name)) for name in CLEANED_TABLES}
     )
 
 

@@ -37,6 +37,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hadoop_path, False).close()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    fs, hadoop_path = _fs_path(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write `df` as a new Parquet table at `path`; fail if anything is there.
 

@@ -15,6 +15,8 @@ No streaming state store is needed: the clean table itself is the state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -23,7 +25,16 @@ from crease.plans.ingest import check_deliveries, latest_version
 from crease.sources.league import read_table, read_table_stream
 from crease.sources.schemas import BALL_BY_BALL
 from crease.sources.sinks import new_run_dir
-from crease.streaming.upsert import PARTITION, read_partitioned, upsert_batch, with_match_date
+from crease.streaming.upsert import (
+    FILES_PER_BATCH,
+    PARTITION,
+    last_waiting,
+    read_partitioned,
+    stream_id,
+    upsert_batch,
+    with_match_date,
+    with_waiting,
+)
 
 CLEAN_DELIVERIES = StructType(BALL_BY_BALL.fields + [StructField(PARTITION, DateType(), True)])
 
@@ -34,6 +45,7 @@ def delivery_paths(out_dir: str) -> dict[str, str]:
         "table": f"{out}/deliveries",
         "staging": f"{out}/staging/deliveries",
         "quarantine": f"{out}/quarantine/deliveries",
+        "waiting": f"{out}/waiting/deliveries",
     }
 
 
@@ -42,11 +54,16 @@ def _merge_latest(existing: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def apply_delivery_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, matches: DataFrame, out_dir: str
+    spark: SparkSession, batch: DataFrame, batch_id: int, matches: DataFrame, out_dir: str, stream: str = "direct"
 ) -> None:
-    """Validate one micro-batch of delivery rows and merge the valid ones into the clean table."""
-    paths = delivery_paths(out_dir)
-    checked = check_deliveries(batch.select(*BALL_BY_BALL.fieldNames()), matches).persist()
+    """Validate one micro-batch of delivery rows and merge the valid ones into the clean table.
+
+    `stream` is the id of the stream that numbers the batches.  Rows whose
+    match is unknown wait for the next batch.
+    """
+    paths = {name: path if name == "table" else f"{path}/stream={stream}" for name, path in delivery_paths(out_dir).items()}
+    rows = with_waiting(spark, batch.select(*BALL_BY_BALL.fieldNames()), matches, paths["waiting"], batch_id)
+    checked = check_deliveries(rows, matches).persist()
     try:
         (
             checked.where(F.col("reason").isNotNull())
@@ -68,24 +85,36 @@ def read_clean_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
     return table.select(*BALL_BY_BALL.fieldNames())
 
 
+def retry_waiting(spark: SparkSession, root: str, out_dir: str, stream: str) -> None:
+    """Merge the deliveries whose match has been added since the stream's last batch."""
+    waiting = f"{delivery_paths(out_dir)['waiting']}/stream={stream}"
+    last = last_waiting(spark, waiting)
+    if last is not None:
+        rows = spark.read.schema(BALL_BY_BALL).parquet(f"{waiting}/batch={last}")
+        matches = read_table(spark, root, "matches")
+        if not rows.join(matches, "match_id", "left_semi").isEmpty():
+            apply_delivery_batch(spark, rows, 0, matches, out_dir, f"{stream}-retry-{uuid.uuid4().hex[:12]}")
+
+
 def start_delivery_ingest(
     spark: SparkSession,
     root: str,
-    matches: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     available_now: bool = True,
 ):
     """Start the streaming upsert of a league folder's delivery feed; returns the StreamingQuery.
 
-    New files of the feed are picked up as they land.  With `available_now`
+    New files of the feed, and new matches, are picked up as they land.  With `available_now`
     the query processes what is there and stops.
     """
     stream = read_table_stream(spark, root, "ball_by_ball", max_files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(
-            lambda batch, batch_id: apply_delivery_batch(spark, batch, batch_id, matches, out_dir)
+            lambda batch, batch_id: apply_delivery_batch(
+                spark, batch, batch_id, read_table(spark, root, "matches"), out_dir, stream_id(spark, checkpoint_dir)
+            )
         )
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -98,11 +127,11 @@ def incremental_delivery_ingest(
 ) -> DataFrame:
     """Stream a league folder's delivery feed into a clean table under `out_dir` and return it."""
     checkpoint_dir = checkpoint_dir or f"{out_dir.rstrip('/')}/_checkpoint"
-    matches = read_table(spark, root, "matches")
-    query = start_delivery_ingest(spark, root, matches, out_dir, checkpoint_dir)
+    query = start_delivery_ingest(spark, root, out_dir, checkpoint_dir)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    retry_waiting(spark, root, out_dir, stream_id(spark, checkpoint_dir))
     return read_clean_deliveries(spark, out_dir)
 
 

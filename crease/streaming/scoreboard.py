@@ -16,6 +16,8 @@ they arrive and a restart neither loses nor repeats anything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -26,7 +28,17 @@ from crease.sources.league import read_table, read_table_stream
 from crease.sources.schemas import BALL_BY_BALL, DELIVERY_KEY, EXTRA_RUNS, WICKET_TAKEN
 from crease.sources.sinks import new_run_dir
 from crease.streaming.deliveries import CLEAN_DELIVERIES
-from crease.streaming.upsert import PARTITION, match_weeks, read_partitioned, upsert_batch, with_match_date
+from crease.streaming.upsert import (
+    FILES_PER_BATCH,
+    PARTITION,
+    last_waiting,
+    match_weeks,
+    read_partitioned,
+    stream_id,
+    upsert_batch,
+    with_match_date,
+    with_waiting,
+)
 
 
 def _with_date(schema: StructType) -> StructType:
@@ -57,6 +69,10 @@ def _paths(out_dir: str, name: str) -> tuple[str, str]:
     return f"{out}/{name}", f"{out}/staging/{name}"
 
 
+def _waiting(out_dir: str, stream: str) -> str:
+    return f"{out_dir.rstrip('/')}/waiting/stream={stream}"
+
+
 def _merge_distinct(existing: DataFrame, updates: DataFrame) -> DataFrame:
     return existing.unionByName(updates).dropDuplicates()
 
@@ -90,10 +106,14 @@ def innings_scores(deliveries: DataFrame, extras: DataFrame, wickets: DataFrame)
 
 
 def apply_scoreboard_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, matches: DataFrame, out_dir: str
+    spark: SparkSession, batch: DataFrame, batch_id: int, matches: DataFrame, out_dir: str, stream: str = "direct"
 ) -> None:
-    """Merge one tagged micro-batch into the clean tables, then rescore the innings it touched."""
-    batch = batch.persist()
+    """Merge one tagged micro-batch into the clean tables, then rescore the innings it touched.
+
+    `stream` is the id of the stream that numbers the batches.  Rows whose
+    match is unknown wait for the next batch.
+    """
+    batch = with_waiting(spark, batch, matches, _waiting(out_dir, stream), batch_id).persist()
     try:
         def feed(name: str) -> DataFrame:
             return batch.where(F.col("feed") == name).select(*FEEDS[name].fieldNames())
@@ -119,7 +139,7 @@ def apply_scoreboard_batch(
             ("extras", extras, CLEAN_EXTRAS, _merge_distinct),
         ]:
             table, staging = _paths(out_dir, name)
-            upsert_batch(spark, updates, table, staging, batch_id, schema, merge)
+            upsert_batch(spark, updates, table, f"{staging}/stream={stream}", batch_id, schema, merge)
 
         touched = (
             batch.select("match_id").distinct().join(match_weeks(matches), "match_id")
@@ -142,7 +162,7 @@ def apply_scoreboard_batch(
             current("wickets", CLEAN_WICKETS),
         ).join(touched, "match_id")
         table, staging = _paths(out_dir, "scoreboard")
-        upsert_batch(spark, scores, table, staging, batch_id, SCOREBOARD, _merge_replace)
+        upsert_batch(spark, scores, table, f"{staging}/stream={stream}", batch_id, SCOREBOARD, _merge_replace)
     finally:
         batch.unpersist()
 
@@ -169,7 +189,7 @@ def live_innings_scores(
     out_dir: str,
     checkpoint_dir: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run the scoreboard stream over a league folder's feeds and return the scoreboard.
 
@@ -177,11 +197,12 @@ def live_innings_scores(
     otherwise it keeps running and this returns once it is stopped.
     """
     checkpoint_dir = checkpoint_dir or f"{out_dir.rstrip('/')}/_checkpoint"
-    matches = read_table(spark, root, "matches")
     writer = (
         tagged_feeds(spark, root, max_files_per_trigger)
         .writeStream.foreachBatch(
-            lambda batch, batch_id: apply_scoreboard_batch(spark, batch, batch_id, matches, out_dir)
+            lambda batch, batch_id: apply_scoreboard_batch(
+                spark, batch, batch_id, read_table(spark, root, "matches"), out_dir, stream_id(spark, checkpoint_dir)
+            )
         )
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -190,6 +211,14 @@ def live_innings_scores(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    # Score the rows whose match has been added since the last batch.
+    stream = stream_id(spark, checkpoint_dir)
+    last = last_waiting(spark, _waiting(out_dir, stream))
+    if last is not None:
+        rows = spark.read.schema(tagged_feeds(spark, root).schema).parquet(f"{_waiting(out_dir, stream)}/batch={last}")
+        matches = read_table(spark, root, "matches")
+        if not rows.join(matches, "match_id", "left_semi").isEmpty():
+            apply_scoreboard_batch(spark, rows, 0, matches, out_dir, f"{stream}-retry-{uuid.uuid4().hex[:12]}")
     return read_scoreboard(spark, out_dir)
 
 

@@ -13,6 +13,10 @@ staging folder (one with `_SUCCESS`) is then published again as it is; an
 incomplete one is recomputed, which is safe because the table was not
 touched yet.  So a batch is applied once, however often it is replayed.
 
+Batches are numbered by each stream, so a stream's staging folders lie under
+its own id: a new checkpoint over an existing table starts a new stream, which
+never takes another's batch for its own.
+
 The table is partitioned by the week of the match.  Corrections and late
 rows arrive within weeks of the match, so a batch rewrites only the few
 recent weeks it touches, never the whole table; weeks rather than days keep
@@ -22,16 +26,47 @@ rewritten.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crease.sources.sinks import path_exists
+from crease.sources.sinks import list_dirs, path_exists, remove_own
 
 # Tables are partitioned by the week of the match (the Monday it starts).
 PARTITION = "match_week"
+# Files of a feed that one micro-batch reads, unless the caller says otherwise.
+FILES_PER_BATCH = 64
+# The staging folder that this process wrote last for each table.
+_STAGED: dict[str, str] = {}
+
+
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that a stream keeps in its checkpoint, however often it restarts."""
+    return json.loads(spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def with_waiting(spark: SparkSession, batch: DataFrame, matches: DataFrame, waiting_root: str, batch_id: int) -> DataFrame:
+    """The batch's rows of known matches, with those that waited for their match until now.
+
+    A match may be added after its first deliveries arrive.  Rows of matches
+    still unknown are written to `<waiting_root>/batch=<id>`, where the next
+    batch finds them; a replay writes the same rows again.
+    """
+    before, own = (f"{waiting_root.rstrip('/')}/batch={n}" for n in (batch_id - 1, batch_id))
+    if _complete(spark, before):
+        batch = batch.unionByName(spark.read.schema(batch.schema).parquet(before))
+    known = matches.select("match_id").distinct()
+    batch.join(known, "match_id", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(own)
+    return batch.join(known, "match_id", "left_semi").select(*batch.columns)
+
+
+def last_waiting(spark: SparkSession, waiting_root: str) -> int | None:
+    """The number of the last batch that left its waiting rows, or None."""
+    numbers = [int(path.rsplit("=", 1)[1]) for path in list_dirs(spark, waiting_root) if "batch=" in path]
+    return max(numbers, default=None)
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -61,7 +96,8 @@ def upsert_batch(
     partitions.
     """
     staging = f"{staging_root.rstrip('/')}/batch={batch_id}"
-    if not _complete(spark, staging):
+    made = not _complete(spark, staging)
+    if made:
         # Distinct match weeks of one batch: bounded by the league's calendar.
         touched = [r[0] for r in updates.select(PARTITION).distinct().collect()]
         if not touched:
@@ -70,7 +106,7 @@ def upsert_batch(
         merged = merge(existing, updates.select(*schema.fieldNames()))
         (
             merged.select(*schema.fieldNames())
-            .repartition(PARTITION)
+            .hint("rebalance", PARTITION)  # several tasks share a large week
             .write.mode("overwrite")
             .partitionBy(PARTITION)
             .parquet(staging)
@@ -83,6 +119,12 @@ def upsert_batch(
         .partitionBy(PARTITION)
         .parquet(table_path)
     )
+    # Once a batch is published, the one before is never replayed.
+    before = _STAGED.get(table_path)
+    if before and before != staging:
+        remove_own(spark, before)
+    if made:
+        _STAGED[table_path] = staging
 
 
 def match_weeks(matches: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ def spark():
         .appName("crease-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # One session runs thousands of queries; their plans need not be kept.
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{work}/checkpoints")

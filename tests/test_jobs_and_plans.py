@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -9,9 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crease.operators import insights, league, squad, venues
+from crease.plans import jobs
 from crease.plans.load import load_league, read_clean_league
 from crease.plans.report import TEAM_ANALYSES, team_analyses, write_team_report
-from crease.sources.sinks import TargetExistsError, write_new_table
+from crease.sources.league import SchemaMismatchError, read_table
+from crease.sources.schemas import LEAGUE_SCHEMAS
+from crease.sources.sinks import TargetExistsError, list_dirs, shared_work_dir, write_new_table
 from tests.conftest import duckdb_over, league_folder, normalised
 
 
@@ -130,3 +134,38 @@ def test_league_version_changes_when_a_folder_table_gains_a_file(spark, scratch)
     extra = spark.read.parquet(f"{src}/ball_by_ball.parquet").limit(5)
     extra.write.mode("append").parquet(f"{root}/ball_by_ball.parquet")
     assert league_version(spark, root) != before
+
+
+def _copy_league(spark, source, target):
+    for name in LEAGUE_SCHEMAS:
+        read_table(spark, source, name).write.parquet(f"{target}/{name}.parquet")
+
+
+def _stored(spark, start):
+    """Folders under the shared work folder whose name begins with `start`."""
+    return {path for path in list_dirs(spark, shared_work_dir(spark)) if path.rsplit("/", 1)[-1].startswith(start)}
+
+
+def test_only_what_is_needed_and_new_is_cleaned(spark, scratch):
+    league = f"{scratch}/league"
+    _copy_league(spark, league_folder("sf0.001"), league)
+    before = _stored(spark, "clean-ball_by_ball")
+    jobs.season_wins(spark, league).collect()
+    assert _stored(spark, "clean-ball_by_ball") == before  # wins need no delivery
+    jobs.batting_leaderboard(spark, league).collect()
+    deliveries, rosters = _stored(spark, "clean-ball_by_ball"), _stored(spark, "clean-player_match")
+    assert len(deliveries) == len(before) + 1
+    read_table(spark, league, "player_match").limit(3).write.mode("append").parquet(f"{league}/player_match.parquet")
+    jobs.player_career_summary(spark, league).collect()
+    assert _stored(spark, "clean-ball_by_ball") == deliveries
+    assert len(_stored(spark, "clean-player_match")) == len(rosters) + 1
+
+
+def test_one_file_of_another_type_fails_the_load_before_it_writes(spark, scratch):
+    league = f"{scratch}/league"
+    _copy_league(spark, league_folder("sf0.001"), league)
+    wrong = read_table(spark, league, "wicket_taken").limit(5).selectExpr("* except (kind_out)", "7 as kind_out")
+    wrong.coalesce(1).write.mode("append").parquet(f"{league}/wicket_taken.parquet")
+    with pytest.raises(SchemaMismatchError):
+        load_league(spark, league, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")

@@ -36,16 +36,15 @@ def test_upsert_survives_restart_and_matches_batch_cleaning(spark, scratch):
     league = f"{scratch}/league"
     halves = _split_league(spark, source, league, ["ball_by_ball"])
     out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
-    matches = read_table(spark, league, "matches")
 
     # First run sees half of the feed, one file per micro-batch, then stops.
-    q = stream_deliveries.start_delivery_ingest(spark, league, matches, out, checkpoint, max_files_per_trigger=1)
+    q = stream_deliveries.start_delivery_ingest(spark, league, out, checkpoint, max_files_per_trigger=1)
     q.awaitTermination()
     partial = stream_deliveries.read_clean_deliveries(spark, out).count()
 
     # The rest arrives; a restart from the same checkpoint picks up only the new files.
     _land(halves, league)
-    q = stream_deliveries.start_delivery_ingest(spark, league, matches, out, checkpoint, max_files_per_trigger=1)
+    q = stream_deliveries.start_delivery_ingest(spark, league, out, checkpoint, max_files_per_trigger=1)
     q.awaitTermination()
 
     got = stream_deliveries.read_clean_deliveries(spark, out)
@@ -89,3 +88,31 @@ def test_scoreboard_after_restart_matches_reference(spark, scratch):
     assert con.execute(f"SELECT count(*) FROM ({clean_sql.INGEST_DELIVERIES_SQL})").fetchall()[0][0] == (
         spark.read.parquet(f"{out}/deliveries").count()
     )
+
+
+def test_new_checkpoint_and_late_match_lose_nothing(spark, scratch):
+    source = league_folder("sf0.001")
+    league = f"{scratch}/league"
+    feeds = ["ball_by_ball", "wicket_taken", "extra_runs"]
+    halves = _split_league(spark, source, f"{scratch}/first", feeds)
+    matches = read_table(spark, source, "matches")
+    late = F.col("match_id") % 5 == 0
+    matches.where(~late).write.parquet(f"{league}/matches.parquet")
+    for name in feeds:
+        read_table(spark, f"{scratch}/first", name).write.parquet(f"{league}/{name}.parquet")
+    out, board = f"{scratch}/out", f"{scratch}/board"
+    stream_deliveries.incremental_delivery_ingest(spark, league, out, f"{scratch}/a")
+    scoreboard.live_innings_scores(spark, league, board, f"{scratch}/a2")
+
+    # The other half of the rows goes to a stream with a checkpoint of its own, over the same output.
+    _land(halves, league)
+    stream_deliveries.incremental_delivery_ingest(spark, league, out, f"{scratch}/b")
+    scoreboard.live_innings_scores(spark, league, board, f"{scratch}/b2")
+
+    # The missing matches arrive last, with no new delivery.
+    matches.where(late).write.mode("append").parquet(f"{league}/matches.parquet")
+    got = stream_deliveries.incremental_delivery_ingest(spark, league, out, f"{scratch}/b")
+    scores = scoreboard.live_innings_scores(spark, league, board, f"{scratch}/b2")
+    con = duckdb_over(source)
+    assert normalised(got.collect()) == normalised(con.execute(clean_sql.INGEST_DELIVERIES_SQL).fetchall())
+    assert normalised(scores.collect()) == normalised(con.execute(scoreboard.LIVE_INNINGS_SCORES_SQL).fetchall())
