@@ -16,6 +16,7 @@ from crease.functions.relations import NOT_BOWLER_KINDS, RUN_OUT, with_credit_fl
 from crease.operators.seasons import status_against_previous
 from crease.plans.clean_sql import with_clean
 from crease.sources.league import League
+from crease.sources.schemas import DELIVERY_KEY
 
 
 def _both_sides(matches: DataFrame) -> DataFrame:
@@ -75,6 +76,45 @@ def venue_record_all_teams(lg: League) -> DataFrame:
     )
 
 
+def batter_bowler_matchups(lg: League) -> DataFrame:
+    """Every batter's record against every bowler faced, over all seasons.
+
+    A dismissal counts if it is the striker's on that delivery and credited to
+    the bowler (its kind is known and no run out).  Dismissals are few, so they
+    are joined to their deliveries on their own, and the deliveries are summed
+    without a join.
+    """
+    pair = ["striker", "bowler"]
+    records = lg.ball_by_ball.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("balls"), F.sum("runs_scored").cast("long").alias("runs")
+    )
+    dismissals = (
+        lg.wicket_taken.where(F.col("kind_out") != RUN_OUT)
+        .join(lg.ball_by_ball.select(*DELIVERY_KEY, *pair), DELIVERY_KEY)
+        .where(F.col("player_out") == F.col("striker"))
+        .groupBy(*pair)
+        .agg(F.count(F.lit(1)).alias("dismissals"))
+    )
+
+    def names(role: str) -> DataFrame:
+        return lg.player.select(F.col("player_id").alias(role), F.col("player_name").alias(f"{role}_name"))
+
+    return (
+        records.join(dismissals, pair, "left")
+        .join(names("striker"), "striker", "left")
+        .join(names("bowler"), "bowler", "left")
+        .select(
+            *pair,
+            "striker_name",
+            "bowler_name",
+            "balls",
+            "runs",
+            F.coalesce("dismissals", F.lit(0)).cast("long").alias("dismissals"),
+            ratio(F.col("runs") * 100, F.col("balls")).alias("strike_rate"),
+        )
+    )
+
+
 def head_to_head(lg: League) -> DataFrame:
     """Every pair of teams that met (lower id first): meetings, wins of each, no-results."""
     a = F.least("team_1", "team_2")

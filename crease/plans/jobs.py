@@ -338,3 +338,7 @@ def player_phase_figures(spark: SparkSession, root: str) -> DataFrame:
 
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     return league.player_career_summary(clean(spark, root))
+
+
+def batter_bowler_matchups(spark: SparkSession, root: str) -> DataFrame:
+    return league.batter_bowler_matchups(clean(spark, root, "ball_by_ball", "wicket_taken"))

@@ -254,3 +254,11 @@ def test_season_trend_names_better_and_worse_seasons(spark, lg):
     )
     found = rows(seasons.season_trend(trend, corrected=True))
     assert found == [("Beta", 1, 1, 1, "Mixed"), ("Beta", 2, 4, 2, "Better"), ("Beta", 3, 0, 1, "Worse")]
+
+
+def test_batter_bowler_matchups(lg):
+    assert sorted(rows(league.batter_bowler_matchups(lg))) == [
+        (1, 3, "P1", "P3", 2, 5, 0, 250.0),
+        (2, 3, "P2", "P3", 2, 2, 1, 100.0),
+        (3, 2, "P3", "P2", 3, 7, 1, 233.33),
+    ]
