@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -77,10 +78,10 @@ def fit(texts: list[str], toxic: list[int], features: int = 3000, steps: int = 3
     labels = np.array(toxic, float)
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel(prior=float(labels.mean()) if len(labels) else 0.0)
-    bags = [[Counter(f for w in s.lower().split() for f in word_features(w)) for s in SENTENCE_END.split(t)] for t in texts]
     seen = {0: Counter(), 1: Counter()}
-    for bag, label in zip(bags, toxic):
-        seen[label].update(set().union(*bag))
+    for text, label in zip(texts, toxic):
+        words = {w for s in SENTENCE_END.split(text) for w in s.lower().split()}
+        seen[label].update({f for w in words for f in word_features(w)})
     n1, n0 = labels.sum(), len(labels) - labels.sum()
 
     def tells(f: str) -> float:
@@ -90,16 +91,16 @@ def fit(texts: list[str], toxic: list[int], features: int = 3000, steps: int = 3
     common = [f for f in seen[0].keys() | seen[1].keys() if seen[1][f] + seen[0][f] >= 3]
     chosen = {f: i for i, f in enumerate(sorted(common, key=lambda f: (-tells(f), f))[:features])}
     # Sparse counts of the sentences that have a chosen feature.
-    row, column, count, document = [], [], [], []
-    for d, bag in enumerate(bags):
-        for sentence in bag:
-            own = [(chosen[f], n) for f, n in sentence.items() if f in chosen]
+    row, column, count, document = array("q"), array("q"), array("d"), array("q")
+    for d, text in enumerate(texts):
+        for sentence in SENTENCE_END.split(text):
+            own = Counter(chosen[f] for w in sentence.lower().split() for f in word_features(w) if f in chosen)
             if own:
-                row += [len(document)] * len(own)
-                column += [f for f, _ in own]
-                count += [n for _, n in own]
+                row.extend([len(document)] * len(own))
+                column.extend(own.keys())
+                count.extend(own.values())
                 document.append(d)
-    row, column, count, document = np.array(row), np.array(column), np.array(count, float), np.array(document)
+    row, column, count, document = (np.asarray(part) for part in (row, column, count, document))
     x = np.zeros(len(chosen) + 1)
     x[-1] = -3.0
     weight = np.where(labels == 1, 0.5 / n1, 0.5 / n0)
