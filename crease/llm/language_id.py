@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.code_points import joined
-from crease.llm.tables import crc_fold, read_table, text_slices
+from crease.llm.tables import crc_fold, draw, drawn, read_table, text_slices
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -125,10 +125,9 @@ def training_sample(docs: DataFrame, per_language: int = 300, in_all: int = 6000
     known = docs.where((crc_fold("doc_id", FOLDS) != HELD_OUT_FOLD) & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     wanted = min(per_language, max(1, in_all // max(1, len(counts))))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 1_000_000 * wanted // n + 1)]) if counts else F.create_map()
+    limits = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(drawn(wanted, n)).cast("long"))]) if counts else F.create_map()
     rows = (
-        known.where(chance < limits[F.col("lang")]).where(F.length("text").between(1, longest)).select("doc_id", "lang", "text").collect()
+        known.where(draw("doc_id") < limits[F.col("lang")]).where(F.length("text").between(1, longest)).select("doc_id", "lang", "text").collect()
         if counts
         else []
     )

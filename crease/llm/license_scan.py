@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import read_table, text_slices
+from crease.llm.tables import draw, drawn, read_table, text_slices
 
 #: Usual notices of each family.
 NOTICES = {
@@ -140,10 +140,9 @@ def fit(lines: list[str], copies: int = 40, steps: int = 300, seed: int = 7) ->
 
 
 def training_lines(docs: DataFrame, texts: int = 300, longest: int = 20_000) -> list[str]:
-    """The lines of about `texts` documents, chosen by a hash of the text among those of up to `longest` characters."""
+    """The lines of about `texts` documents, chosen by a hash of doc_id and text among those of up to `longest` characters."""
     known = docs.where(F.length("text").between(1, longest))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    some = known.where(chance < 1_000_000 * texts // max(1, known.count()) + 1).select("text")
+    some = known.where(draw("doc_id", "text") < drawn(texts, known.count())).select("text")
     return [line for (text,) in sorted(some.collect()) for line in text.split("\n")]
 
 

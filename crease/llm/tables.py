@@ -6,11 +6,14 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.sources.sinks import new_run_dir, write_new_table
 
+#: Fine enough to choose a few rows out of many billions.
+DRAWS = 1 << 48
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table `name` (a file or a folder of files) of a corpus folder."""
@@ -33,6 +36,16 @@ def crc_fold(key: str, folds: int):
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def drawn(wanted: int, rows: int) -> int:
+    """How many of the `DRAWS` values of `draw` to accept, to choose about `wanted` of `rows` rows."""
+    return DRAWS * wanted // max(1, rows) + 1
+
+
+def draw(*columns: str) -> Column:
+    """A number below `DRAWS` from a hash of the columns: the same for a row in every run."""
+    return F.pmod(F.xxhash64(*columns), F.lit(DRAWS))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", chars: int = 4_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut record batches so that the texts of each slice hold about `chars` bytes; NULL texts become ''.
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import crc_fold, read_table, text_slices
+from crease.llm.tables import crc_fold, draw, drawn, read_table, text_slices
 
 SENTENCE_END = re.compile(r"[.!?\n]+")
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -129,11 +129,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_label: int = 2500, l
     """
     known = labels.where(F.col("toxic").isin(0, 1) & (crc_fold("doc_id", FOLDS) != HELD_OUT_FOLD)).select("doc_id", "toxic").distinct()
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     limit = F.lit(0)
     for label, n in counts.items():
-        limit = F.when(F.col("toxic") == label, F.lit(1_000_000 * per_label // n + 1)).otherwise(limit)
-    sample = F.broadcast(known.where(chance < limit))  # about 2 * per_label rows of two numbers
+        limit = F.when(F.col("toxic") == label, F.lit(drawn(per_label, n))).otherwise(limit)
+    sample = F.broadcast(known.where(draw("doc_id") < limit))  # about 2 * per_label rows of two numbers
     rows = docs.where(F.length("text").between(1, longest)).select("doc_id", "text").join(sample, "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"], r["text"]))
     return [r["text"] for r in rows], [r["toxic"] for r in rows]
