@@ -38,9 +38,9 @@ def home_venue(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
 def home_ground_advantage(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
     """The team's record at its home ground against all other grounds.
 
-    Two rows, ground = 'home' and 'away' (matches at an unknown venue count as
-    away): matches, wins, losses, no-results and win percentage, with the
-    home venue's and city's names and the team's name on both rows.  The
+    One row per ground, 'home', 'away' and, if the team has matches without a
+    known venue, 'unknown': matches, wins, losses, no-results and win percentage, with the
+    home venue's and city's names and the team's name on each row.  The
     home ground is the venue the team played at most often.
     """
     home = home_venue(lg, team)
@@ -56,7 +56,7 @@ def home_ground_advantage(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
     per_ground = (
         team_matches(lg, team)
         .join(F.broadcast(home_flag), "venue_id", "left")
-        .withColumn("ground", F.coalesce(F.col("ground"), F.lit("away")))
+        .withColumn("ground", F.when(F.col("venue_id").isNull(), "unknown").otherwise(F.coalesce("ground", F.lit("away"))))
         .groupBy("ground")
         .agg(
             F.count(F.lit(1)).alias("matches"),
@@ -78,7 +78,7 @@ def home_ground_advantage(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
             "no_result",
             ratio(F.col("wins") * 100, F.col("matches")).alias("win_percentage"),
         )
-        .orderBy(F.col("ground").desc())
+        .orderBy(F.col("ground") != "home", "ground")
     )
 
 

@@ -151,9 +151,9 @@ def rank_within(df: DataFrame, group: str, value: str, alias: str) -> DataFrame:
     """Add `alias`: the rank of `value` within `group`, highest 1, ties shared, gaps after ties.
 
     rank = 1 + number of rows of the group with a strictly higher value.  The
-    counts come from a histogram of (group, value), whose size is bounded by
-    the number of distinct values, not by the number of rows; it is small
-    enough to broadcast back.
+    counts come from a histogram of (group, value), which has a row for each
+    distinct value, not for each row of `df`.  `df` is read twice, so an
+    aggregate of many rows is best stored first.
     """
     histogram = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_at_value"))
     higher_first = Window.partitionBy(group).orderBy(F.col(value).desc()).rowsBetween(
@@ -166,12 +166,12 @@ def rank_within(df: DataFrame, group: str, value: str, alias: str) -> DataFrame:
         .cast("int")
         .alias(alias),
     )
-    return df.join(F.broadcast(ranks), [group, value])
+    return df.join(ranks, [group, value])
 
 
-def batting_leaderboard(lg: League) -> DataFrame:
-    """Per season and batter: runs, balls faced, matches, strike rate and run rank."""
-    per_batter = (
+def season_batting(lg: League) -> DataFrame:
+    """Per season and batter: runs, balls faced and matches."""
+    return (
         lg.ball_by_ball.join(lg.matches.select("match_id", "season_id"), "match_id")
         .groupBy("season_id", F.col("striker").alias("player_id"))
         .agg(
@@ -180,8 +180,15 @@ def batting_leaderboard(lg: League) -> DataFrame:
             F.count_distinct("match_id").alias("matches"),
         )
     )
+
+
+def batting_leaderboard(lg: League, per_batter: DataFrame | None = None) -> DataFrame:
+    """Per season and batter: runs, balls faced, matches, strike rate and run rank.
+
+    `per_batter` is the result of `season_batting` where it is already stored.
+    """
     return (
-        rank_within(per_batter, "season_id", "runs", "runs_rank")
+        rank_within(season_batting(lg) if per_batter is None else per_batter, "season_id", "runs", "runs_rank")
         .join(lg.player.select("player_id", "player_name"), "player_id", "left")
         .select(
             "season_id",
@@ -197,14 +204,14 @@ def batting_leaderboard(lg: League) -> DataFrame:
     )
 
 
-def bowling_leaderboard(lg: League) -> DataFrame:
-    """Per season and bowler: deliveries, runs conceded, credited wickets, economy, wicket rank.
+def season_bowling(lg: League) -> DataFrame:
+    """Per season and bowler: deliveries, runs conceded and credited wickets.
 
     Run outs, retired hurt, obstructing the field and unknown kinds credit no
     bowler.
     """
     flagged = with_credit_flag(lg.ball_by_ball, lg.wicket_taken, NOT_BOWLER_KINDS)
-    per_bowler = (
+    return (
         flagged.join(lg.matches.select("match_id", "season_id"), "match_id")
         .groupBy("season_id", F.col("bowler").alias("player_id"))
         .agg(
@@ -213,8 +220,15 @@ def bowling_leaderboard(lg: League) -> DataFrame:
             F.sum("credited").cast("long").alias("wickets"),
         )
     )
+
+
+def bowling_leaderboard(lg: League, per_bowler: DataFrame | None = None) -> DataFrame:
+    """Per season and bowler: deliveries, runs conceded, credited wickets, economy, wicket rank.
+
+    `per_bowler` is the result of `season_bowling` where it is already stored.
+    """
     return (
-        rank_within(per_bowler, "season_id", "wickets", "wickets_rank")
+        rank_within(season_bowling(lg) if per_bowler is None else per_bowler, "season_id", "wickets", "wickets_rank")
         .join(lg.player.select("player_id", "player_name"), "player_id", "left")
         .select(
             "season_id",

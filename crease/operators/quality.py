@@ -65,12 +65,12 @@ def delivery_quality_report(ball_by_ball: DataFrame, matches: DataFrame) -> Data
     keys with two or more distinct rows; late_rows the rows logged on a UTC
     date after the match date (NULL for an unknown match).
 
-    The rows are shuffled once by match; every later aggregation is keyed by
-    a superset of match_id, so it runs on that same partitioning.
+    The rows are shuffled once by match; counting copies, versions and keys all
+    run on that partitioning.  Late rows are summed per match and day before
+    their shuffle.
     """
     columns = [f.name for f in BALL_BY_BALL.fields]
-    by_match = ball_by_ball.repartition("match_id")
-    per_row = by_match.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = ball_by_ball.repartition("match_id").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     per_key = per_row.groupBy(*DELIVERY_KEY).agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
@@ -80,7 +80,7 @@ def delivery_quality_report(ball_by_ball: DataFrame, matches: DataFrame) -> Data
         (F.sum("rows") - F.sum("versions")).cast("long").alias("repeated_rows"),
         F.count_if(F.col("versions") >= 2).alias("corrected_keys"),
     )
-    per_day = by_match.groupBy("match_id", utc_date(F.col("recorded_at")).alias("day")).agg(
+    per_day = ball_by_ball.groupBy("match_id", utc_date(F.col("recorded_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     late = (

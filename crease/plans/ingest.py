@@ -196,8 +196,13 @@ def ingest_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> Cleaned:
     )
 
 
-def _known_delivery_keys(ball_by_ball: DataFrame) -> DataFrame:
-    return ball_by_ball.select(*DELIVERY_KEY).distinct()
+def _known_delivery_keys(feed: DataFrame, ball_by_ball: DataFrame) -> DataFrame:
+    """The feed's delivery keys that ball_by_ball has, marked `_known`.
+
+    Only deliveries that the much smaller feed names are made distinct.
+    """
+    named = ball_by_ball.select(*DELIVERY_KEY).join(feed.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi")
+    return named.distinct().withColumn("_known", F.lit(True))
 
 
 def ingest_wickets(wicket_taken: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
@@ -206,7 +211,7 @@ def ingest_wickets(wicket_taken: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
     One outer join against the delivery keys marks every dismissal known or
     not; both outputs are filters of that marked table.
     """
-    keys = _known_delivery_keys(ball_by_ball).withColumn("_known", F.lit(True))
+    keys = _known_delivery_keys(wicket_taken, ball_by_ball)
     checked = (
         wicket_taken.join(keys, DELIVERY_KEY, "left")
         .withColumn("reason", _first_reason((F.col("_known"), "no such delivery")))
@@ -226,7 +231,7 @@ def ingest_wickets(wicket_taken: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
 
 def ingest_extras(extra_runs: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
     """Distinct extras with a normalised type; orphan or negative extras are quarantined."""
-    keys = _known_delivery_keys(ball_by_ball).withColumn("_known", F.lit(True))
+    keys = _known_delivery_keys(extra_runs, ball_by_ball)
     checked = extra_runs.join(keys, DELIVERY_KEY, "left").withColumn(
         "reason",
         _first_reason(

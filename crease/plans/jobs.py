@@ -47,6 +47,13 @@ def _raw(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` to a new folder under the shared work folder and read it back."""
+    target = new_run_dir(df.sparkSession, purpose)
+    write_new_table(df, target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 # Cleaning jobs.
 
 def ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -317,11 +324,15 @@ def toss_decision_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batting_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return league.batting_leaderboard(clean(spark, root))
+    """Ranks need each batter's totals twice, so these are stored and the deliveries read once."""
+    lg = clean(spark, root, "ball_by_ball", "matches")
+    return league.batting_leaderboard(lg, _stored(league.season_batting(lg), "season-batting"))
 
 
 def bowling_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return league.bowling_leaderboard(clean(spark, root))
+    """As for batters, each bowler's totals are stored first."""
+    lg = clean(spark, root, "ball_by_ball", "matches", "wicket_taken")
+    return league.bowling_leaderboard(lg, _stored(league.season_bowling(lg), "season-bowling"))
 
 
 def season_trend_all_teams(spark: SparkSession, root: str) -> DataFrame:

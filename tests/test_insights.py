@@ -37,8 +37,9 @@ def test_home_ground_advantage_by_hand(sample_root, clean_samples):
     city = {c["city_id"]: c["city_name"] for c in rows_of(lg.city)}
     team_name = {t["team_id"]: t["team_name"] for t in rows_of(lg.team)}[TEAM]
     expected = []
-    for ground in ["home", "away"]:
-        mine = [m for m in matches if (m["venue_id"] == home) == (ground == "home")]
+    grounds = {home: "home", None: "unknown"}
+    for ground in ["home", "away", "unknown"]:
+        mine = [m for m in matches if grounds.get(m["venue_id"], "away") == ground]
         if not mine:
             continue
         wins = sum(m["match_winner"] == TEAM for m in mine)
