@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,29 +54,35 @@ def id_bytes(tokenizer_path: str) -> IdBytes:
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """The documents' ids, each followed by `end_id`, cut after every `capacity` tokens.
 
-    Columns doc_id, piece, start, length, ids_crc32.  A NULL text counts as
-    empty and gives one piece, the end id.
+    Columns doc_id, piece, start, length, ids_crc32, and for numbering the
+    pieces part, the task that cut this one, and nth, how many of its length
+    that task had cut before.  A NULL text counts as empty and gives one piece,
+    the end id.
     """
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches):
         to_ids = id_bytes(tokenizer_path)
+        task, before = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for part, texts in text_slices(batches):
             rows, of = [], []
             for i, text in enumerate(texts):
                 ids = b"".join(map(to_ids.__getitem__, pieces(text))) + end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
-                    rows.append((n, at // 4, len(own) // 4, zlib.crc32(own)))
+                    length = len(own) // 4
+                    rows.append((n, at // 4, length, zlib.crc32(own), task, before[length]))
+                    before[length] += 1
                     of.append(i)
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(of)), *columns], ["doc_id", "piece", "start", "length", "ids_crc32"]
+                [part.column("doc_id").take(pa.array(of)), *columns],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, part int, nth long"
     )
 
 
@@ -193,24 +200,17 @@ def places(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "rank", "sequence", "offset", "each"]).sort_values(["length", "rank"])
 
 
-def ranked(found: DataFrame, groups: int) -> DataFrame:
-    """Number the pieces of each length from 0, as column `rank`.
+def ranked(found: DataFrame) -> DataFrame:
+    """Number the stored pieces of each length from 0, as column `rank`.
 
-    A length may be shared by a large part of all pieces, so each length is
-    dealt into `groups` by a hash, numbered there, and moved up by the sizes of
-    the groups before.
+    A length may be shared by a large part of all pieces, so these are never
+    brought together: each moves up by the number of pieces of its length in the
+    parts before its own.
     """
-    dealt = found.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("int"))
-    sizes = dealt.groupBy("length", "dealt").agg(F.count(F.lit(1)).alias("size"))
-    before = Window.partitionBy("length").orderBy("dealt").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("length", "dealt", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
-    own = Window.partitionBy("length", "dealt").orderBy("doc_id", "piece", "ids_crc32")
-    return (
-        dealt.withColumn("own", F.row_number().over(own) - 1)
-        .join(starts, ["length", "dealt"])
-        .withColumn("rank", F.col("first") + F.col("own"))
-        .drop("dealt", "own", "first")
-    )
+    sizes = found.groupBy("length", "part").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("length", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    return found.join(starts.hint("shuffle_hash"), ["length", "part"]).withColumn("rank", F.col("first") + F.col("nth"))
 
 
 def packed(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -235,8 +235,7 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_i
         run, within = np.divmod(rank.to_numpy() - first, each)
         return pd.DataFrame({"sequence_id": sequence + run, "offset": offset + within * length.to_numpy()})
 
-    groups = 64 + sum(counts.values()) // 1_000_000
-    return ranked(found, groups).select(
+    return ranked(found).select(
         "doc_id", "piece", "start", "length", "ids_crc32", place("length", "rank").alias("place")
     ).select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
 
