@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -38,11 +39,25 @@ class IdBytes(dict):
 
     def __init__(self, tokenizer_path: str):
         self.codec = codec(tokenizer_path)
+        self.model = self.codec.tokenizer.model
+        self.words: dict[str, bytes] = {}
+
+    def word(self, word: str) -> bytes:
+        """The ids of a word in the vocabulary's own characters."""
+        if len(self.words) >= REMEMBERED_PIECES:
+            self.words.clear()
+        ids = [token.id for token in self.model.tokenize(word)]
+        self.words[word] = packed_ids = struct.pack(f"<{len(ids)}I", *ids)
+        return packed_ids
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        ids = self[piece] = np.array(self.codec.encode_piece(piece)[0].split(), "<u4").tobytes()
+        if words := self.codec.plain_words(piece):
+            ids = b"".join([self.words.get(word) or self.word(word) for word in words])
+        else:
+            ids = np.array(self.codec.encode_piece(piece)[0].split(), "<u4").tobytes()
+        self[piece] = ids
         return ids
 
 

@@ -96,20 +96,23 @@ class WordCodec(dict):
         self[piece] = both = self.encode_piece(piece)
         return both
 
+    def plain_words(self, piece: str) -> list[str] | None:
+        """The words of a plain piece in the vocabulary's own characters; None for any other piece."""
+        plain = self.lowers and PLAIN_PIECE.fullmatch(piece)
+        if not plain:
+            return None
+        word, marks = plain.groups()
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.characters)
+        return [word, marks] if marks else [word]
+
     def encode_piece(self, piece: str) -> tuple[str, str]:
         """The ids and tokens of a piece, without remembering it."""
-        plain = self.lowers and PLAIN_PIECE.fullmatch(piece)
-        if plain:
-            letters, marks = plain.groups()
-            word = letters.lower()
-            if not word.isascii():
-                word = word.encode().decode("latin-1").translate(self.characters)
-            both = self.words.get(word) or self.word(word)
-            if marks:
-                more = self.words.get(marks) or self.word(marks)
-                return f"{both[0]} {more[0]}", f"{both[1]} {more[1]}"
-            return both
-        found = list(self.parts(piece))
+        if words := self.plain_words(piece):
+            found = [self.words.get(word) or self.word(word) for word in words]
+        else:
+            found = list(self.parts(piece))
         return " ".join([ids for ids, _ in found]), " ".join([tokens for _, tokens in found])
 
     def encode_text(self, text: str) -> str:
