@@ -18,6 +18,10 @@ words (those in both, of those in either).
    Each node's best pair goes first; pairs that this has already brought
    together need no more work.
 5. Verified pairs are joined to groups.
+6. In a large bucket that still holds several groups, whatever is outside its
+   largest group is compared with all of the bucket, on whole texts.  This goes
+   block by block, as products of matrices, and blocks are dealt to all tasks.
+   So no link between members of a bucket is missed.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ LIKENESS = 0.8
 BANDS, ROWS = 25, 5
 # Five standard deviations of a sketch's estimate around 0.8.
 MARGIN = 5 * math.sqrt(LIKENESS * (1 - LIKENESS) / (BANDS * ROWS))
+#: Members and bytes of run sets in a block of a large bucket, on average.
+BLOCK_MEMBERS, BLOCK_BYTES = 128, 2_000_000
 STEP = 0x9E3779B97F4A7C15
 
 
@@ -122,6 +128,83 @@ def likeness(pairs: DataFrame, values: DataFrame, alike) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(partial(compare, alike), "a binary, b binary, likeness double")
 
 
+def shared_counts(a: list[np.ndarray], b: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+    """How many runs each set of `a` (rows) has in common with each set of `b` (columns)."""
+    both = np.intersect1d(np.unique(np.concatenate(a)), np.unique(np.concatenate(b)), assume_unique=True)
+    counts = np.zeros((len(a), len(b)), np.float32)
+    if not len(both):
+        return counts
+    entries = []
+    for sets in (a, b):
+        runs, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.minimum(np.searchsorted(both, runs), len(both) - 1)
+        known = both[at] == runs
+        order = np.argsort(at[known], kind="stable")
+        entries.append((at[known][order], rows[known][order], len(sets)))
+    for start in range(0, len(both), columns):
+        parts = []
+        for at, rows, size in entries:
+            low, high = np.searchsorted(at, [start, start + columns])
+            part = np.zeros((size, columns), np.float32)
+            part[rows[low:high], at[low:high] - start] = 1
+            parts.append(part)
+        counts += parts[0] @ parts[1].T
+    return counts
+
+
+def link_blocks(batches):
+    """Pairs of groups (a, b) with near copies among the members of two blocks, each pair once per two blocks."""
+    for batch in batches:
+        links = set()
+        for row in range(batch.num_rows):
+            blocks = [batch.column(name)[row].as_py() for name in ("of_a", "of_b")]
+            a, b = ([np.frombuffer(m["value"], np.uint32) for m in members] for members in blocks)
+            both = shared_counts(a, b)
+            either = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - both
+            roots_a, roots_b = ([m["root"] for m in members] for members in blocks)
+            near = np.argwhere(both / either >= LIKENESS)
+            links |= {(min(x, y), max(x, y)) for x, y in ((roots_a[i], roots_b[j]) for i, j in near) if x != y}
+        smaller, larger = zip(*links) if links else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(smaller, pa.binary()), pa.array(larger, pa.binary())], ["a", "b"])
+
+
+def links_left(large: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of groups (a, b) that near copies in a shared bucket link.
+
+    `large` has the members (bucket, digest) of large buckets.  Members of one
+    group need no comparison, so all outside a bucket's largest group meet all
+    of the bucket.
+    """
+    placed = stored(
+        large.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select("bucket", "digest", F.coalesce("root", "digest").alias("root")),
+        "bucket-groups",
+    )
+    sizes = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
+    mixed_buckets = sizes.groupBy("bucket").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    members = stored(
+        placed.join(mixed_buckets, "bucket").join(sets, "digest").select("bucket", "digest", "root", "value", (F.col("root") == F.col("main")).alias("in_main")),
+        "mixed-buckets",
+    )
+
+    def blocks_for(which: str) -> Column:
+        rows, size = F.count(F.when(F.expr(which), 1)), F.sum(F.when(F.expr(which), F.length("value")))
+        return F.greatest(F.ceil(rows / BLOCK_MEMBERS), F.ceil(size / BLOCK_BYTES)).cast("int")
+
+    cut = stored(members.groupBy("bucket").agg(blocks_for("not in_main").alias("others"), blocks_for("in_main").alias("mains")), "block-counts")
+    # The blocks of a bucket are numbered through, those outside the main group first.
+    number = F.expr("if(in_main, others + pmod(xxhash64(digest), mains), pmod(xxhash64(digest), others))").cast("int")
+    blocks = stored(
+        members.join(cut, "bucket").groupBy("bucket", number.alias("block")).agg(F.collect_list(F.struct("root", "value")).alias("members")),
+        "blocks",
+    )
+    pairs = cut.select("bucket", "others", "mains", F.explode(F.expr("sequence(0, others - 1)")).alias("block_a")).select(
+        "bucket", "block_a", F.explode(F.expr("sequence(block_a, others + mains - 1)")).alias("block_b")
+    )
+    of_a, of_b = (blocks.select("bucket", F.col("block").alias(f"block_{n}"), F.col("members").alias(f"of_{n}")) for n in "ab")
+    met = pairs.join(of_a, ["bucket", "block_a"]).join(of_b, ["bucket", "block_b"]).select("of_a", "of_b")
+    return met.mapInArrow(link_blocks, "a binary, b binary").distinct()
+
+
 def ordered(a: Column, b: Column) -> Column:
     return F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
 
@@ -132,23 +215,39 @@ def pairs_with(members: DataFrame, *others: str) -> DataFrame:
     return members.select(both.alias("pair")).select("pair.a", "pair.b").where("a < b").distinct()
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes whose sketches are alike enough to be near copies: a, b, likeness (estimated)."""
-    marks = nodes.select("digest", F.col("marks").alias("value"))
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The members of each bucket that several nodes share: bucket, digest, and the bucket's first, last and size."""
     buckets = nodes.select("digest", F.explode("bands").alias("bucket"))
     ends = buckets.groupBy("bucket").agg(F.min("digest").alias("first"), F.max("digest").alias("last"), F.count(F.lit(1)).alias("size"))
-    shared = stored(buckets.join(ends.where("first < last"), "bucket"), "shared-buckets")
+    return stored(buckets.join(ends.where("first < last"), "bucket"), "shared-buckets")
+
+
+def large_buckets(shared: DataFrame) -> DataFrame:
+    """The members (bucket, digest) of buckets in which not everyone has met first and last."""
+    return shared.where("size > 3").select("bucket", "digest")
+
+
+def candidates(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs of nodes whose sketches are alike enough to be near copies: a, b, likeness (estimated)."""
+    marks = nodes.select("digest", F.col("marks").alias("value"))
     to_ends = stored(likeness(pairs_with(shared, "first", "last"), marks, same_marks), "sketched-pairs")
     # In buckets of up to three, the ends have met everyone.
     central = (
         to_ends.select(F.explode(F.array("a", "b")).alias("digest"), "likeness").groupBy("digest").agg(F.avg("likeness").alias("central"))
     )
-    large = shared.where("size > 3").select("bucket", "digest")
+    large = large_buckets(shared)
     hubs = large.join(central, "digest").groupBy("bucket").agg(F.max(F.struct("central", "digest"))["digest"].alias("hub"))
     to_hubs = pairs_with(large.join(hubs, "bucket"), "hub").join(to_ends, ["a", "b"], "left_anti")
     return to_ends.unionByName(likeness(to_hubs, marks, same_marks)).where(F.col("likeness") >= LIKENESS - MARGIN)
 
 
+def with_links(roots: DataFrame, more: DataFrame) -> DataFrame:
+    """The components (node, root) once the stored links `more` have joined some of them."""
+    if more.isEmpty():
+        return roots
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more.select("a", "b")))
+
+
 def digest() -> Column:
     """The MD5 of a row's text, which stands for the text from then on; a NULL text counts as empty."""
     return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
@@ -170,8 +269,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
         sketched.where("bands is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("marks").alias("marks")),
         "distinct-texts",
     )
-    pairs = stored(candidates(nodes), "candidate-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    shared = shared_buckets(nodes)
+    large = large_buckets(shared)
+    pairs = stored(candidates(nodes, shared), "candidate-pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("digest")).unionByName(large.select("digest")).distinct()
     texts = own.join(nodes.select("digest", "doc_id").join(involved, "digest"), ["doc_id", "digest"])
     sets = stored(texts.mapInArrow(run_sets, "digest binary, value binary").dropDuplicates(["digest"]), "run-sets")
 
@@ -192,9 +293,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .join(root("b"), "b", "left")
         .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     )
-    more = verified(apart)
-    if not more.isEmpty():
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more.select("a", "b")))
+    roots = with_links(roots, verified(apart))
+    roots = with_links(roots, stored(links_left(large, roots, sets), "links-left"))
     grouped = stored(
         sketched.select("doc_id", "digest")
         .join(roots.withColumnRenamed("node", "digest"), "digest", "left")

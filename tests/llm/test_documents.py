@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -164,6 +165,30 @@ def test_near_copies_equal_all_pairs(corpus):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_links_left_equal_all_pairs_of_a_bucket(spark, monkeypatch):
+    """Chains of texts that change by one word in twenty: only neighbours in a chain are near copies."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 5)
+    sets = {bytes([c, i]): np.arange(1000 * c + i, 1000 * c + i + 20, dtype=np.uint32) for c in range(3) for i in range(0, 24, 2)}
+    rows = [(digest, value.tobytes()) for digest, value in sets.items()]
+    values = spark.createDataFrame(rows, "digest binary, value binary")
+    large = values.selectExpr("explode(array(7L, 8L)) as bucket", "digest")
+    # The first half of chain 0 is one group already.
+    known = spark.createDataFrame([(bytes([0, i]), bytes([0, 0])) for i in range(0, 12, 2)], "node binary, root binary")
+    links = {(bytes(r.a), bytes(r.b)) for r in near_duplicates.links_left(large, known, values).collect()}
+    root = {bytes([0, i]): bytes([0, 0]) for i in range(0, 12, 2)}
+    want = set()
+    for a, x in sets.items():
+        for b, y in sets.items():
+            both = len(np.intersect1d(x, y))
+            pair = root.get(a, a), root.get(b, b)
+            if pair[0] < pair[1] and both / (len(x) + len(y) - both) >= 0.8:
+                want.add(pair)
+    assert links == want and len(want) == 28
+    some = list(sets.values())
+    expected = [[len(np.intersect1d(x, y)) for y in some[5:]] for x in some[:9]]
+    assert near_duplicates.shared_counts(some[:9], some[5:], columns=7).tolist() == expected
+
+
 def test_stages_on_odd_and_empty_tables(spark, corpus, scratch):
     clashing = corpus.selectExpr("*", "1 as digest", "2 as root", "3 as row", "4 as words", "5 as score")
     for _, stage in corpus_pipeline.STAGES:
