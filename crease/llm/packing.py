@@ -14,7 +14,6 @@ from __future__ import annotations
 import functools
 import os
 import struct
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -30,6 +29,8 @@ from crease.llm.word_codec import REMEMBERED_PIECES, codec, pieces
 
 CAPACITY = 4096
 END_ID = 1
+#: Pieces handed on at once: at the usual capacity, 16 MB of ids.
+PIECES = 1024
 #: A combination: lengths with their number in one sequence, and how many sequences it fills.
 Combination = tuple[list[tuple[int, int]], int]
 
@@ -69,10 +70,10 @@ def id_bytes(tokenizer_path: str) -> IdBytes:
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """The documents' ids, each followed by `end_id`, cut after every `capacity` tokens.
 
-    Columns doc_id, piece, start, length, ids_crc32, and for numbering the
-    pieces part, the task that cut this one, and nth, how many of its length
-    that task had cut before.  A NULL text counts as empty and gives one piece,
-    the end id.
+    Columns doc_id, piece, start, length, ids (little-endian unsigned 32-bit
+    numbers), and for numbering the pieces part, the task that cut this one, and
+    nth, how many of its length that task had cut before.  A NULL text counts as
+    empty and gives one piece, the end id.
     """
     end = int(end_id).to_bytes(4, "little")
 
@@ -86,18 +87,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     length = len(own) // 4
-                    rows.append((n, at // 4, length, zlib.crc32(own), task, before[length]))
+                    rows.append((n, at // 4, length, own, task, before[length]))
                     before[length] += 1
                     of.append(i)
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(of)), *columns],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"],
-            )
-
+            for at in range(0, len(rows), PIECES):
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows[at : at + PIECES]), kinds)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(of[at : at + PIECES])), *columns],
+                    ["doc_id", "piece", "start", "length", "ids", "part", "nth"],
+                )
+
+    kinds = pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, part int, nth long"
+        cut, f"doc_id {kind}, piece int, start long, length long, ids binary, part int, nth long"
     )
 
 
@@ -231,8 +234,10 @@ def ranked(found: DataFrame) -> DataFrame:
 def packed(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pack all documents into sequences of at most `capacity` tokens; one row per piece.
 
-    Columns doc_id, piece, start, length, ids_crc32, sequence_id, offset.  Only
-    documents longer than a sequence are cut.  A NULL text counts as empty;
+    Columns doc_id, piece, start, length, ids, sequence_id, offset.  `ids` has
+    the piece's tokens as little-endian unsigned 32-bit numbers; those of a
+    sequence's pieces, by offset, are the sequence.  Only documents longer than
+    a sequence are cut.  A NULL text counts as empty;
     repeated rows are packed as often as they occur; other columns of `docs`
     are ignored.  An empty table gives no rows.
     """
@@ -251,11 +256,13 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_i
         return pd.DataFrame({"sequence_id": sequence + run, "offset": offset + within * length.to_numpy()})
 
     return ranked(found).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", place("length", "rank").alias("place")
-    ).select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
+        "doc_id", "piece", "start", "length", "ids", place("length", "rank").alias("place")
+    ).select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents of a corpus folder packed with the word-level vocabulary."""
+    """Where all documents of a corpus folder go when packed with the word-level vocabulary, with a checksum of each piece's ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed(read_table(spark, root, "documents"), path)
+    return packed(read_table(spark, root, "documents"), path).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

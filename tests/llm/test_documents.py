@@ -197,3 +197,4 @@ def test_stages_on_odd_and_empty_tables(spark, corpus, scratch):
     corpus.write.parquet(f"{scratch}/documents.parquet")
     packed = corpus_pipeline.run(spark, scratch)
     assert 0 < packed.select("doc_id").distinct().count() <= 120
+    assert packed.where("ids is null or length(ids) != 4 * length").isEmpty()

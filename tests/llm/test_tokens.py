@@ -102,11 +102,19 @@ def test_packed_pieces_are_whole_and_gapless(docs):
         ids = library.encode(row.text or "", add_special_tokens=False).ids + [1]
         for n, at in enumerate(range(0, len(ids), 1000)):
             own = np.array(ids[at : at + 1000], "<u4")
-            want.append((row.doc_id, n, at, len(own), zlib.crc32(own.tobytes())))
-    assert sorted((tuple(r)[:5] for r in rows), key=repr) == sorted(want, key=repr)
+            want.append((row.doc_id, n, at, len(own), own.tobytes()))
+    assert sorted(((*r[:4], bytes(r.ids)) for r in rows), key=repr) == sorted(want, key=repr)
     ends = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 1000
     assert packing.packed(docs.limit(0), path("word_bpe_49k.json")).collect() == []
+
+
+def test_packed_documents_have_checksums_of_their_ids(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    want = [(*r[:4], zlib.crc32(r.ids)) for r in packing.packed(docs, path("word_bpe_49k.json")).collect()]
+    found = packing.packed_documents(spark, scratch)
+    assert found.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert sorted((tuple(r)[:5] for r in found.collect()), key=repr) == sorted(want, key=repr)
