@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from crease.llm.code_points import code_points
 from crease.llm.tables import read_table, text_slices
 
-GRAM, WINDOW = 20, 100
+# Short, so that texts of a line or two that share most of their wording share hashes.
+GRAM, WINDOW = 8, 16
 PLACE_BITS = 20  # positions within a block share a number with their hash
 BLOCK = 1 << PLACE_BITS
 BASE = 0x9E3779B97F4A7C15

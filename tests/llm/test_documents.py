@@ -125,6 +125,15 @@ def test_winnowing_keeps_the_rightmost_smallest_hash():
         assert fingerprints.fingerprint(text, 6, 9).positions.tolist() == sorted(places)
 
 
+def test_short_edited_texts_stay_more_alike_than_unrelated_ones():
+    chance = random.Random(6)
+    texts = [invented(chance, "aa", 40)[: chance.randint(40, 170)] for _ in range(200)]
+    for text, following in zip(texts, texts[1:]):
+        own = fingerprints.fingerprint(text)
+        edited = fingerprints.fingerprint(fingerprints.edited(text, following))
+        assert own.likeness(edited) > own.likeness(fingerprints.fingerprint(following))
+
+
 @pytest.mark.parametrize("parts", [1, 5])
 def test_fingerprints_follow_the_next_document(corpus, parts):
     import hashlib
