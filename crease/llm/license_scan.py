@@ -1,10 +1,11 @@
 """Find licence notices in texts and tell which family of licences they name.
 
-A paragraph is classified by a logistic regression over its words and pairs of
-neighbouring words.  It learns the families from the wording of their usual
-notices, set among ordinary lines, and a class "unknown" from ordinary lines
-alone.  How sure it must be is set on lines kept back from training.  A found
-notice must also share enough wording with one of the family's usual notices.
+Each line is classified by a logistic regression over its words and pairs of
+neighbouring words.  It learns the families from the wording of their usual notices, set among ordinary lines,
+a class "unknown" from notices of no family, and ordinary text from the corpus.
+How sure it must be is set on lines kept back from training.  A notice belongs
+to a family if it also shares enough wording with one of the family's usual
+notices, and of the words that only this family uses; otherwise it is "unknown".
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ NOTICES = {
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "You may obtain a copy of the License at",
     ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
     ],
     "Creative Commons": [
@@ -38,17 +41,59 @@ NOTICES = {
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "You should have received a copy of the GNU General Public License along with this program.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.",
+        "See the GNU General Public License for more details.",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ],
     "Mozilla": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
+    "Reserved rights": [
+        "All rights reserved.",
+    ],
 }
-UNKNOWN = "unknown"
+UNKNOWN, ORDINARY = "unknown", "ordinary"
+#: Notices of no family above.
+OTHER_NOTICES = [
+    "Copyright (c) 2020 by the authors.",
+    "Copyright © 2020 the contributors.",
+    "Licensed under the terms of the license in the file LICENSE.",
+    "This software is licensed under the Eclipse Public License, version 2.0.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Released under the ISC License.",
+    "Released into the public domain.",
+    "This is free and unencumbered software released into the public domain.",
+    "This file is proprietary and confidential.",
+    "Unauthorized copying of this file is strictly prohibited.",
+    "No part of this publication may be reproduced without the prior written permission of the publisher.",
+    "Do not copy or distribute this document without permission of the owner.",
+    "This material may not be published, broadcast, rewritten or redistributed.",
+    "Reproduction and redistribution are prohibited without permission.",
+    "Permission to use, copy, modify, and distribute this software for any purpose is hereby granted.",
+]
+#: Ordinary sentences with words that notices use.
+MENTIONS = [
+    "She got her driving licence in May.",
+    "He lost his driver's license on the way home.",
+    "The restaurant has no license to sell wine.",
+    "They asked for permission to leave early.",
+    "The teacher gave them permission to use the room.",
+    "The table by the window was reserved for us.",
+    "All people have equal rights.",
+    "The club is open to the public, and parking is free.",
+    "The book was released in May, and the film was distributed by a small company.",
+    "Smoking is strictly prohibited in this part of the building.",
+]
 WORD = re.compile(r"[^\W_]+")
+#: What keeps a line from serving as ordinary text in training.
+NAMED = re.compile(r"licen[cs]e|permission|redistribut|rights[\W_]+reserved|copyright|©|public domain|proprietary|unauthori[sz]ed", re.IGNORECASE)
+#: Only texts with one of these, or with a rare word of a usual notice, are looked at closely.
+SIGNS = {"licen", "copyright", "©", "permission", "permitted", "distribut", "reserved", "domain", "proprietary", "confidential", "prohibit", "reproduc", "copying", "copied", "cc by", "cc-by"}
 
 
 def features(paragraph: str) -> set[str]:
@@ -57,13 +102,21 @@ def features(paragraph: str) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
+def own_wording() -> list[tuple[str, set[str], set[str]]]:
+    """Each usual notice's family, its wording, and the part of it that no other family's notices have."""
+    wordings = [(family, features(n)) for family, notices in [*NOTICES.items(), (UNKNOWN, OTHER_NOTICES)] for n in notices]
+    return [(family, own, own.difference(*(w for f, w in wordings if f != family))) for family, own in wordings if family != UNKNOWN]
+
+
+WORDINGS = own_wording()
+
 @dataclass
 class LicenseModel:
     numbers: dict[str, int]  # of features
     weights: np.ndarray  # features, then the bias, by classes
     classes: list[str]
     sure: float  # the probability that a notice needs
-    signs: list[str]  # every notice has one of these words
+    signs: list[str]  # every notice has one of these
 
     def probabilities(self, paragraph: str) -> np.ndarray:
         own = [self.numbers[f] for f in features(paragraph) if f in self.numbers]
@@ -72,31 +125,25 @@ class LicenseModel:
         return e / e.sum()
 
     def notice(self, paragraph: str) -> tuple[str, float, float] | None:
-        """The paragraph's family, with its probability and its likeness to a usual notice."""
-        p = self.probabilities(paragraph)
-        family = self.classes[int(p.argmax())]
-        if family == UNKNOWN or p.max() < self.sure:
+        """The paragraph's family or "unknown", with the probability that it is a notice and its likeness to a usual one; None for ordinary text."""
+        sure = 1 - float(self.probabilities(paragraph)[self.classes.index(ORDINARY)])
+        if sure < self.sure:
             return None
-        likeness = max(wording(paragraph, notice) for notice in NOTICES[family])
-        return (family, float(p.max()), likeness) if likeness >= 0.5 else None
+        there = features(paragraph)
+        alike = [(len(usual & there) / len(usual), family, len(own & there) / len(own)) for family, usual, own in WORDINGS]
+        likeness, family, _ = max([a for a in alike if min(a[0], a[2]) >= 0.5], default=(max(alike)[0], UNKNOWN, 0))
+        return family, sure, likeness
 
-    def notices(self, text: str) -> list[dict]:
-        """All notices of a text, with the number of their paragraph, from 0."""
+    def signed(self, text: str) -> bool:
         lower = text.lower()
-        if not any(sign in lower for sign in self.signs):
-            return []
-        found = []
-        for i, paragraph in enumerate(text.split("\n")):
-            own = paragraph.lower()
-            if any(sign in own for sign in self.signs) and (notice := self.notice(paragraph)):
-                found.append(dict(zip(("paragraph", "family", "probability", "likeness"), (i, *notice))))
-        return found
-
+        return any(sign in lower for sign in self.signs)
 
-def wording(paragraph: str, notice: str) -> float:
-    """The share of the notice's wording that the paragraph has."""
-    usual = features(notice)
-    return len(usual & features(paragraph)) / len(usual)
+    def notices(self, text: str) -> list[dict]:
+        """All notices of a text, with the number of their line, from 0."""
+        if not self.signed(text):
+            return []
+        found = [(i, *n) for i, line in enumerate(text.split("\n")) if self.signed(line) and (n := self.notice(line))]
+        return [dict(zip(("paragraph", "family", "probability", "likeness"), n)) for n in found]
 
 
 def fit(lines: list[str], copies: int = 40, steps: int = 300, seed: int = 7) -> LicenseModel:
@@ -106,18 +153,18 @@ def fit(lines: list[str], copies: int = 40, steps: int = 300, seed: int = 7) ->
     around it.
     """
     chance = random.Random(seed)
-    named = re.compile("licen[cs]e|permission|redistribut", re.IGNORECASE)
-    ordinary = [line for line in lines if line.strip() and not named.search(line)] or [""]
+    ordinary = [line for line in lines if line.strip() and not NAMED.search(line)] or [""]
     kept_back, ordinary = ordinary[::5], ordinary[1::5] + ordinary[2::5] + ordinary[3::5] + ordinary[4::5] or [""]
-    classes = [*NOTICES, UNKNOWN]
-    texts = [(line, UNKNOWN) for line in ordinary]
-    for family, notices in NOTICES.items():
+    known = NOTICES | {UNKNOWN: OTHER_NOTICES}
+    classes = [*known, ORDINARY]
+    texts = [(line, ORDINARY) for line in [*ordinary, *[*MENTIONS, ""] * copies]]
+    for family, notices in known.items():
         for notice in notices:
             for copy in range(copies):
                 words = [w for w in notice.split() if copy == 0 or chance.random() > 0.1]
                 around = [chance.choice(ordinary), ""][copy % 2]
                 texts.append((f"{around} {' '.join(words)}", family))
-    usual = set().union(*(features(n) for notices in NOTICES.values() for n in notices))
+    usual = set().union(*(features(n) for notices in [*known.values(), MENTIONS] for n in notices))
     numbers = {f: i for i, f in enumerate(sorted(usual))}  # other wording says nothing about licences
     x = np.zeros((len(texts), len(numbers) + 1))
     x[:, -1] = 1
@@ -132,10 +179,11 @@ def fit(lines: list[str], copies: int = 40, steps: int = 300, seed: int = 7) ->
         p /= p.sum(axis=1, keepdims=True)
         weights -= 2.0 * (x.T @ ((p - own) * share.sum(axis=1, keepdims=True)) / len(classes) + 1e-5 * weights)
     common = set().union(*(features(line) for line in ordinary))
-    signs = sorted({w for w in usual - common if " " not in w and len(w) >= 3} | {"cc by"})
+    rare = set().union(*(features(n) for notices in known.values() for n in notices)) - common.union(*map(features, MENTIONS))
+    signs = sorted({w for w in rare if w.isalpha() and len(w) >= 3} | SIGNS)
     model = LicenseModel(numbers, weights, classes, 0.5, signs)
     # As sure as for no line that was kept back, and half at least.
-    model.sure = min(0.95, max([0.5, *(float(model.probabilities(line)[:-1].max()) for line in kept_back)]))
+    model.sure = min(0.95, max([0.5, *(1 - float(model.probabilities(line)[-1]) for line in kept_back)]))
     return model
 
 
@@ -150,8 +198,9 @@ def scanned(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """The licence notices of each whole text: doc_id, families, notices.
 
     `families` names each family found once, by name; `notices` has each
-    notice's paragraph (lines, from 0), family, probability and likeness to the
-    family's wording.  Both are empty for texts that are NULL or name no licence.
+    notice's paragraph (its line, from 0), family, probability and likeness
+    to usual wording.  A notice of no family is "unknown".  Both are empty for
+    texts that are NULL or have no notice.
     Repeated rows give a row each; other columns of `docs` are ignored.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)

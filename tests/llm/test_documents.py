@@ -113,6 +113,21 @@ def test_licenses(spark):
     assert found[1].notices[0].paragraph == 1
 
 
+# Made up for the test, around the usual wording of real notices.
+@pytest.mark.parametrize(
+    ("text", "want"),
+    [
+        ("Some text.\nAll rights reserved.\nMore.", [(1, "Reserved rights")]),
+        ("Released under the Zlib License.", [(0, "unknown")]),
+        ("Released under the MIT License\nLicensed under CC BY 4.0", [(0, "MIT"), (1, "Creative Commons")]),
+        ("She forgot her fishing licence at home.", []),
+    ],
+)
+def test_notices_of_any_family(text, want):
+    model = license_scan.fit(["Some text.", "More.", "The table by the window is free."])
+    assert [(n["paragraph"], n["family"]) for n in model.notices(text)] == want
+
+
 def test_winnowing_keeps_the_rightmost_smallest_hash():
     chance = random.Random(4)
     for _ in range(50):
