@@ -1,7 +1,9 @@
 """Find licence notices in texts and tell which family of licences they name.
 
-Each line is classified by a logistic regression over its words and pairs of
-neighbouring words.  It learns the families from the wording of their usual notices, set among ordinary lines,
+Texts are cut into sentences, which may run over several lines, as notices in
+source files do.  Groups of neighbouring lines of a sentence are classified by a
+logistic regression over their words and pairs of neighbouring words.  It learns
+the families from the wording of their usual notices, set among ordinary lines,
 a class "unknown" from notices of no family, and ordinary text from the corpus.
 How sure it must be is set on lines kept back from training.  A notice belongs
 to a family if it also shares enough wording with one of the family's usual
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,6 +97,7 @@ WORD = re.compile(r"[^\W_]+")
 NAMED = re.compile(r"licen[cs]e|permission|redistribut|rights[\W_]+reserved|copyright|©|public domain|proprietary|unauthori[sz]ed", re.IGNORECASE)
 #: Only texts with one of these, or with a rare word of a usual notice, are looked at closely.
 SIGNS = {"licen", "copyright", "©", "permission", "permitted", "distribut", "reserved", "domain", "proprietary", "confidential", "prohibit", "reproduc", "copying", "copied", "cc by", "cc-by"}
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[^\W\d_a-z])|(?<=[.!?])[\W_]{0,9}$")
 
 
 def features(paragraph: str) -> set[str]:
@@ -109,6 +113,29 @@ def own_wording() -> list[tuple[str, set[str], set[str]]]:
 
 
 WORDINGS = own_wording()
+#: Lines are joined up to so many words, twice those of the longest usual notice.
+MOST_WORDS = 2 * max(len(WORD.findall(n)) for notices in NOTICES.values() for n in notices)
+
+
+def sentences(text: str) -> Iterator[list[tuple[int, str]]]:
+    """The text's sentences, as parts with the number of their line; a line without words ends one too."""
+    own: list[tuple[int, str]] = []
+    for i, line in enumerate(text.split("\n")):
+        parts = SENTENCE_END.split(line) if WORD.search(line) else ["", ""]
+        for n, part in enumerate(parts):
+            if n and own:
+                yield own
+                own = []
+            if WORD.search(part):
+                own.append((i, part))
+    if own:
+        yield own
+
+
+def goes_on(part: str) -> bool:
+    """Whether a line continues the one before: its first word is in lower case."""
+    return WORD.search(part)[0][0].islower()
+
 
 @dataclass
 class LicenseModel:
@@ -138,11 +165,38 @@ class LicenseModel:
         lower = text.lower()
         return any(sign in lower for sign in self.signs)
 
+    def sentence_notices(self, parts: list[tuple[int, str]]) -> list[tuple[int, str, float, float]]:
+        """The notices of a sentence, each with its first line: the groups of neighbouring lines most like a usual notice."""
+        signed, words = [self.signed(part) for _, part in parts], [len(WORD.findall(part)) for _, part in parts]
+        groups = []
+        for start in range(len(parts)):
+            end = start + 1
+            while end <= len(parts) and (end == start + 1 or sum(words[start:end]) <= MOST_WORDS):
+                if any(signed[start:end]) and (found := self.notice(" ".join([part for _, part in parts[start:end]]))):
+                    known = found[0] != UNKNOWN
+                    groups.append((not known, -found[2] if known else -found[1], end - start, start, found))
+                end += 1
+        taken, chosen = [False] * len(parts), []
+        for *_, size, start, found in sorted(groups):
+            if not any(taken[start : start + size]):
+                taken[start : start + size] = [True] * size
+                chosen.append((start, start + size, found))
+        notices: list[tuple[int, int, tuple[str, float, float]]] = []
+        for start, end, found in sorted(chosen):
+            if notices and notices[-1][1] == start:
+                first, _, before = notices[-1]
+                families = {found[0], before[0]}
+                if families == {UNKNOWN} or goes_on(parts[start][1]) and len(families - {UNKNOWN}) == 1:  # the same notice
+                    notices[-1] = first, end, found if before[0] == UNKNOWN else before
+                    continue
+            notices.append((start, end, found))
+        return [(parts[start][0], *found) for start, _, found in notices]
+
     def notices(self, text: str) -> list[dict]:
-        """All notices of a text, with the number of their line, from 0."""
+        """All notices of a text, with the number of their first line, from 0."""
         if not self.signed(text):
             return []
-        found = [(i, *n) for i, line in enumerate(text.split("\n")) if self.signed(line) and (n := self.notice(line))]
+        found = [n for parts in sentences(text) if self.signed(" ".join([part for _, part in parts])) for n in self.sentence_notices(parts)]
         return [dict(zip(("paragraph", "family", "probability", "likeness"), n)) for n in found]
 
 
@@ -198,7 +252,7 @@ def scanned(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """The licence notices of each whole text: doc_id, families, notices.
 
     `families` names each family found once, by name; `notices` has each
-    notice's paragraph (its line, from 0), family, probability and likeness
+    notice's paragraph (its first line, from 0), family, probability and likeness
     to usual wording.  A notice of no family is "unknown".  Both are empty for
     texts that are NULL or have no notice.
     Repeated rows give a row each; other columns of `docs` are ignored.

@@ -121,9 +121,20 @@ def test_licenses(spark):
         ("Released under the Zlib License.", [(0, "unknown")]),
         ("Released under the MIT License\nLicensed under CC BY 4.0", [(0, "MIT"), (1, "Creative Commons")]),
         ("She forgot her fishing licence at home.", []),
+        (
+            "import os\n\n# This program is free software: you can redistribute it and/or modify\n"
+            "# it under the terms of the GNU General Public License as published by\n"
+            "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n",
+            [(2, "GPL")],
+        ),
+        (
+            " * Redistribution and use in source\n * and binary forms, with or without\n * modification, are permitted\n"
+            " * provided that the following\n * conditions are met:\n",
+            [(0, "BSD")],
+        ),
     ],
 )
-def test_notices_of_any_family(text, want):
+def test_notices_of_any_family_and_over_several_lines(text, want):
     model = license_scan.fit(["Some text.", "More.", "The table by the window is free."])
     assert [(n["paragraph"], n["family"]) for n in model.notices(text)] == want
 
