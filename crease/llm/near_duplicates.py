@@ -273,7 +273,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     large = large_buckets(shared)
     pairs = stored(candidates(nodes, shared), "candidate-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("digest")).unionByName(large.select("digest")).distinct()
-    texts = own.join(nodes.select("digest", "doc_id").join(involved, "digest"), ["doc_id", "digest"])
+    chosen = nodes.join(involved, "digest").select(F.col("doc_id").alias("its_id"), F.col("digest").alias("its_digest"))
+    # Some texts occur only in rows without doc_id.
+    texts = own.join(chosen, (F.col("digest") == F.col("its_digest")) & F.col("doc_id").eqNullSafe(F.col("its_id"))).select("text", "digest")
     sets = stored(texts.mapInArrow(run_sets, "digest binary, value binary").dropDuplicates(["digest"]), "run-sets")
 
     def verified(some: DataFrame) -> DataFrame:

@@ -200,6 +200,13 @@ def test_near_copies_equal_all_pairs(corpus):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_near_copy_without_doc_id_is_grouped(spark):
+    words = invented(random.Random(8), "aa", 120).split()
+    table = spark.createDataFrame([(1, " ".join(words)), (None, " ".join([*words[:-1], "changed"]))], "doc_id long, text string")
+    assert {(r.group_id, r.group_size) for r in near_duplicates.near_copies(table).collect()} == {(1, 2)}
+    assert [r.doc_id for r in near_duplicates.one_of_each(table).collect()] == [1]
+
+
 def test_links_left_equal_all_pairs_of_a_bucket(spark, monkeypatch):
     """Chains of texts that change by one word in twenty: only neighbours in a chain are near copies."""
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 5)
