@@ -14,7 +14,9 @@ words (those in both, of those in either).
    is compared with its first, last and most central one.  The central one,
    most like those it was compared with, is the text that edited copies stem
    from, and links copies that are not close enough to each other.
-4. Pairs whose sketches are alike enough are verified on their whole texts.
+4. Pairs whose sketches are alike enough are verified on their whole texts, and
+   so are all pairs of buckets of two or three: where one text repeats a passage
+   often and its near copy does not, their sketches are less alike than they are.
    Each node's best pair goes first; pairs that this has already brought
    together need no more work.
 5. Verified pairs are joined to groups.
@@ -228,7 +230,10 @@ def large_buckets(shared: DataFrame) -> DataFrame:
 
 
 def candidates(nodes: DataFrame, shared: DataFrame) -> DataFrame:
-    """Pairs of nodes whose sketches are alike enough to be near copies: a, b, likeness (estimated)."""
+    """Pairs of nodes that may be near copies: a, b, likeness (estimated).
+
+    These are all pairs of small buckets, and those of large ones whose sketches are alike enough.
+    """
     marks = nodes.select("digest", F.col("marks").alias("value"))
     to_ends = stored(likeness(pairs_with(shared, "first", "last"), marks, same_marks), "sketched-pairs")
     # In buckets of up to three, the ends have met everyone.
@@ -238,7 +243,11 @@ def candidates(nodes: DataFrame, shared: DataFrame) -> DataFrame:
     large = large_buckets(shared)
     hubs = large.join(central, "digest").groupBy("bucket").agg(F.max(F.struct("central", "digest"))["digest"].alias("hub"))
     to_hubs = pairs_with(large.join(hubs, "bucket"), "hub").join(to_ends, ["a", "b"], "left_anti")
-    return to_ends.unionByName(likeness(to_hubs, marks, same_marks)).where(F.col("likeness") >= LIKENESS - MARGIN)
+    alike = F.col("likeness") >= LIKENESS - MARGIN
+    in_small = pairs_with(shared.where("size <= 3"), "first", "last")
+    return to_ends.unionByName(likeness(to_hubs, marks, same_marks)).where(alike).unionByName(
+        to_ends.where(~alike).join(in_small, ["a", "b"], "left_semi")
+    )
 
 
 def with_links(roots: DataFrame, more: DataFrame) -> DataFrame:

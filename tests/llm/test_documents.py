@@ -207,6 +207,25 @@ def test_near_copy_without_doc_id_is_grouped(spark):
     assert [r.doc_id for r in near_duplicates.one_of_each(table).collect()] == [1]
 
 
+def test_near_copies_of_texts_that_repeat_a_passage(spark):
+    """Of each pair, only one text has a third of its words 50 times over."""
+    chance, rows = random.Random(9), []
+    for i in range(12):
+        words = invented(chance, "aa", 150).split()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:50] * 50 + words[50:]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    nodes = spark.createDataFrame(
+        table.select("doc_id", "text", near_duplicates.digest().alias("digest"))
+        .mapInArrow(near_duplicates.sketch_documents, "doc_id long, digest binary, bands array<long>, marks binary")
+        .collect(),
+        "doc_id long, digest binary, bands array<long>, marks binary",
+    )
+    bands = {r.doc_id: set(r.bands) for r in nodes.collect()}
+    together = {i for i in range(0, 24, 2) if bands[i] & bands[i + 1]}
+    group = {r.doc_id: r.group_id for r in near_duplicates.near_copies(table).collect()}
+    assert {i for i in range(0, 24, 2) if group[i] == group[i + 1]} == together and len(together) > 6
+
+
 def test_links_left_equal_all_pairs_of_a_bucket(spark, monkeypatch):
     """Chains of texts that change by one word in twenty: only neighbours in a chain are near copies."""
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 5)
