@@ -15,7 +15,7 @@ from crease.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text is in no language that the corpus' labels teach."""
+    """Drop documents whose text is in no language that the corpus' labels teach; without labels, those without a letter."""
     return language_id.in_known_language(docs, language_id.fit(*language_id.training_sample(docs)))
 
 

@@ -172,11 +172,17 @@ def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel | None, least: float = 0.2) -> DataFrame:
-    """The rows of `docs`, with all columns, whose text is in a known language with a score of `least` or more."""
+    """The rows of `docs`, with all columns, whose text is in a known language with a score of `least` or more.
+
+    If nothing could be learned (`model` is None), every text with a letter stays.
+    """
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
         for part, texts in text_slices(batches, chars=1_000_000):
+            if known.value is None:
+                yield part.filter(pa.array([LETTER.search(t) is not None for t in texts]))
+                continue
             names, scores = predictions(known.value, texts)
             yield part.filter(pa.array([n != UNDETERMINED and s >= least for n, s in zip(names, scores)]))
 

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crease.llm import fingerprints, language_id, license_scan, near_duplicates, quality_rules, toxicity, url_filter
@@ -50,6 +51,13 @@ def test_languages(corpus):
     assert {r.lang_pred for r in language_id.identified(corpus, None).collect()} == {"und"}
 
 
+def test_texts_stay_if_no_language_can_be_learned(spark, corpus, scratch):
+    unlabelled = corpus.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, scratch)
+    assert kept.count() == corpus.count() - 3
+    assert kept.where("doc_id in (400, 401, 402)").isEmpty()
+
+
 def test_toxicity_finds_documents_and_sentences(spark, corpus):
     texts = {r.doc_id: r.text for r in corpus.where("doc_id < 120").collect()}
     # "vexword" is made up; it marks the documents labelled toxic.
