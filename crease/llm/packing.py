@@ -57,7 +57,7 @@ class IdBytes(dict):
         if words := self.codec.plain_words(piece):
             ids = b"".join([self.words.get(word) or self.word(word) for word in words])
         else:
-            ids = np.array(self.codec.encode_piece(piece)[0].split(), "<u4").tobytes()
+            ids = np.array(self.codec.encode_piece(piece).split(), "<u4").tobytes()
         self[piece] = ids
         return ids
 

@@ -49,7 +49,7 @@ def pieces(text: str) -> list[str]:
 
 
 class WordCodec(dict):
-    """Maps a piece of text without white space to (its ids, its decoded tokens), both as text.
+    """Maps a piece of text without white space to its ids, as text.
 
     Ids are written in decimal and joined by blanks; decoding joins the token
     strings by blanks, as a tokenizer without a decoder of its own does.
@@ -60,8 +60,9 @@ class WordCodec(dict):
         self.model = BytePairs(tokenizer_json)
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
-        self.words: dict[str, tuple[str, str]] = {}
+        self.words: dict[str, str] = {}
         self.id_text = {token: str(i) for token, i in self.model.vocab.items()}
+        self.token_of = {str(i): token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.characters = byte_characters()
         # The short way for plain pieces holds if the tokenizer itself takes a sample of them so.
         sample = "Straße,"
@@ -73,28 +74,27 @@ class WordCodec(dict):
     def normal(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
 
-    def word(self, word: str) -> tuple[str, str]:
-        """The ids and tokens of a word in the vocabulary's own characters."""
+    def word(self, word: str) -> str:
+        """The ids of a word in the vocabulary's own characters."""
         if len(self.words) >= REMEMBERED_PIECES:
             self.words.clear()
-        tokens = self.model.encode(word)
-        self.words[word] = both = (" ".join([self.id_text[t] for t in tokens]), " ".join(tokens))
-        return both
+        self.words[word] = ids = " ".join([self.id_text[t] for t in self.model.encode(word)])
+        return ids
 
-    def parts(self, piece: str) -> Iterator[tuple[str, str]]:
-        """The ids and tokens of each word and special token of a piece."""
+    def parts(self, piece: str) -> Iterator[str]:
+        """The ids of each word and special token of a piece."""
         for part in self.special_pattern.split(piece) if self.special_pattern else [piece]:
             if part in self.special:
-                yield str(self.special[part]), part
+                yield str(self.special[part])
             elif part:
                 for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normal(part)):
                     yield self.words.get(word) or self.word(word)
 
-    def __missing__(self, piece: str) -> tuple[str, str]:
+    def __missing__(self, piece: str) -> str:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        self[piece] = both = self.encode_piece(piece)
-        return both
+        self[piece] = ids = self.encode_piece(piece)
+        return ids
 
     def plain_words(self, piece: str) -> list[str] | None:
         """The words of a plain piece in the vocabulary's own characters; None for any other piece."""
@@ -107,21 +107,26 @@ class WordCodec(dict):
             word = word.encode().decode("latin-1").translate(self.characters)
         return [word, marks] if marks else [word]
 
-    def encode_piece(self, piece: str) -> tuple[str, str]:
-        """The ids and tokens of a piece, without remembering it."""
+    def encode_piece(self, piece: str) -> str:
+        """The ids of a piece, without remembering it."""
         if words := self.plain_words(piece):
             found = [self.words.get(word) or self.word(word) for word in words]
         else:
             found = list(self.parts(piece))
-        return " ".join([ids for ids, _ in found]), " ".join([tokens for _, tokens in found])
+        return " ".join(found)
 
     def encode_text(self, text: str) -> str:
         """The whole text's ids in decimal, joined by blanks."""
-        return " ".join([ids for ids, _ in map(self.__getitem__, pieces(text)) if ids])
+        return " ".join([ids for ids in map(self.__getitem__, pieces(text)) if ids])
 
     def decode(self, ids: str) -> str:
         """The text of ids written in decimal: their token strings joined by blanks."""
-        return " ".join(self.tokenizer.id_to_token(int(i)) for i in ids.split())
+        return " ".join(map(self.token_of.__getitem__, ids.split()))
+
+    def there_and_back(self, text: str) -> tuple[str, str]:
+        """The whole text's ids, and the text that these decode to."""
+        ids = self.encode_text(text)
+        return ids, self.decode(ids)
 
 
 @functools.lru_cache(maxsize=2)
@@ -141,12 +146,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches):
         to_ids = codec(tokenizer_path)
         for part, texts in text_slices(batches):
-            both = [[to_ids[p] for p in pieces(t)] for t in texts]
+            ids, decoded = zip(*map(to_ids.there_and_back, texts))
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
-                    pa.array([" ".join([x[0] for x in b if x[0]]) for b in both], pa.string()),
-                    pa.array([" ".join([x[1] for x in b if x[1]]) for b in both], pa.string()),
+                    pa.array(ids, pa.string()),
+                    pa.array(decoded, pa.string()),
                 ],
                 ["doc_id", "ids", "decoded"],
             )
@@ -171,9 +176,7 @@ def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for part, texts in text_slices(batches):
             rows = []
             for text in texts:
-                both = [to_ids[p] for p in pieces(text)]
-                ids = " ".join([x[0] for x in both if x[0]])
-                decoded = " ".join([x[1] for x in both if x[1]])
+                ids, decoded = to_ids.there_and_back(text)
                 rows.append(
                     (ids.count(" ") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
                 )

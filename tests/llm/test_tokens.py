@@ -43,6 +43,15 @@ def test_codec_equals_the_library():
         assert own.decode(own.encode_text(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_wrong_id_shows_in_the_decoded_text():
+    own = word_codec.WordCodec(word_codec.Path(path("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    ids, right = own.there_and_back("plain")
+    own.clear()
+    own.words.clear()
+    own.id_text = dict.fromkeys(own.id_text, str(int(ids.split()[0]) + 1))
+    assert own.there_and_back("plain")[1] != right
+
+
 def test_prefix_method_equals_merging():
     model = word_codec.codec(path("word_bpe_49k.json")).model
     chance = random.Random(5)
