@@ -63,3 +63,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", chars:
         if start < len(sizes):
             part = batch.slice(start)
             yield part, [t or "" for t in part.column(column).to_pylist()]
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, on: list[str], by: str, how: str = "inner", shares: int = 16) -> DataFrame:
+    """Join `rows` to `lookup`, whose keys are unique, where a single key may hold a large part of `rows`.
+
+    Each key's rows are dealt to `shares` tasks by a hash of the column `by`;
+    the matching row of `lookup` goes to all of them.
+    """
+    dealt = rows.withColumn("_share", F.pmod(F.hash(by), F.lit(shares)))
+    copies = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return dealt.join(copies, [*on, "_share"], how).drop("_share")
