@@ -18,80 +18,111 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.code_points import joined
+from crease.llm.code_points import code_points
 from crease.llm.tables import crc_fold, draw, drawn, read_table, text_slices
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 ORDERS = (1, 2, 3)
-LETTERS = 96  # numbers for letters; 0 is anything that is no letter
+MOST_CODES = 1 << 22  # n-gram codes that a table may list
 FOLDS, HELD_OUT_FOLD = 4, 2
 
 
+def laid_out(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' code points, each text between one zero and two: (points, text of each point, the last two zeros of each).
+
+    An n-gram that begins anywhere but in a text's last two zeros lies within
+    that text and its zeros.
+    """
+    points = code_points("".join(["\0" + t + "\0\0" for t in texts]))
+    sizes = np.array([len(t) + max(ORDERS) for t in texts], np.int64)
+    ends = np.cumsum(sizes)
+    return points, np.repeat(np.arange(len(texts)), sizes), np.concatenate([ends - 2, ends - 1])
+
+
 @dataclass(frozen=True)
 class NGrams:
     """Numbers for the n-grams that landmarks contain."""
 
-    letters: np.ndarray  # code point -> number of its letter
-    features: tuple[np.ndarray, ...]  # per order: n-gram code -> feature, or the extra last feature
+    letters: np.ndarray  # code point -> number of its letter; 0 is anything that is no letter
+    base: int  # numbers in use
+    known: tuple[np.ndarray, ...]  # per order: codes of the landmarks' n-grams, sorted
+    tables: tuple[np.ndarray | None, ...]  # per order: n-gram code -> its place in `known`, if there is room for all codes
     size: int
 
     @staticmethod
     def of(texts: list[str]) -> NGrams:
-        common: dict[str, int] = {}
-        for text in texts:
-            for c in text.lower():
-                if c.isalpha():
-                    common[c] = common.get(c, 0) + 1
-        order = sorted(common, key=lambda c: (-common[c], c))
-        letters = np.zeros(0x110000, np.int32)
-        for i, c in enumerate(order):  # rare letters share numbers
+        common = sorted({c for text in texts for c in text.lower() if c.isalpha()})
+        letters = np.zeros(0x110000, np.int64)
+        for i, c in enumerate(common):
             for form in {c, c.upper()}:
                 if len(form) == 1:
-                    letters[ord(form)] = 1 + i % (LETTERS - 1)
-        points = letters[joined(texts, max(ORDERS))[0]]
-        features, size = [], 0
+                    letters[ord(form)] = 1 + i
+        base = len(common) + 1
+        points, _, ends = laid_out(texts)
+        known, tables = [], []
         for n in ORDERS:
-            there = np.unique(codes(points, n))
-            numbers = np.full(LETTERS**n, -1, np.int32)
-            numbers[there] = np.arange(size, size + len(there))
-            features.append(numbers)
-            size += len(there)
-        return NGrams(letters, tuple(np.where(f < 0, size, f) for f in features), size)
+            all_codes = codes(letters[points], n, base)
+            known.append(np.unique(np.delete(all_codes, ends[ends < len(all_codes)])))
+            table = None
+            if base**n <= MOST_CODES:
+                table = np.full(base**n, -1, np.int32)
+                table[known[-1]] = np.arange(len(known[-1]))
+            tables.append(table)
+        return NGrams(letters, base, tuple(known), tuple(tables), sum(map(len, known)))
+
+    def places(self, order: int, found: np.ndarray) -> np.ndarray:
+        """The place of each n-gram code among the known ones of its order, -1 for others."""
+        if self.tables[order] is not None:
+            return self.tables[order][found]
+        known = self.known[order]
+        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+        return np.where(known[at] == found, at, -1)
 
     def presence(self, texts: list[str]) -> np.ndarray:
         """One row per text, with 1 for each known n-gram that it contains."""
-        width = self.size + 1
+        width = self.size + 1  # the first column takes what is unknown
         there = np.zeros(len(texts) * width, np.float32)
-        points, rows = joined(texts, max(ORDERS))
-        letters, starts = self.letters[points], rows.astype(np.int64) * width
-        for n, numbers in zip(ORDERS, self.features):
-            there[starts[: len(starts) - n + 1] + numbers[codes(letters, n)]] = 1
-        return there.reshape(len(texts), width)[:, : self.size]
-
-
-def codes(letters: np.ndarray, n: int) -> np.ndarray:
+        points, rows, ends = laid_out(texts)
+        letters, starts = self.letters[points], rows * width
+        before = 1
+        for order, n in enumerate(ORDERS):
+            places = self.places(order, codes(letters, n, self.base))
+            places[ends[ends < len(places)]] = -1
+            there[starts[: len(places)] + np.where(places < 0, 0, places + before)] = 1
+            before += len(self.known[order])
+        return there.reshape(len(texts), width)[:, 1:]
+
+
+def codes(letters: np.ndarray, n: int, base: int) -> np.ndarray:
     """The code of the n-gram at each position."""
     found = letters[: len(letters) - n + 1]
     for i in range(1, n):
-        found = found * LETTERS + letters[i : len(letters) - n + 1 + i]
+        found = found * base + letters[i : len(letters) - n + 1 + i]
     return found
 
 
-def scaled(presence: np.ndarray) -> np.ndarray:
-    return presence / np.sqrt(np.maximum(presence.sum(axis=1, keepdims=True), 1))
+def likeness(presence: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The kernel between texts, given by row: the n-grams that both contain, scaled to 1 for equal texts.
+
+    The counts are whole numbers, so they come out the same however many texts
+    are compared at once.
+    """
+    sizes = np.maximum(presence.sum(axis=1, dtype=np.float64), 1)
+    return (presence @ others.T) / np.sqrt(sizes[:, None] * np.maximum(others.sum(axis=1, dtype=np.float64), 1))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     ngrams: NGrams
-    landmarks: np.ndarray  # n-grams by landmarks, scaled
+    landmarks: np.ndarray  # landmarks by n-grams
     weights: np.ndarray  # landmarks by languages
     languages: list[str]
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """A score per text and language, near 1 for the text's own and near 0 for others."""
-        return scaled(self.ngrams.presence(texts)) @ self.landmarks @ self.weights
+        # Rounded, since the last digits of sums depend on how many texts are scored at once.
+        return np.round(likeness(self.ngrams.presence(texts), self.landmarks) @ self.weights, 9)
 
 
 def fit(texts: list[str], languages: list[str], landmarks: int = 96, ridge: float = 1e-3) -> LanguageModel | None:
@@ -103,15 +134,15 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 96, ridge: floa
     each = max(1, landmarks // len(names))
     chosen = [t for own in by_language for t in own[:each]]
     ngrams = NGrams.of(chosen)
-    marks = scaled(ngrams.presence(chosen)).T
-    kernel = np.concatenate([scaled(ngrams.presence(texts[i : i + 256])) @ marks for i in range(0, len(texts), 256)])
-    kernel, between = kernel.astype(np.float64), (marks.T @ marks).astype(np.float64)
+    marks = ngrams.presence(chosen)
+    kernel = np.concatenate([likeness(ngrams.presence(texts[i : i + 256]), marks) for i in range(0, len(texts), 256)])
+    between = likeness(marks, marks)
     own = np.array(languages)[:, None] == np.array(names)[None, :]
     # Ridge regression in the space that the landmarks span; each language weighs the same.
     weight = (1 / own.sum(axis=0))[own.argmax(axis=1)][:, None]
     normal = kernel.T @ (kernel * weight) + ridge * between + 1e-8 * np.eye(len(chosen))
     solved = np.linalg.solve(normal, kernel.T @ (own * weight))
-    return LanguageModel(ngrams, marks, solved.astype(np.float32), names)
+    return LanguageModel(ngrams, marks, solved, names)
 
 
 def training_sample(docs: DataFrame, per_language: int = 300, in_all: int = 6000, longest: int = 20_000) -> tuple[list[str], list[str]]:

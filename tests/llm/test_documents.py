@@ -51,6 +51,41 @@ def test_languages(corpus):
     assert {r.lang_pred for r in language_id.identified(corpus, None).collect()} == {"und"}
 
 
+def plain_ngrams(text, known):
+    """The n-grams of a text between one blank and two, as words of letters; '_' is anything that is no letter."""
+    letters = "".join(c.lower() if c.lower() in known else "_" for c in f" {text}  ")
+    return {letters[i : i + n] for n in (1, 2, 3) for i in range(len(text) + 1)}
+
+
+def test_ngrams_equal_those_found_letter_by_letter():
+    texts = ["Aa bä", "", "x", "ba-ab", "ÄB a"]
+    ngrams = language_id.NGrams.of(["bä abba", "Ab"])
+    landmarks = plain_ngrams("bä abba", "abä") | plain_ngrams("Ab", "abä")
+    presence = ngrams.presence(texts)
+    assert ngrams.size == len(landmarks)
+    for text, row in zip(texts, presence):
+        assert row.sum() == len(plain_ngrams(text, "abä") & landmarks)
+
+
+def test_many_letters_stay_apart():
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    ngrams = language_id.NGrams.of(["".join(letters)])
+    assert ngrams.tables[2] is None  # too many codes to list
+    assert ngrams.presence([letters[0]]).sum() == 3  # a blank, the letter, and both
+    assert (ngrams.presence(letters[:5])[:, None] != ngrams.presence(letters[:5])[None]).any(axis=2).sum() == 20
+
+
+def test_a_text_is_judged_by_itself():
+    chance = random.Random(2)
+    texts = [invented(chance, "ab"[i % 2] * 2, 30) for i in range(80)]
+    model = language_id.fit(texts, ["ab"[i % 2] * 2 for i in range(80)])
+    short = [t[: chance.randint(0, 12)] for t in texts]
+    names, scores = language_id.predictions(model, short)
+    for order in (range(80), reversed(range(80))):
+        for i in order:
+            assert language_id.predictions(model, [short[i]]) == ([names[i]], [scores[i]])
+
+
 def test_texts_stay_if_no_language_can_be_learned(spark, corpus, scratch):
     unlabelled = corpus.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, scratch)
