@@ -19,6 +19,7 @@ piece.  A word is what stands between blanks or tabs, with A-Z in lower case.
 from __future__ import annotations
 
 import zlib
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.functions.ratios import WHOLE
+from crease.llm.shingles import mixed
 from crease.llm.tables import read_table, spread_join, stored, text_slices
 
 UNKNOWN = "und"
@@ -37,7 +39,7 @@ BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcd
 CUTS = 12  # one word in so many begins a chunk
 
 MAP_BITS = 1 << 27  # 16 MB
-SPARK_SEED = 42  # of Spark's xxhash64
+PART_BITS = 1 << 15  # of a bit map that Spark builds
 
 
 def tokens(text: str) -> list[bytes]:
@@ -45,10 +47,17 @@ def tokens(text: str) -> list[bytes]:
     return text.encode().translate(BYTES).replace(BREAK, b" . ").split()
 
 
-def cuts(words: pa.DictionaryArray) -> np.ndarray:
-    """True for each word that begins a chunk."""
-    chosen = [w != BREAK and zlib.crc32(w) % CUTS == 0 for w in words.dictionary.to_pylist()]
-    return np.array(chosen, bool)[words.indices.to_numpy()]
+class Cuts(dict):
+    """Tells of each word whether it begins a chunk, and remembers it."""
+
+    def __missing__(self, word: bytes) -> bool:
+        if len(self) >= 1_000_000:
+            self.clear()
+        self[word] = chosen = word != BREAK and zlib.crc32(word) % CUTS == 0
+        return chosen
+
+
+BEGINS_CHUNK = Cuts()
 
 
 def chunks(text: str) -> list[bytes]:
@@ -61,7 +70,7 @@ def chunks(text: str) -> list[bytes]:
     words = tokens(text)
     if not words:
         return []
-    places = np.flatnonzero(cuts(pa.array(words, pa.binary()).dictionary_encode())).tolist()
+    places = list(compress(range(len(words)), map(BEGINS_CHUNK.__getitem__, words)))
     starts = places if places and places[0] == 0 else [0, *places]
     return [b" ".join(words[s : e + LONGEST - 1]) for s, e in zip(starts, [*starts[1:], len(words)])]
 
@@ -88,36 +97,43 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
     return by_lang.mapInArrow(parse, "lang string, chunk string, n bigint").groupBy("lang", "chunk").agg(F.sum("n").alias("n"))
 
 
-class PairMap:
-    """A bit for each possible hash of a language and phrase; set for all that are frequent."""
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
 
-    @staticmethod
-    def slot(lang: Column, phrase: Column) -> Column:
-        return F.pmod(F.xxhash64(F.concat_ws(" ", lang, phrase)), F.lit(MAP_BITS))
+def pair_slots(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The place in the bit map of pairs of words, given by their hashes."""
+    seed = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+    return (mixed((first ^ seed) * np.uint64(0x9E3779B97F4A7C15) + second) % np.uint64(MAP_BITS)).astype(np.int64)
 
-    @staticmethod
-    def of(phrases: DataFrame) -> PairMap:
-        """Set the bits of all phrases: Spark builds the map in parts, of which there is a fixed number."""
-        slot = PairMap.slot(F.col("lang"), F.col("phrase"))
-        parts = phrases.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        size = 4096  # bytes of a part
-        bits = np.zeros(MAP_BITS // 8 + size, np.uint8)
-        for row in parts.collect():
-            # Slot 0 has a part of its own; the others start at 1.
-            at = row["part"] * size
-            bits[at : at + size] = np.frombuffer(row["bits"], np.uint8)
-        return PairMap(bits)
 
-    def has(self, keys: list[bytes]) -> np.ndarray:
-        """True for each key, `lang phrase`, that may be in the map."""
-        hashes = np.fromiter((xxhash.xxh64_intdigest(k, SPARK_SEED) for k in keys), np.uint64, len(keys))
-        slots = (hashes % np.uint64(MAP_BITS)).astype(np.int64)
-        part = np.where(slots > 0, 1 + (slots - 1) // 32768, 0)
-        bit = np.where(slots > 0, (slots - 1) % 32768, 0)
-        return (self.bits[part * 4096 + bit // 8] >> (bit % 8).astype(np.uint8) & 1).astype(bool)
+def pair_map(pairs: DataFrame) -> np.ndarray:
+    """A map with a bit set for each pair of words; Spark builds it in parts, of which there is a fixed number."""
+
+    def slots(batches):
+        for batch in batches:
+            langs = batch.column("lang").dictionary_encode()
+            for number, lang in enumerate(langs.dictionary.to_pylist()):
+                phrases = batch.column("phrase").filter(pc.equal(langs.indices, number))
+                hashes = word_hashes(pc.split_pattern(phrases, " ").flatten())
+                yield pa.RecordBatch.from_arrays([pa.array(pair_slots(lang, hashes[::2], hashes[1::2]))], ["slot"])
+
+    # Spark numbers the bits of a part from 1, that is from slot 0 + 1.
+    bit = F.col("slot") + 1
+    parts = (
+        pairs.select("lang", "phrase")
+        .mapInArrow(slots, "slot bigint")
+        .groupBy((F.bitmap_bucket_number(bit) - 1).alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    )
+    bits = np.zeros((MAP_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in parts.collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
+
+
+def in_map(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def joined(words: pa.Array, places: np.ndarray, length: int) -> pa.Array:
@@ -137,7 +153,8 @@ class ChunkWords:
         ends = np.cumsum(pc.list_value_length(lists).to_numpy())
         starts = np.concatenate([[0], ends[:-1]])
         stop = pc.equal(words.dictionary, BREAK.decode()).to_numpy(zero_copy_only=False)[self.numbers]
-        cut = cuts(pa.DictionaryArray.from_arrays(words.indices, words.dictionary.cast(pa.binary())))
+        begins = map(BEGINS_CHUNK.__getitem__, words.dictionary.cast(pa.binary()).to_pylist())
+        cut = np.fromiter(begins, bool, self.size)[self.numbers]
         cut[starts] = False
         # Own words stand before the chunk's first cut.
         seen = np.cumsum(cut)
@@ -162,14 +179,24 @@ class ChunkWords:
         return places[first], np.bincount(which, self.weights[places], len(first)).astype(np.int64), which
 
 
-def by_language(batches, rows: int = 60_000):
-    """The languages' chunks in blocks of about `rows`: language, chunk, n."""
+def by_language(batches, words: int = 1_000_000):
+    """The chunks in blocks of about so many words, each of one language: language, chunk, n."""
+    held, size = [], 0
     for batch in batches:
-        langs = batch.column("lang").dictionary_encode()
-        for number, lang in enumerate(langs.dictionary.to_pylist()):
-            own = batch.filter(pc.equal(langs.indices, number))
-            for at in range(0, len(own), rows):
-                yield lang, own.column("chunk").slice(at, rows), own.column("n").slice(at, rows)
+        held.append(batch)
+        size += pc.sum(pc.binary_length(batch.column("chunk"))).as_py() or 0
+        if size >= 6 * words:
+            yield from one_language_each(held)
+            held, size = [], 0
+    yield from one_language_each(held)
+
+
+def one_language_each(batches):
+    if batches:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        for lang in pc.unique(table.column("lang")).to_pylist():
+            own = table.filter(pc.equal(table.column("lang"), lang)).combine_chunks()
+            yield lang, own.column("chunk").chunk(0), own.column("n").chunk(0)
 
 
 COUNTS = "lang string, words int, phrase string, f bigint"
@@ -202,18 +229,14 @@ def short_phrases(dictionary: DataFrame, least: int) -> DataFrame:
 
 def long_phrases(dictionary: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
     """Counts of all phrases of three and four words that occur `least` times, given the pairs that do."""
-    frequent = dictionary.sparkSession.sparkContext.broadcast(PairMap.of(pairs))
+    frequent = dictionary.sparkSession.sparkContext.broadcast(pair_map(pairs))
 
     def count(batches):
         for lang, chunk, n in by_language(batches):
-            block, prefix = ChunkWords(chunk, n), lang.encode() + b" "
-            words = block.words.cast(pa.string())
+            block = ChunkWords(chunk, n)
+            words, hashes = block.words.cast(pa.string()), word_hashes(block.words.dictionary)[block.numbers]
             # Pairs may begin in the overlap too.
-            at = np.flatnonzero(block.reach >= 2)
-            first, _, which = block.counted(at, 2)
-            known = frequent.value.has([prefix + p.encode() for p in joined(words, first, 2).to_pylist()])
-            good = np.zeros(len(words) + LONGEST, bool)
-            good[at] = known[which]
+            good = np.append(in_map(frequent.value, pair_slots(lang, hashes[:-1], hashes[1:])), False) & (block.reach >= 2)
             for length in range(3, LONGEST + 1):
                 places = block.places[block.reach[block.places] >= length]
                 for i in range(length - 1):
