@@ -7,10 +7,10 @@ Phrases are counted in the dictionary alone, each chunk weighted by its
 frequency.  A phrase belongs to the chunk in whose own part it begins, so the
 overlaps count once.
 
-Phrases grow word by word: one of three or four words can be frequent only if
-each pair of neighbours in it is.  The frequent pairs go to all tasks as a bit
-map of fixed size, which can let a rare phrase through to be counted, but never
-holds a frequent one back.
+A phrase can be frequent only if each pair of neighbours in it is.  So pairs are
+counted first, by hash, and the frequent ones go to all tasks as a bit map of
+fixed size.  It can let a rare phrase through to be counted, but never holds a
+frequent one back.
 
 A piece of text ends at a punctuation mark or line break; phrases stay within a
 piece.  A word is what stands between blanks or tabs, with A-Z in lower case.
@@ -18,8 +18,7 @@ piece.  A word is what stands between blanks or tabs, with A-Z in lower case.
 
 from __future__ import annotations
 
-import zlib
-from itertools import compress
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,7 @@ UNKNOWN = "und"
 LONGEST = 4  # words of a phrase
 BREAK = b"."  # stands for any end of a piece
 BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 9)
-CUTS = 12  # one word in so many begins a chunk
+CUTS = 24  # one word in so many begins a chunk
 
 MAP_BITS = 1 << 27  # 16 MB
 PART_BITS = 1 << 15  # of a bit map that Spark builds
@@ -47,17 +46,17 @@ def tokens(text: str) -> list[bytes]:
     return text.encode().translate(BYTES).replace(BREAK, b" . ").split()
 
 
-class Cuts(dict):
-    """Tells of each word whether it begins a chunk, and remembers it."""
-
-    def __missing__(self, word: bytes) -> bool:
-        if len(self) >= 1_000_000:
-            self.clear()
-        self[word] = chosen = word != BREAK and zlib.crc32(word) % CUTS == 0
-        return chosen
-
-
-BEGINS_CHUNK = Cuts()
+def chunk_starts(words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of the blank-joined words begins, and whether it begins a chunk: a hash of its first four bytes decides."""
+    data = np.frombuffer(words + b"    ", np.uint8)
+    starts = np.concatenate([[0], np.flatnonzero(data[:-4] == 32) + 1])
+    head = data[starts].astype(np.uint64)
+    within = np.ones(len(starts), bool)
+    for i in range(1, 4):
+        letter = data[starts + i]
+        within &= letter != 32
+        head = head << np.uint64(8) | letter * within
+    return starts, (head * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(CUTS) == 0
 
 
 def chunks(text: str) -> list[bytes]:
@@ -67,12 +66,15 @@ def chunks(text: str) -> list[bytes]:
     the next chunk.  Whoever reads a chunk finds its own part again: it ends
     before the first chosen word behind the start.
     """
-    words = tokens(text)
+    words = b" ".join(tokens(text))
     if not words:
         return []
-    places = list(compress(range(len(words)), map(BEGINS_CHUNK.__getitem__, words)))
-    starts = places if places and places[0] == 0 else [0, *places]
-    return [b" ".join(words[s : e + LONGEST - 1]) for s, e in zip(starts, [*starts[1:], len(words)])]
+    starts, chosen = chunk_starts(words)
+    chosen[0] = True
+    firsts = np.flatnonzero(chosen)
+    # The end of a word is one blank before the next.
+    ends = np.append(starts, [len(words) + 1] * LONGEST)[np.append(firsts[1:], len(starts)) + LONGEST - 1] - 1
+    return [words[s:e] for s, e in zip(starts[firsts].tolist(), ends.tolist())]
 
 
 def chunk_dictionary(docs: DataFrame) -> DataFrame:
@@ -80,59 +82,36 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
 
     def parse(batches):
         for part, texts in text_slices(batches):
-            rows: dict[tuple[str, bytes], int] = {}
+            found: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(part.column("lang").to_pylist(), texts):
-                for chunk in chunks(text):
-                    rows[lang, chunk] = rows.get((lang, chunk), 0) + 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([lang for lang, _ in rows], pa.string()),
-                    pa.array([chunk for _, chunk in rows], pa.binary()).cast(pa.string()),
-                    pa.array(list(rows.values()), pa.int64()),
-                ],
-                ["lang", "chunk", "n"],
-            )
+                found[lang].update(chunks(text))
+            for lang, counts in found.items():
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([lang] * len(counts), pa.string()),
+                        pa.array(counts.keys(), pa.binary()).cast(pa.string()),
+                        pa.array(counts.values(), pa.int64()),
+                    ],
+                    ["lang", "chunk", "n"],
+                )
 
     by_lang = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     return by_lang.mapInArrow(parse, "lang string, chunk string, n bigint").groupBy("lang", "chunk").agg(F.sum("n").alias("n"))
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
-
-
-def pair_slots(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The place in the bit map of pairs of words, given by their hashes."""
-    seed = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
-    return (mixed((first ^ seed) * np.uint64(0x9E3779B97F4A7C15) + second) % np.uint64(MAP_BITS)).astype(np.int64)
-
-
 def pair_map(pairs: DataFrame) -> np.ndarray:
-    """A map with a bit set for each pair of words; Spark builds it in parts, of which there is a fixed number."""
-
-    def slots(batches):
-        for batch in batches:
-            langs = batch.column("lang").dictionary_encode()
-            for number, lang in enumerate(langs.dictionary.to_pylist()):
-                phrases = batch.column("phrase").filter(pc.equal(langs.indices, number))
-                hashes = word_hashes(pc.split_pattern(phrases, " ").flatten())
-                yield pa.RecordBatch.from_arrays([pa.array(pair_slots(lang, hashes[::2], hashes[1::2]))], ["slot"])
-
-    # Spark numbers the bits of a part from 1, that is from slot 0 + 1.
-    bit = F.col("slot") + 1
-    parts = (
-        pairs.select("lang", "phrase")
-        .mapInArrow(slots, "slot bigint")
-        .groupBy((F.bitmap_bucket_number(bit) - 1).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    )
+    """A map with a bit set for each hash in the column `pair`; Spark builds it in parts, of which there is a fixed number."""
+    # Spark numbers the bits of a map from 1.
+    bit = F.col("pair").bitwiseAND(F.lit(MAP_BITS - 1)) + 1
+    parts = pairs.groupBy((F.bitmap_bucket_number(bit) - 1).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bits = np.zeros((MAP_BITS // PART_BITS, PART_BITS // 8), np.uint8)
     for row in parts.collect():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.reshape(-1)
 
 
-def in_map(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def in_map(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    slots = pairs & (MAP_BITS - 1)
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -153,8 +132,7 @@ class ChunkWords:
         ends = np.cumsum(pc.list_value_length(lists).to_numpy())
         starts = np.concatenate([[0], ends[:-1]])
         stop = pc.equal(words.dictionary, BREAK.decode()).to_numpy(zero_copy_only=False)[self.numbers]
-        begins = map(BEGINS_CHUNK.__getitem__, words.dictionary.cast(pa.binary()).to_pylist())
-        cut = np.fromiter(begins, bool, self.size)[self.numbers]
+        cut = chunk_starts(b" ".join(words.dictionary.cast(pa.binary()).to_pylist()))[1][self.numbers]
         cut[starts] = False
         # Own words stand before the chunk's first cut.
         seen = np.cumsum(cut)
@@ -168,15 +146,22 @@ class ChunkWords:
         ending = np.where(stop, at, np.where(last, at + 1, len(words)))
         self.reach = np.minimum.accumulate(ending[::-1])[::-1] - at
 
-    def counted(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct phrases that begin at the places: one place of each, its count, and each place's phrase."""
+    def pairs(self, lang: str) -> np.ndarray:
+        """A hash of the two words that begin at each place but the last, which differs by language."""
+        known = map(xxhash.xxh3_64_intdigest, self.words.dictionary.cast(pa.binary()).to_pylist())
+        hashes = np.fromiter(known, np.uint64, self.size)[self.numbers]
+        seed = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+        return mixed((hashes[:-1] ^ seed) * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]).view(np.int64)
+
+    def counted(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct phrases that begin at the places: one place of each, and its count."""
         codes = self.numbers[places]
         for i in range(1, length):
             if i > 1:  # keep codes small
                 codes = np.unique(codes, return_inverse=True)[1]
             codes = codes * self.size + self.numbers[places + i]
         _, first, which = np.unique(codes, return_index=True, return_inverse=True)
-        return places[first], np.bincount(which, self.weights[places], len(first)).astype(np.int64), which
+        return places[first], np.bincount(which, self.weights[places], len(first)).astype(np.int64)
 
 
 def by_language(batches, words: int = 1_000_000):
@@ -199,52 +184,18 @@ def one_language_each(batches):
             yield lang, own.column("chunk").chunk(0), own.column("n").chunk(0)
 
 
-COUNTS = "lang string, words int, phrase string, f bigint"
-
-
-def count_rows(lang: str, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    n = len(phrases)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * n, pa.string()), pa.array(np.full(n, length, np.int32)), phrases, pa.array(counts)], ["lang", "words", "phrase", "f"]
-    )
-
-
-def summed(counts: DataFrame, least: int) -> DataFrame:
-    return counts.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("words") == 0))
-
-
-def short_phrases(dictionary: DataFrame, least: int) -> DataFrame:
-    """Counts of all words and pairs that occur `least` times; the phrase '' of no words counts all words."""
+def frequent_pairs(dictionary: DataFrame, least: int) -> DataFrame:
+    """The hashes, in column `pair`, of all pairs of neighbouring words that occur `least` times."""
 
     def count(batches):
         for lang, chunk, n in by_language(batches):
             block = ChunkWords(chunk, n)
-            yield count_rows(lang, 0, pa.array([""]), np.array([block.weights[block.places].sum()], np.int64))
-            for length in (1, 2):
-                first, counts, _ = block.counted(block.places[block.reach[block.places] >= length], length)
-                yield count_rows(lang, length, joined(block.words.cast(pa.string()), first, length), counts)
-
-    return summed(dictionary.mapInArrow(count, COUNTS), least)
-
+            places = block.places[block.reach[block.places] >= 2]
+            pairs, which = np.unique(block.pairs(lang)[places], return_inverse=True)
+            counts = np.bincount(which, block.weights[places], len(pairs)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "f"])
 
-def long_phrases(dictionary: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
-    """Counts of all phrases of three and four words that occur `least` times, given the pairs that do."""
-    frequent = dictionary.sparkSession.sparkContext.broadcast(pair_map(pairs))
-
-    def count(batches):
-        for lang, chunk, n in by_language(batches):
-            block = ChunkWords(chunk, n)
-            words, hashes = block.words.cast(pa.string()), word_hashes(block.words.dictionary)[block.numbers]
-            # Pairs may begin in the overlap too.
-            good = np.append(in_map(frequent.value, pair_slots(lang, hashes[:-1], hashes[1:])), False) & (block.reach >= 2)
-            for length in range(3, LONGEST + 1):
-                places = block.places[block.reach[block.places] >= length]
-                for i in range(length - 1):
-                    places = places[good[places + i]]
-                first, counts, _ = block.counted(places, length)
-                yield count_rows(lang, length, joined(words, first, length), counts)
-
-    return summed(dictionary.mapInArrow(count, COUNTS), least)
+    return dictionary.mapInArrow(count, "pair bigint, f bigint").groupBy("pair").agg(F.sum("f").alias("f")).where(F.col("f") >= least).select("pair")
 
 
 def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
@@ -254,8 +205,30 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     words, '', counts all words of a language.
     """
     dictionary = stored(chunk_dictionary(docs), "chunks")
-    short = stored(short_phrases(dictionary, least), "short-phrases")
-    return short.unionByName(stored(long_phrases(dictionary, short.where("words = 2"), least), "long-phrases"))
+    frequent = docs.sparkSession.sparkContext.broadcast(pair_map(frequent_pairs(dictionary, least)))
+
+    def count(batches):
+        for lang, chunk, n in by_language(batches):
+            block = ChunkWords(chunk, n)
+            words = block.words.cast(pa.string())
+            good = np.append(in_map(frequent.value, block.pairs(lang)), False)
+            places = block.places
+            for length in range(LONGEST + 1):
+                if length > 1:  # each word but the last begins a frequent pair
+                    places = places[(block.reach[places] >= length)]
+                    places = places[good[places + length - 2]]
+                if length:
+                    first, counts = block.counted(places, length)
+                    phrases = joined(words, first, length)
+                else:
+                    phrases, counts = pa.array([""]), np.array([block.weights[places].sum()], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(phrases), pa.string()), pa.array(np.full(len(phrases), length, np.int32)), phrases, pa.array(counts)],
+                    ["lang", "words", "phrase", "f"],
+                )
+
+    counts = dictionary.mapInArrow(count, "lang string, words int, phrase string, f bigint").groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
+    return stored(counts.where((F.col("f") >= least) | (F.col("words") == 0)), "phrases")
 
 
 def part(first: Column | int, words: Column | int) -> Column:
