@@ -31,6 +31,7 @@ dismissal known.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -252,38 +253,22 @@ def ingest_extras(extra_runs: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
     return Cleaned(kept=kept, quarantined=checked.where(F.col("reason").isNotNull()), checked=checked)
 
 
-@dataclass(frozen=True)
-class LeagueCleaning:
-    """The outcome of every cleaning job over one raw league."""
-
-    matches: Cleaned
-    player_match: Cleaned
-    ball_by_ball: Cleaned
-    wicket_taken: Cleaned
-    extra_runs: Cleaned
-
-    def items(self) -> dict[str, Cleaned]:
-        return {
-            "matches": self.matches,
-            "player_match": self.player_match,
-            "ball_by_ball": self.ball_by_ball,
-            "wicket_taken": self.wicket_taken,
-            "extra_runs": self.extra_runs,
-        }
-
-
-def clean_feeds(raw: League) -> LeagueCleaning:
+# The raw tables that each clean table is made from, and the job that makes it of them.
+CLEANING: dict[str, tuple[list[str], Callable[..., Cleaned]]] = {
+    "matches": (["matches"], ingest_matches),
+    "player_match": (["player_match", "matches"], ingest_rosters),
+    "ball_by_ball": (["ball_by_ball", "matches"], ingest_deliveries),
+    "wicket_taken": (["wicket_taken", "ball_by_ball"], ingest_wickets),
+    "extra_runs": (["extra_runs", "ball_by_ball"], ingest_extras),
+}
+
+
+def clean_feeds(raw: League) -> dict[str, Cleaned]:
     """Run the five cleaning jobs over a raw league."""
-    return LeagueCleaning(
-        matches=ingest_matches(raw.matches),
-        player_match=ingest_rosters(raw.player_match, raw.matches),
-        ball_by_ball=ingest_deliveries(raw.ball_by_ball, raw.matches),
-        wicket_taken=ingest_wickets(raw.wicket_taken, raw.ball_by_ball),
-        extra_runs=ingest_extras(raw.extra_runs, raw.ball_by_ball),
-    )
+    tables = raw.tables()
+    return {name: job(*[tables[n] for n in sources]) for name, (sources, job) in CLEANING.items()}
 
 
 def clean_league(raw: League) -> League:
     """The clean league: dimensions as read, the five feeds as their jobs keep them."""
-    cleaned = clean_feeds(raw)
-    return raw.with_tables(**{name: c.kept for name, c in cleaned.items().items()})
+    return raw.with_tables(**{name: c.kept for name, c in clean_feeds(raw).items()})

@@ -17,10 +17,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import batting, bowling, insights, league, quality, seasons, squad, venues
-from crease.plans import ingest
+from crease.operators import (
+    batting,
+    bowling,
+    factors,
+    innings,
+    insights,
+    league,
+    projection,
+    quality,
+    ratings,
+    seasons,
+    squad,
+    venues,
+)
+from crease.plans.load import ingest_table, materialized_clean_league, materialized_team_slice
 from crease.plans.load import load_league as _load_league
-from crease.plans.load import materialized_clean_league, materialized_team_slice
 from crease.plans.report import team_report as _team_report
 from crease.sources.league import League, read_league, read_table
 from crease.sources.sinks import new_run_dir, write_new_table
@@ -54,31 +66,26 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
-# Cleaning jobs.
+# Cleaning jobs: each writes its clean table and its quarantine to a new folder.
 
 def ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    bbb, matches = _raw(spark, root, "ball_by_ball", "matches")
-    return ingest.ingest_deliveries(bbb, matches).kept
+    return ingest_table(spark, root, "ball_by_ball", new_run_dir(spark, "ingest-deliveries"))
 
 
 def ingest_wickets(spark: SparkSession, root: str) -> DataFrame:
-    wickets, bbb = _raw(spark, root, "wicket_taken", "ball_by_ball")
-    return ingest.ingest_wickets(wickets, bbb).kept
+    return ingest_table(spark, root, "wicket_taken", new_run_dir(spark, "ingest-wickets"))
 
 
 def ingest_extras(spark: SparkSession, root: str) -> DataFrame:
-    extras, bbb = _raw(spark, root, "extra_runs", "ball_by_ball")
-    return ingest.ingest_extras(extras, bbb).kept
+    return ingest_table(spark, root, "extra_runs", new_run_dir(spark, "ingest-extras"))
 
 
 def ingest_rosters(spark: SparkSession, root: str) -> DataFrame:
-    roster, matches = _raw(spark, root, "player_match", "matches")
-    return ingest.ingest_rosters(roster, matches).kept
+    return ingest_table(spark, root, "player_match", new_run_dir(spark, "ingest-rosters"))
 
 
 def ingest_matches(spark: SparkSession, root: str) -> DataFrame:
-    (matches,) = _raw(spark, root, "matches")
-    return ingest.ingest_matches(matches).kept
+    return ingest_table(spark, root, "matches", new_run_dir(spark, "ingest-matches"))
 
 
 def load_league(spark: SparkSession, root: str) -> DataFrame:
@@ -305,8 +312,41 @@ def season_shortfall_analysis(spark: SparkSession, root: str) -> DataFrame:
     return insights.season_shortfall_analysis(clean(spark, root))
 
 
+# The course of matches.
+
+def match_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Write every match's ball-by-ball course as a new table and return it."""
+    lg = clean(spark, root, "ball_by_ball", "matches", "extra_runs", "wicket_taken")
+    return _stored(innings.match_timeline(lg), "match-timeline")
+
+
+def match_scorecards(spark: SparkSession, root: str) -> DataFrame:
+    """Write the batting and the bowling cards of all matches as new tables and return the batting cards."""
+    lg = clean(spark, root, "ball_by_ball", "extra_runs", "wicket_taken")
+    target = new_run_dir(spark, "scorecards")
+    innings.write_scorecards(lg, read_table(spark, root, "non_strikers"), target)
+    return spark.read.parquet(f"{target}/batting")
+
+
+def partnership_runs(spark: SparkSession, root: str) -> DataFrame:
+    lg = clean(spark, root, "ball_by_ball", "extra_runs", "wicket_taken")
+    return innings.partnership_runs(lg, read_table(spark, root, "non_strikers"))
+
+
+def innings_projection(spark: SparkSession, root: str) -> DataFrame:
+    return projection.innings_projection(clean(spark, root, "ball_by_ball", "matches", "wicket_taken"))
+
+
 # League-wide analyses.
 
+def win_factors(spark: SparkSession, root: str) -> DataFrame:
+    return factors.win_factors(clean(spark, root, "ball_by_ball", "matches", "wicket_taken"))
+
+
+def team_strength(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_strength(clean(spark, root, "matches"))
+
+
 def season_standings(spark: SparkSession, root: str) -> DataFrame:
     return league.season_standings(clean(spark, root, "matches"))
 

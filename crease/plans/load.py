@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans.ingest import clean_feeds
+from crease.plans.ingest import CLEANING, Cleaned, clean_feeds
 from crease.functions.relations import SLICED_FEEDS, team_slice
 from crease.sources.league import League, read_league, read_table, table_files, table_path
 from crease.sources.schemas import LEAGUE_SCHEMAS
@@ -50,61 +50,60 @@ def quarantine_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/quarantine"
 
 
+def write_cleaned(name: str, result: Cleaned, out_dir: str) -> None:
+    """Write the rows that a cleaning job keeps, and those it quarantines with their reasons.
+
+    The checked rows of the smaller feeds serve both writes: they are kept
+    (spilling to disk if need be) while one output is written after the other.
+    The delivery feed is the whole archive and is read twice instead.
+    """
+    shared = result.checked is not None and name in SHARED_CHECKS
+    if shared:
+        result.checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_new_table(result.kept, clean_path(out_dir, name))
+        rejected = result.quarantined
+        row = F.to_json(F.struct(*[c for c in rejected.columns if c != "reason"])).alias("row")
+        write_new_table(rejected.select("reason", row), f"{quarantine_path(out_dir)}/table_name={name}")
+    finally:
+        if shared:
+            result.checked.unpersist()
+
+
 def write_clean_league(raw: League, out_dir: str, parallelism: int = 6) -> None:
     """Run the cleaning jobs over `raw` and write their kept and quarantined rows.
 
-    The five feeds are written from a few threads so the scheduler can run
-    them side by side.  Quarantined rows of each table go to
-    `quarantine/table_name=<table>`, so the quarantine reads back as one
+    The five feeds are independent jobs, written from a few threads so that
+    the scheduler can run them side by side.  Quarantined rows of each table go
+    to `quarantine/table_name=<table>`, so the quarantine reads back as one
     table partitioned by table name.
     """
-    cleaned = clean_feeds(raw)
-
-    def quarantine_rows(result) -> DataFrame:
-        q = result.quarantined
-        return q.select(
-            F.col("reason"),
-            F.to_json(F.struct(*[c for c in q.columns if c != "reason"])).alias("row"),
-        )
-
-    def write_feed(item) -> None:
-        # The checked rows of the smaller feeds serve both writes; keep them
-        # (spilling to disk if need be) and write one output after the other,
-        # so the second write reads the kept rows instead of checking again.
-        # The delivery feed is the whole archive and is read twice instead.
-        name, result = item
-        shared = result.checked is not None and name in SHARED_CHECKS
-        if shared:
-            result.checked.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_new_table(result.kept, clean_path(out_dir, name))
-            write_new_table(quarantine_rows(result), f"{quarantine_path(out_dir)}/table_name={name}")
-        finally:
-            if shared:
-                result.checked.unpersist()
-
-    # The feeds are independent jobs, submitted side by side.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(write_feed, cleaned.items().items()))
+        list(pool.map(lambda item: write_cleaned(*item, out_dir), clean_feeds(raw).items()))
 
 
-# The raw tables that each clean table is made from.
-MADE_FROM = {
-    "matches": ["matches"],
-    "player_match": ["player_match", "matches"],
-    "ball_by_ball": ["ball_by_ball", "matches"],
-    "wicket_taken": ["wicket_taken", "ball_by_ball"],
-    "extra_runs": ["extra_runs", "ball_by_ball"],
-}
+def ingest_table(spark: SparkSession, raw_root: str, name: str, out_dir: str) -> DataFrame:
+    """Clean one feed, write its clean table and its quarantine under `out_dir`, and return the clean table as written."""
+    if path_exists(spark, out_dir):
+        raise TargetExistsError(f"output folder exists: {out_dir}")
+    sources, job = CLEANING[name]
+    write_cleaned(name, job(*[read_table(spark, raw_root, s) for s in sources]), out_dir)
+    return spark.read.schema(LEAGUE_SCHEMAS[name]).parquet(clean_path(out_dir, name))
 
 
-def league_version(spark: SparkSession, raw_root: str, tables: Iterable[str] = tuple(LEAGUE_SCHEMAS)) -> str:
-    """A digest of path, modification time and length of every file of the raw tables."""
-    files = [table_files(spark, table_path(raw_root, name)) for name in tables]
-    return hashlib.sha1(repr((raw_root, files)).encode()).hexdigest()[:16]
+def league_version(
+    spark: SparkSession, raw_root: str, tables: Iterable[str] = tuple(LEAGUE_SCHEMAS), files: dict[str, list] | None = None
+) -> str:
+    """A digest of path, modification time and length of every file of the raw tables.
+
+    `files` holds the `table_files` of the tables, where they are known.
+    """
+    found = [files[name] if files else table_files(spark, table_path(raw_root, name)) for name in tables]
+    return hashlib.sha1(repr((raw_root, found)).encode()).hexdigest()[:16]
 
 
 _MATERIALIZING = threading.Lock()
+_SLICING = threading.Lock()
 COMPLETE_MARKER = "_COMPLETE"
 
 
@@ -122,7 +121,31 @@ def _written_once(spark: SparkSession, base: str, write: Callable[[str], None])
     return done
 
 
-def materialized_clean_league(spark: SparkSession, raw_root: str, tables: Iterable[str] = tuple(CLEANED_TABLES)) -> League:
+def _files(spark: SparkSession, raw_root: str) -> dict[str, list]:
+    return {name: table_files(spark, table_path(raw_root, name)) for name in LEAGUE_SCHEMAS}
+
+
+def _with_dimensions(spark: SparkSession, raw_root: str, files: dict[str, list], facts: dict[str, DataFrame]) -> League:
+    """A league of the raw dimensions and the given clean tables; those not given are None."""
+    return League(
+        **{name: facts.get(name) if name in CLEANED_TABLES else read_table(spark, raw_root, name, files[name]) for name in LEAGUE_SCHEMAS}
+    )
+
+
+def _clean_table(spark: SparkSession, raw_root: str, name: str, files: dict[str, list]) -> DataFrame:
+    """One clean table, made only if this version of it is not stored yet."""
+    sources, job = CLEANING[name]
+
+    def write(out: str) -> None:
+        write_new_table(job(*[read_table(spark, raw_root, s, files[s]) for s in sources]).kept, clean_path(out, name))
+
+    done = _written_once(spark, f"{shared_work_dir(spark)}/clean-{name}-{league_version(spark, raw_root, sources, files)}", write)
+    return spark.read.schema(LEAGUE_SCHEMAS[name]).parquet(clean_path(done, name))
+
+
+def materialized_clean_league(
+    spark: SparkSession, raw_root: str, tables: Iterable[str] = tuple(CLEANED_TABLES), files: dict[str, list] | None = None
+) -> League:
     """The clean league of a folder, with the clean tables in `tables`; the other fact tables are None.
 
     Each table is cleaned once per version of the raw tables it is made from
@@ -130,18 +153,10 @@ def materialized_clean_league(spark: SparkSession, raw_root: str, tables: Iterab
     never touches a delivery, and new rosters leave the clean deliveries as
     they are.
     """
-    tables = list(tables)
-    raw = read_league(spark, raw_root)
-    cleaned = clean_feeds(raw).items()
-
-    def stored(name: str) -> DataFrame:
-        base = f"{shared_work_dir(spark)}/clean-{name}-{league_version(spark, raw_root, MADE_FROM[name])}"
-        done = _written_once(spark, base, lambda out: write_new_table(cleaned[name].kept, clean_path(out, name)))
-        return spark.read.schema(LEAGUE_SCHEMAS[name]).parquet(clean_path(done, name))
-
+    tables, files = list(tables), files or _files(spark, raw_root)
     with _MATERIALIZING, ThreadPoolExecutor(max_workers=len(CLEANED_TABLES)) as pool:
-        found = dict(zip(tables, pool.map(stored, tables)))
-    return raw.with_tables(**{name: found.get(name) for name in CLEANED_TABLES})
+        found = dict(zip(tables, pool.map(lambda name: _clean_table(spark, raw_root, name, files), tables)))
+    return _with_dimensions(spark, raw_root, files, found)
 
 
 def write_team_slice(clean: League, raw_matches: DataFrame, team: int, out_dir: str, parallelism: int = 4) -> None:
@@ -163,13 +178,16 @@ def materialized_team_slice(spark: SparkSession, raw_root: str, team: int) -> Le
 
     The focus-team analyses read it instead of the whole fact feeds.
     """
-    clean = materialized_clean_league(spark, raw_root)
-    base = f"{shared_work_dir(spark)}/team-{int(team)}-{league_version(spark, raw_root, CLEANED_TABLES)}"
-    with _MATERIALIZING:
-        done = _written_once(
-            spark, base, lambda out: write_team_slice(clean, read_table(spark, raw_root, "matches"), team, out)
-        )
-    return read_team_slice(spark, clean, done)
+    files = _files(spark, raw_root)
+    base = f"{shared_work_dir(spark)}/team-{int(team)}-{league_version(spark, raw_root, CLEANED_TABLES, files)}"
+
+    def write(out: str) -> None:
+        clean = materialized_clean_league(spark, raw_root, files=files)
+        write_team_slice(clean, read_table(spark, raw_root, "matches", files["matches"]), team, out)
+
+    with _SLICING:
+        done = _written_once(spark, base, write)
+    return read_team_slice(spark, materialized_clean_league(spark, raw_root, ["matches"], files), done)
 
 
 def _complete_attempt(spark: SparkSession, base: str) -> str | None:

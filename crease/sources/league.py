@@ -4,7 +4,8 @@ A league is ten tables: four dimensions (city, venue, bowling_style, team),
 the player and match entities, and four fact feeds (player_match, ball_by_ball,
 wicket_taken, extra_runs).  `read_league` reads them from one folder of Parquet
 tables, one `<name>.parquet` per table, with the declared schemas of
-`crease.sources.schemas`.
+`crease.sources.schemas`.  Two further tables, match_stage and non_strikers, are
+read one by one, by the analyses that need them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crease.sources.schemas import LEAGUE_SCHEMAS
+from crease.sources.schemas import ALL_SCHEMAS, LEAGUE_SCHEMAS
 
 
 class SchemaMismatchError(TypeError):
@@ -92,14 +93,14 @@ def table_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(files)
 
 
-def check_stored_types(spark: SparkSession, name: str, path: str, declared: StructType) -> None:
+def check_stored_types(spark: SparkSession, name: str, path: str, declared: StructType, files: list | None = None) -> None:
     """Raise SchemaMismatchError if any file of the table has a column of another type than declared.
 
     Merging the footers' schemas fails where two files disagree, so every file
     is looked at before any row is read.  The result is remembered until a
-    file changes.
+    file changes.  `files` is the table's `table_files`, where they are known.
     """
-    key = (name, *table_files(spark, path))
+    key = (name, *(table_files(spark, path) if files is None else files))
     if key in _CHECKED:
         return
     try:
@@ -112,15 +113,16 @@ def check_stored_types(spark: SparkSession, name: str, path: str, declared: Stru
     _CHECKED.add(key)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, files: list | None = None) -> DataFrame:
     """Read one league table with its declared schema.
 
     The stored schema comes from the Parquet footers (no data is scanned); a
-    column of another type fails the load before any job runs.
+    column of another type fails the load before any job runs.  `files` is the
+    table's `table_files`, where they are known.
     """
-    declared = LEAGUE_SCHEMAS[name]
+    declared = ALL_SCHEMAS[name]
     path = table_path(root, name)
-    check_stored_types(spark, name, path, declared)
+    check_stored_types(spark, name, path, declared, files)
     return spark.read.schema(declared).parquet(path)
 
 

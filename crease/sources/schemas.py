@@ -89,6 +89,17 @@ EXTRA_RUNS = _schema(
     ("extra_runs", IntegerType()),
 )
 
+# What only some analyses need: the stage of each match, and the batter at the other end of each delivery.
+MATCH_STAGE = _schema(("match_id", LongType()), ("stage", StringType()))
+
+NON_STRIKERS = _schema(
+    ("match_id", LongType()),
+    ("innings_no", IntegerType()),
+    ("over_id", IntegerType()),
+    ("ball_id", IntegerType()),
+    ("non_striker", LongType()),
+)
+
 # Table name -> declared schema, dimensions first, facts last.
 LEAGUE_SCHEMAS: dict[str, StructType] = {
     "city": CITY,
@@ -103,6 +114,8 @@ LEAGUE_SCHEMAS: dict[str, StructType] = {
     "extra_runs": EXTRA_RUNS,
 }
 
+ALL_SCHEMAS = LEAGUE_SCHEMAS | {"match_stage": MATCH_STAGE, "non_strikers": NON_STRIKERS}
+
 # The delivery key, and the same key without the innings.
 DELIVERY_KEY = ["match_id", "innings_no", "over_id", "ball_id"]
 KEY_WITHOUT_INNINGS = ["match_id", "over_id", "ball_id"]

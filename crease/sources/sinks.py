@@ -75,3 +75,27 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared work folder."""
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+class Steps:
+    """Stores what the steps of an iteration need, so that each starts from files that outlive any executor."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.root = spark, new_run_dir(spark, purpose)
+        self.written = 0
+        self.current: list[str] = []  # the last two results of `replace`
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write `df` and read it back."""
+        self.written += 1
+        path = f"{self.root}/{self.written}"
+        write_new_table(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Like `keep`, and remove the result before the last one, which no step reads any more."""
+        kept = self.keep(df)
+        self.current.append(f"{self.root}/{self.written}")
+        if len(self.current) > 2:
+            remove_own(self.spark, self.current.pop(0))
+        return kept

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from crease.plans.ingest import clean_league
 from crease.sources.league import read_league
-from crease.sources.schemas import LEAGUE_SCHEMAS
+from crease.sources.schemas import ALL_SCHEMAS
 
 
 def data_dir() -> str:
@@ -74,7 +74,7 @@ def clean_samples(spark):
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every league table of `root` as a view."""
     con = duckdb.connect()
-    for name in LEAGUE_SCHEMAS:
+    for name in ALL_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

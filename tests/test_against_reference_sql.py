@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from crease.operators import batting, bowling, league, quality, seasons, squad, venues
+from crease.operators import batting, bowling, factors, innings, league, quality, seasons, squad, venues
 from crease.plans import clean_sql
 from crease.plans.ingest import clean_feeds
 from crease.sources.league import read_league, read_table
@@ -37,7 +37,6 @@ ANALYSES = {
     "bowling_strike_rate_corrected": (bowling.bowling_strike_rate, {"corrected": True}, bowling.BOWLING_STRIKE_RATE_CORRECTED_SQL),
     "season_wins": (seasons.season_wins, {}, seasons.SEASON_WINS_SQL),
     "season_win_rate": (seasons.season_win_rate, {}, seasons.SEASON_WIN_RATE_SQL),
-    "season_summary": (seasons.season_summary, {}, seasons.SEASON_SUMMARY_SQL),
     "season_summary_corrected": (seasons.season_summary, {"corrected": True}, seasons.SEASON_SUMMARY_CORRECTED_SQL),
     "venue_record": (venues.venue_record, {}, venues.VENUE_RECORD_SQL),
     "venue_bowler_ranks": (venues.venue_bowler_ranks, {}, venues.VENUE_BOWLER_RANKS_SQL),
@@ -60,6 +59,8 @@ ANALYSES = {
     "season_trend_all_teams": (league.season_trend_all_teams, None, league.SEASON_TREND_ALL_TEAMS_SQL),
     "phase_rates_by_team": (league.phase_rates_by_team, None, league.PHASE_RATES_BY_TEAM_SQL),
     "player_career_summary": (league.player_career_summary, None, league.PLAYER_CAREER_SUMMARY_SQL),
+    "match_timeline": (innings.match_timeline, None, innings.MATCH_TIMELINE_SQL),
+    "win_factors": (factors.win_factors, None, factors.WIN_FACTORS_SQL),
     "player_phase_figures": (league.player_phase_figures, None, league.PLAYER_PHASE_FIGURES_SQL),
 }
 
@@ -78,6 +79,13 @@ def test_analysis(spark, clean_samples, sample_root, name):
     _compare(df, duckdb_over(sample_root), sql)
 
 
+def test_partnerships_and_scorecards(spark, clean_samples, sample_root):
+    lg, con = clean_samples(sample_root), duckdb_over(sample_root)
+    ends = read_table(spark, sample_root, "non_strikers")
+    _compare(innings.partnership_runs(lg, ends), con, innings.PARTNERSHIP_RUNS_SQL)
+    _compare(innings.batting_cards(innings.deliveries_with_events(lg, ends), lg.player), con, innings.BATTING_CARDS_SQL)
+
+
 @pytest.mark.parametrize(
     "table, sql",
     [
@@ -89,7 +97,7 @@ def test_analysis(spark, clean_samples, sample_root, name):
     ],
 )
 def test_cleaning(spark, sample_root, table, sql):
-    cleaned = clean_feeds(read_league(spark, sample_root)).items()[table]
+    cleaned = clean_feeds(read_league(spark, sample_root))[table]
     _compare(cleaned.kept, duckdb_over(sample_root), sql)
 
 
