@@ -60,26 +60,35 @@ def credited_as_written(lg: League, team: int) -> DataFrame:
 
 def credited(lg: League, team: int) -> DataFrame:
     """Team's bowling deliveries joined to credited dismissals on the full key."""
-    wickets = lg.wicket_taken.where(credits_bowler(F.col("kind_out"))).select(
-        *DELIVERY_KEY, "player_out"
-    )
-    return bowling(lg, team).join(wickets, DELIVERY_KEY)
+    return dismissed(lg).where(credits_bowler(F.col("kind_out")) & (F.col("team_bowling") == F.lit(team)))
+
 
+def dismissed(lg: League) -> DataFrame:
+    """The deliveries with a dismissal, each with its player_out and kind_out: read where they are stored, else joined."""
+    if lg.dismissals is not None:
+        return lg.dismissals
+    joined = lg.ball_by_ball.join(lg.wicket_taken.select(*DELIVERY_KEY, "player_out", "kind_out"), DELIVERY_KEY)
+    return joined.select(*lg.ball_by_ball.columns, "player_out", "kind_out")
 
-def with_credit_flag(deliveries: DataFrame, wicket_taken: DataFrame, kinds_excluded: list[str]) -> DataFrame:
-    """Deliveries with `credited` = 1 when a dismissal on the same delivery credits the bowler.
 
-    One row per delivery (dismissals are unique per delivery key), so counts of
-    deliveries stay exact.
+def balls_and_wickets(lg: League, counts: Column) -> DataFrame:
+    """All deliveries, and those whose dismissal `counts` once more, to be summed together without a join.
+
+    The column `wicket` is 0 for a delivery and 1 for a dismissal, whose
+    runs_scored is NULL.  So count("runs_scored") gives the balls, and the sums
+    of runs_scored and wicket the runs and wickets.
     """
-    credited_keys = wicket_taken.where(
-        F.col("kind_out").isNotNull() & ~F.col("kind_out").isin(*kinds_excluded)
-    ).select(*DELIVERY_KEY, F.lit(1).alias("credited"))
-    return deliveries.join(credited_keys, DELIVERY_KEY, "left").withColumn(
-        "credited", F.coalesce(F.col("credited"), F.lit(0))
+    wickets = dismissed(lg).where(counts).withColumn("runs_scored", F.lit(None).cast("int"))
+    return lg.ball_by_ball.withColumn("wicket", F.lit(0)).unionByName(
+        wickets.select(*lg.ball_by_ball.columns, F.lit(1).alias("wicket"))
     )
 
 
+def credited_league_wide(kind: Column) -> Column:
+    """kind_out is known and counts for the bowler in the league-wide figures."""
+    return ~kind.isin(*NOT_BOWLER_KINDS)
+
+
 def season_of_match(lg: League) -> DataFrame:
     return lg.matches.select("match_id", "season_id")
 
@@ -121,10 +130,10 @@ def team_slice(lg: League, validated_against: DataFrame, team: int) -> League:
     match always has the team batting or bowling.
     """
     ids = validated_against.where(plays_in(team)).select("match_id")
+    with_team = (F.col("team_batting") == F.lit(team)) | (F.col("team_bowling") == F.lit(team))
     return lg.with_tables(
-        ball_by_ball=lg.ball_by_ball.where(
-            (F.col("team_batting") == F.lit(team)) | (F.col("team_bowling") == F.lit(team))
-        ),
+        dismissals=dismissed(lg).where(with_team),
+        ball_by_ball=lg.ball_by_ball.where(with_team),
         wicket_taken=lg.wicket_taken.join(ids, "match_id", "left_semi"),
         extra_runs=lg.extra_runs.join(ids, "match_id", "left_semi"),
         player_match=lg.player_match.join(ids, "match_id", "left_semi"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.ratios import ratio, sql_ratio
-from crease.functions.relations import RUN_OUT, bowling, credited, credited_as_written, with_credit_flag
+from crease.functions.relations import balls_and_wickets, bowling, credited, credited_as_written, credits_bowler
 from crease.plans.clean_sql import with_clean
 from crease.sources.league import League
 
@@ -28,9 +28,9 @@ def bowler_wicket_rates(lg: League, team: int = FOCUS_TEAM, corrected: bool = Fa
     delivery counts toward the matches and wicketless bowlers have 0 wickets.
     """
     if corrected:
-        flagged = with_credit_flag(bowling(lg, team), lg.wicket_taken, [RUN_OUT])
-        return flagged.groupBy(F.col("bowler").alias("player_id")).agg(
-            F.sum("credited").cast("long").alias("wickets"),
+        bowled = balls_and_wickets(lg, credits_bowler(F.col("kind_out"))).where(F.col("team_bowling") == F.lit(team))
+        return bowled.groupBy(F.col("bowler").alias("player_id")).agg(
+            F.sum("wicket").cast("long").alias("wickets"),
             F.count_distinct("match_id").alias("matches"),
         )
     return credited_as_written(lg, team).groupBy(F.col("bowler").alias("player_id")).agg(
@@ -103,9 +103,9 @@ def bowling_strike_rate(lg: League, team: int = FOCUS_TEAM, corrected: bool = Fa
     divides all bowling deliveries by credited dismissals on the full key.
     """
     if corrected:
-        flagged = with_credit_flag(bowling(lg, team), lg.wicket_taken, [RUN_OUT])
-        return flagged.agg(
-            ratio(F.count(F.lit(1)), F.sum("credited")).alias("bowling_strike_rate")
+        bowled = balls_and_wickets(lg, credits_bowler(F.col("kind_out"))).where(F.col("team_bowling") == F.lit(team))
+        return bowled.agg(
+            ratio(F.count("runs_scored"), F.sum("wicket")).alias("bowling_strike_rate")
         )
     rows = credited_as_written(lg, team)
     return rows.agg(ratio(F.count(F.lit(1)), F.count(F.lit(1))).alias("bowling_strike_rate"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.ratios import ratio
-from crease.functions.relations import RUN_OUT, team_matches, with_credit_flag, with_team_name
+from crease.functions.relations import balls_and_wickets, credits_bowler, plays_in, team_matches, with_team_name
 from crease.sources.league import League
 
 FOCUS_TEAM = 2
@@ -82,17 +82,39 @@ def home_ground_advantage(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
     )
 
 
-def season_shortfall_analysis(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
-    """Per season: where the team finished, how far off the top it was, and its weakest phase.
+def playoff_results(lg: League, match_stage: DataFrame, team: int) -> DataFrame:
+    """Per season that the team played: the champion's id, and how far the team got.
 
-    For each season the team played: wins and the league leader's wins (the
-    title is taken as topping the table on wins), the team's finishing place
-    (1 + teams with more wins), runs scored and conceded per match, wickets
-    taken per match, powerplay scoring and death-over economy (per six
+    The champion is the winner of the season's final; a final without result,
+    or a season without one, has none.  `reached` is 'champion', 'final', the
+    stage of the last playoff match that the team played, or 'league'.
+    """
+    stage = F.lower(F.trim("stage"))
+    staged = lg.matches.join(match_stage.groupBy("match_id").agg(F.max(stage).alias("stage")), "match_id", "left")
+    final = F.col("stage") == "final"
+    playoff = plays_in(team) & F.col("stage").isNotNull() & (F.col("stage") != "league")
+    per_season = staged.groupBy("season_id").agg(
+        F.max(F.when(final, F.col("match_winner"))).alias("champion"),
+        F.max(F.when(playoff, F.struct(final.alias("final"), "match_date", "match_id", "stage")))["stage"].alias("reached"),
+    )
+    return per_season.withColumn(
+        "reached", F.when(F.col("champion") == F.lit(team), "champion").otherwise(F.coalesce("reached", F.lit("league")))
+    )
+
+
+def season_shortfall_analysis(lg: League, match_stage: DataFrame, team: int = FOCUS_TEAM) -> DataFrame:
+    """Per season: how close the team came to the title, and which of its figures were behind the league's.
+
+    For each season the team played: how far it got and who won the title (see
+    `playoff_results`), its wins and those of the table's leader, its place in the
+    table (1 + teams with more wins), runs scored and conceded per match,
+    wickets taken per match, powerplay scoring and death-over economy (per six
     deliveries), each beside the league's figure for that season.  `shortfall`
-    names the reason in plain words: 'topped the table', or the figures in
-    which the team was worse than the league ('death bowling', 'powerplay
-    batting', 'run scoring', 'wicket taking'), or 'close margins' when none.
+    puts the reason in plain words: 'won the title', or where the team was
+    stopped ('lost the final', 'final without result', 'out in the eliminator',
+    'missed the playoffs'), followed by the figures in which it was worse than
+    the league ('death bowling', 'powerplay batting', 'run scoring', 'wicket
+    taking'), or by 'close margins' when there are none.
     """
     seasons = lg.matches.select("match_id", "season_id")
     sides = lg.matches.select(
@@ -111,38 +133,36 @@ def season_shortfall_analysis(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
         )
     )
 
-    flagged = with_credit_flag(lg.ball_by_ball, lg.wicket_taken, [RUN_OUT]).join(seasons, "match_id")
+    played = balls_and_wickets(lg, credits_bowler(F.col("kind_out"))).join(seasons, "match_id")
     is_bat = F.col("team_batting") == F.lit(team)
     is_bowl = F.col("team_bowling") == F.lit(team)
     powerplay = F.col("over_id").between(1, 6)
     death = F.col("over_id").between(16, 20)
+    runs = F.col("runs_scored")
     # Per innings first: map-side combining collapses each innings' deliveries
     # into one row, so the season totals and the two distinct counts below
     # work on two rows per match instead of every delivery.
-    per_innings = flagged.groupBy("season_id", "match_id", "innings_no").agg(
-        F.sum(F.when(is_bat, F.col("runs_scored"))).alias("runs_for"),
-        F.sum(F.when(is_bowl, F.col("runs_scored"))).alias("runs_against"),
-        F.sum(F.when(is_bowl, F.col("credited"))).alias("wickets_for"),
-        F.max(is_bat | is_bowl).alias("team_plays"),
-        F.sum(F.when(is_bat & powerplay, F.col("runs_scored"))).alias("pp_runs"),
-        F.count(F.when(is_bat & powerplay, F.lit(1))).alias("pp_balls"),
-        F.sum(F.when(is_bowl & death, F.col("runs_scored"))).alias("death_runs"),
-        F.count(F.when(is_bowl & death, F.lit(1))).alias("death_balls"),
+    sums = {
+        "runs_for": F.sum(F.when(is_bat, runs)),
+        "runs_against": F.sum(F.when(is_bowl, runs)),
+        "wickets_for": F.sum(F.when(is_bowl, F.col("wicket"))),
+        "pp_runs": F.sum(F.when(is_bat & powerplay, runs)),
+        "pp_balls": F.count(F.when(is_bat & powerplay, runs)),
+        "death_runs": F.sum(F.when(is_bowl & death, runs)),
+        "death_balls": F.count(F.when(is_bowl & death, runs)),
         # League-wide figures of the same innings.
-        F.sum("runs_scored").alias("league_runs"),
-        F.sum("credited").alias("league_wickets"),
-        F.sum(F.when(powerplay, F.col("runs_scored"))).alias("league_pp_runs"),
-        F.count(F.when(powerplay, F.lit(1))).alias("league_pp_balls"),
-        F.sum(F.when(death, F.col("runs_scored"))).alias("league_death_runs"),
-        F.count(F.when(death, F.lit(1))).alias("league_death_balls"),
+        "league_runs": F.sum(runs),
+        "league_wickets": F.sum("wicket"),
+        "league_pp_runs": F.sum(F.when(powerplay, runs)),
+        "league_pp_balls": F.count(F.when(powerplay, runs)),
+        "league_death_runs": F.sum(F.when(death, runs)),
+        "league_death_balls": F.count(F.when(death, runs)),
+    }
+    per_innings = played.groupBy("season_id", "match_id", "innings_no").agg(
+        F.max(is_bat | is_bowl).alias("team_plays"), *[total.alias(name) for name, total in sums.items()]
     )
-    summed = [
-        "runs_for", "runs_against", "wickets_for", "pp_runs", "pp_balls", "death_runs", "death_balls",
-        "league_runs", "league_wickets", "league_pp_runs", "league_pp_balls", "league_death_runs",
-        "league_death_balls",
-    ]
     figures = per_innings.groupBy("season_id").agg(
-        *[F.sum(c).alias(c) for c in summed],
+        *[F.sum(name).alias(name) for name in sums],
         F.count_distinct(F.when(F.col("team_plays"), F.col("match_id"))).alias("matches_with_play"),
         F.count(F.lit(1)).alias("league_innings"),
     )
@@ -155,8 +175,13 @@ def season_shortfall_analysis(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
     league_pp = ratio(F.col("league_pp_runs") * 6, F.col("league_pp_balls"))
     death_econ = ratio(F.col("death_runs") * 6, F.col("death_balls"))
     league_death = ratio(F.col("league_death_runs") * 6, F.col("league_death_balls"))
-    report = mine.join(table, "season_id").join(figures, "season_id").select(
+    champions = lg.team.select(F.col("team_id").alias("champion"), F.col("team_name").alias("champion_name"))
+    playoffs = playoff_results(lg, match_stage, team).join(champions, "champion", "left")
+    report = mine.join(table, "season_id").join(playoffs, "season_id").join(figures, "season_id", "left").select(
         "season_id",
+        "reached",
+        "champion",
+        "champion_name",
         "played",
         "wins",
         "finish",
@@ -179,9 +204,14 @@ def season_shortfall_analysis(lg: League, team: int = FOCUS_TEAM) -> DataFrame:
         F.when(F.col("runs_per_match") < F.col("league_runs_per_innings"), F.lit("run scoring")),
         F.when(F.col("wickets_per_match") < F.col("league_wickets_per_innings"), F.lit("wicket taking")),
     )
+    stopped = (
+        F.when(F.col("reached") == "league", F.lit("missed the playoffs"))
+        .when((F.col("reached") == "final") & F.col("champion").isNull(), F.lit("final without result"))
+        .when(F.col("reached") == "final", F.lit("lost the final"))
+        .otherwise(F.concat(F.lit("out in the "), "reached"))
+    )
+    reasons = F.when(weaknesses == "", F.lit("close margins")).otherwise(weaknesses)
     return report.withColumn(
         "shortfall",
-        F.when(F.col("finish") == 1, F.lit("topped the table"))
-        .when(weaknesses == "", F.lit("close margins"))
-        .otherwise(weaknesses),
+        F.when(F.col("reached") == "champion", F.lit("won the title")).otherwise(F.concat(stopped, F.lit(": "), reasons)),
     ).orderBy("season_id")

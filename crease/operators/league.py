@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.ratios import ratio, sql_ratio
-from crease.functions.relations import NOT_BOWLER_KINDS, RUN_OUT, with_credit_flag
+from crease.functions.relations import (
+    NOT_BOWLER_KINDS,
+    balls_and_wickets,
+    credited_league_wide,
+    credits_bowler,
+    dismissed,
+)
 from crease.operators.seasons import status_against_previous
 from crease.plans.clean_sql import with_clean
 from crease.sources.league import League
-from crease.sources.schemas import DELIVERY_KEY
 
 
 def _both_sides(matches: DataFrame) -> DataFrame:
@@ -80,28 +85,27 @@ def batter_bowler_matchups(lg: League) -> DataFrame:
     """Every batter's record against every bowler faced, over all seasons.
 
     A dismissal counts if it is the striker's on that delivery and credited to
-    the bowler (its kind is known and no run out).  Dismissals are few, so they
-    are joined to their deliveries on their own, and the deliveries are summed
-    without a join.
+    the bowler (its kind is known and no run out).  Only deliveries of clean
+    matches count, as in the leaderboards.
     """
     pair = ["striker", "bowler"]
-    records = lg.ball_by_ball.groupBy(*pair).agg(
-        F.count(F.lit(1)).alias("balls"), F.sum("runs_scored").cast("long").alias("runs")
-    )
-    dismissals = (
-        lg.wicket_taken.where(F.col("kind_out") != RUN_OUT)
-        .join(lg.ball_by_ball.select(*DELIVERY_KEY, *pair), DELIVERY_KEY)
-        .where(F.col("player_out") == F.col("striker"))
+    counts = credits_bowler(F.col("kind_out")) & (F.col("player_out") == F.col("striker"))
+    records = (
+        balls_and_wickets(lg, counts)
+        .join(lg.matches.select("match_id"), "match_id", "left_semi")
         .groupBy(*pair)
-        .agg(F.count(F.lit(1)).alias("dismissals"))
+        .agg(
+            F.count("runs_scored").alias("balls"),
+            F.sum("runs_scored").cast("long").alias("runs"),
+            F.sum("wicket").cast("long").alias("dismissals"),
+        )
     )
 
     def names(role: str) -> DataFrame:
         return lg.player.select(F.col("player_id").alias(role), F.col("player_name").alias(f"{role}_name"))
 
     return (
-        records.join(dismissals, pair, "left")
-        .join(names("striker"), "striker", "left")
+        records.join(names("striker"), "striker", "left")
         .join(names("bowler"), "bowler", "left")
         .select(
             *pair,
@@ -109,7 +113,7 @@ def batter_bowler_matchups(lg: League) -> DataFrame:
             "bowler_name",
             "balls",
             "runs",
-            F.coalesce("dismissals", F.lit(0)).cast("long").alias("dismissals"),
+            "dismissals",
             ratio(F.col("runs") * 100, F.col("balls")).alias("strike_rate"),
         )
     )
@@ -210,14 +214,14 @@ def season_bowling(lg: League) -> DataFrame:
     Run outs, retired hurt, obstructing the field and unknown kinds credit no
     bowler.
     """
-    flagged = with_credit_flag(lg.ball_by_ball, lg.wicket_taken, NOT_BOWLER_KINDS)
     return (
-        flagged.join(lg.matches.select("match_id", "season_id"), "match_id")
+        balls_and_wickets(lg, credited_league_wide(F.col("kind_out")))
+        .join(lg.matches.select("match_id", "season_id"), "match_id")
         .groupBy("season_id", F.col("bowler").alias("player_id"))
         .agg(
-            F.count(F.lit(1)).alias("deliveries"),
+            F.count("runs_scored").alias("deliveries"),
             F.sum("runs_scored").cast("long").alias("runs_conceded"),
-            F.sum("credited").cast("long").alias("wickets"),
+            F.sum("wicket").cast("long").alias("wickets"),
         )
     )
 
@@ -250,7 +254,7 @@ def season_trend_all_teams(lg: League) -> DataFrame:
     Wickets are credited on the full delivery key (no run outs, no unknown
     kinds); seasons missing either figure are left out.
     """
-    flagged = with_credit_flag(lg.ball_by_ball, lg.wicket_taken, [RUN_OUT]).join(
+    played = balls_and_wickets(lg, credits_bowler(F.col("kind_out"))).join(
         lg.matches.select("match_id", "season_id"), "match_id"
     )
     sides = F.array(
@@ -262,11 +266,11 @@ def season_trend_all_teams(lg: League) -> DataFrame:
         F.struct(
             F.col("team_bowling").alias("team_id"),
             F.lit(None).cast("int").alias("runs"),
-            F.col("credited").alias("wicket"),
+            F.col("wicket"),
         ),
     )
     per_team = (
-        flagged.select("season_id", F.inline(sides))
+        played.select("season_id", F.inline(sides))
         .groupBy("team_id", "season_id")
         .agg(
             F.sum("runs").cast("long").alias("total_runs"),
@@ -338,9 +342,6 @@ def player_phase_figures(
         F.when(F.col("over_id").between(*powerplay), F.lit("powerplay"))
         .when(F.col("over_id").between(*death), F.lit("death"))
     )
-    in_phases = lg.ball_by_ball.where(
-        F.col("over_id").between(*powerplay) | F.col("over_id").between(*death)
-    )
     roles = F.array(
         F.struct(
             F.col("striker").alias("player_id"),
@@ -352,11 +353,12 @@ def player_phase_figures(
             F.col("bowler").alias("player_id"),
             F.lit(None).cast("int").alias("bat_runs"),
             F.col("runs_scored").alias("conceded"),
-            F.col("credited").alias("credit"),
+            F.col("wicket").alias("credit"),
         ),
     )
     figures = (
-        with_credit_flag(in_phases, lg.wicket_taken, NOT_BOWLER_KINDS)
+        balls_and_wickets(lg, credited_league_wide(F.col("kind_out")))
+        .where(phase.isNotNull())
         .join(lg.matches.select("match_id", "season_id"), "match_id")
         .select("season_id", phase.alias("phase"), F.inline(roles))
         .groupBy("season_id", "player_id", "phase")
@@ -393,7 +395,7 @@ def player_career_summary(lg: League) -> DataFrame:
     Each source is reduced to one row per player before the joins.
     """
     rostered = (
-        lg.player_match.join(lg.matches.select("match_id", "season_id"), "match_id")
+        lg.player_match.join(lg.matches.select("match_id", "season_id"), "match_id", "left")
         .groupBy("player_id")
         .agg(
             F.count_distinct("match_id").alias("matches"),
@@ -405,9 +407,10 @@ def player_career_summary(lg: League) -> DataFrame:
         F.sum("runs_scored").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls_faced")
     )
     bowling = (
-        with_credit_flag(lg.ball_by_ball, lg.wicket_taken, NOT_BOWLER_KINDS)
+        dismissed(lg)
+        .where(credited_league_wide(F.col("kind_out")))
         .groupBy(F.col("bowler").alias("player_id"))
-        .agg(F.sum("credited").cast("long").alias("wickets"))
+        .agg(F.count(F.lit(1)).alias("wickets"))
     )
     zero = F.lit(0).cast("long")
     return (

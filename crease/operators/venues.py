@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from crease.functions.ratios import ratio, sql_ratio
 from crease.functions.relations import (
-    RUN_OUT,
+    balls_and_wickets,
     batting,
-    bowling,
     credited_as_written,
+    credits_bowler,
     team_matches,
     with_team_name,
-    with_credit_flag,
 )
 from crease.plans.clean_sql import with_clean
 from crease.sources.league import League
-from crease.sources.schemas import DELIVERY_KEY
 
 FOCUS_TEAM = 2
 
@@ -65,8 +63,8 @@ def venue_bowler_ranks(lg: League, team: int = FOCUS_TEAM, corrected: bool = Fal
     """
     venue_of_match = lg.matches.select("match_id", "venue_id")
     if corrected:
-        rows = with_credit_flag(bowling(lg, team), lg.wicket_taken, [RUN_OUT])
-        wickets = F.sum("credited")
+        rows = balls_and_wickets(lg, credits_bowler(F.col("kind_out"))).where(F.col("team_bowling") == F.lit(team))
+        wickets = F.sum("wicket")
     else:
         rows = credited_as_written(lg, team)
         wickets = F.count(F.lit(1))
@@ -207,19 +205,13 @@ def city_performance(lg: League, team: int = FOCUS_TEAM, corrected: bool = False
     building the pairs.  `corrected=True` counts each of the team's own
     batting deliveries once.  avg_runs has 5 decimals.
     """
-    dismissals = lg.wicket_taken.where(F.col("player_out").isNotNull()).select(
-        *DELIVERY_KEY, F.lit(1).alias("out")
-    )
-    deliveries = batting(lg, team) if corrected else lg.ball_by_ball
-    per_match = (
-        deliveries.select(*DELIVERY_KEY, "runs_scored")
-        .join(dismissals, DELIVERY_KEY, "left")
-        .groupBy("match_id")
-        .agg(
-            F.sum("runs_scored").alias("runs"),
-            F.count(F.lit(1)).alias("balls"),
-            F.count("out").alias("wickets"),
-        )
+    deliveries = balls_and_wickets(lg, F.col("player_out").isNotNull())
+    if corrected:
+        deliveries = deliveries.where(F.col("team_batting") == F.lit(team))
+    per_match = deliveries.groupBy("match_id").agg(
+        F.sum("runs_scored").alias("runs"),
+        F.count("runs_scored").alias("balls"),
+        F.sum("wicket").alias("wickets"),
     )
     if not corrected:
         roster_size = (

@@ -309,7 +309,8 @@ def home_ground_advantage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_shortfall_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return insights.season_shortfall_analysis(clean(spark, root))
+    lg = clean(spark, root, "ball_by_ball", "matches", "wicket_taken")
+    return insights.season_shortfall_analysis(lg, read_table(spark, root, "match_stage"))
 
 
 # The course of matches.
@@ -392,4 +393,4 @@ def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batter_bowler_matchups(spark: SparkSession, root: str) -> DataFrame:
-    return league.batter_bowler_matchups(clean(spark, root, "ball_by_ball", "wicket_taken"))
+    return league.batter_bowler_matchups(clean(spark, root, "ball_by_ball", "matches", "wicket_taken"))

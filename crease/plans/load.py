@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans.ingest import CLEANING, Cleaned, clean_feeds
-from crease.functions.relations import SLICED_FEEDS, team_slice
+from crease.functions.relations import SLICED_FEEDS, dismissed, team_slice
 from crease.sources.league import League, read_league, read_table, table_files, table_path
-from crease.sources.schemas import LEAGUE_SCHEMAS
+from crease.sources.schemas import DISMISSALS, LEAGUE_SCHEMAS
 from crease.sources.sinks import (
     TargetExistsError,
     list_dirs,
@@ -154,22 +154,35 @@ def materialized_clean_league(
     they are.
     """
     tables, files = list(tables), files or _files(spark, raw_root)
-    with _MATERIALIZING, ThreadPoolExecutor(max_workers=len(CLEANED_TABLES)) as pool:
-        found = dict(zip(tables, pool.map(lambda name: _clean_table(spark, raw_root, name, files), tables)))
-    return _with_dimensions(spark, raw_root, files, found)
+    with _MATERIALIZING:
+        with ThreadPoolExecutor(max_workers=len(CLEANED_TABLES)) as pool:
+            found = dict(zip(tables, pool.map(lambda name: _clean_table(spark, raw_root, name, files), tables)))
+        clean = _with_dimensions(spark, raw_root, files, found)
+        if {"ball_by_ball", "wicket_taken"} <= found.keys():
+            clean = clean.with_tables(dismissals=_dismissals(spark, raw_root, clean, files))
+    return clean
+
+
+def _dismissals(spark: SparkSession, raw_root: str, clean: League, files: dict[str, list]) -> DataFrame:
+    """The deliveries with a dismissal: joined once for each version of the tables, so that no analysis needs to."""
+    version = league_version(spark, raw_root, ["ball_by_ball", "wicket_taken", "matches"], files)
+    done = _written_once(spark, f"{shared_work_dir(spark)}/dismissals-{version}", lambda out: write_new_table(dismissed(clean), clean_path(out, "dismissals")))
+    return spark.read.schema(DISMISSALS).parquet(clean_path(done, "dismissals"))
 
 
 def write_team_slice(clean: League, raw_matches: DataFrame, team: int, out_dir: str, parallelism: int = 4) -> None:
     """Write the team's slice of the clean fact feeds under `out_dir/clean/<table>`."""
-    sliced = team_slice(clean, raw_matches, team).tables()
+    league = team_slice(clean, raw_matches, team)
+    sliced = {**{n: league.tables()[n] for n in SLICED_FEEDS}, "dismissals": league.dismissals}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(lambda n: write_new_table(sliced[n], clean_path(out_dir, n)), SLICED_FEEDS))
+        list(pool.map(lambda n: write_new_table(sliced[n], clean_path(out_dir, n)), sliced))
 
 
 def read_team_slice(spark: SparkSession, clean: League, out_dir: str) -> League:
     """`clean` with its fact feeds read from a written team slice."""
     return clean.with_tables(
-        **{n: spark.read.schema(LEAGUE_SCHEMAS[n]).parquet(clean_path(out_dir, n)) for n in SLICED_FEEDS}
+        dismissals=spark.read.schema(DISMISSALS).parquet(clean_path(out_dir, "dismissals")),
+        **{n: spark.read.schema(LEAGUE_SCHEMAS[n]).parquet(clean_path(out_dir, n)) for n in SLICED_FEEDS},
     )
 
 

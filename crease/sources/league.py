@@ -10,7 +10,7 @@ read one by one, by the analyses that need them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,12 +36,15 @@ class League:
     ball_by_ball: DataFrame
     wicket_taken: DataFrame
     extra_runs: DataFrame
+    #: Deliveries with a dismissal, where they are stored; made from the tables above (see `relations.dismissed`).
+    dismissals: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in LEAGUE_SCHEMAS}
 
     def with_tables(self, **tables: DataFrame) -> "League":
-        return replace(self, **tables)
+        """This league with other tables; stored dismissals go unless they are given too, since they would not fit."""
+        return replace(self, **{"dismissals": None, **tables})
 
 
 def table_path(root: str, name: str) -> str:

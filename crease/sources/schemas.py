@@ -100,6 +100,9 @@ NON_STRIKERS = _schema(
     ("non_striker", LongType()),
 )
 
+# Deliveries with a dismissal, as the load keeps them for the analyses.
+DISMISSALS = StructType([*BALL_BY_BALL.fields, *WICKET_TAKEN.fields[-2:]])
+
 # Table name -> declared schema, dimensions first, facts last.
 LEAGUE_SCHEMAS: dict[str, StructType] = {
     "city": CITY,

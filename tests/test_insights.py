@@ -6,7 +6,11 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+import pytest
+
 from crease.operators import insights
+from crease.sources.league import read_table
+from tests.test_match_course import match, small_league, table
 
 TEAM = 2
 
@@ -52,9 +56,21 @@ def test_home_ground_advantage_by_hand(sample_root, clean_samples):
     assert [tuple(r) for r in insights.home_ground_advantage(lg, TEAM).collect()] == expected
 
 
-def test_season_shortfall_analysis_by_hand(sample_root, clean_samples):
+def playoffs_by_hand(matches, stages, season):
+    """How far the team got in a season, and who won its final."""
+    known = sorted((m["match_date"], m["match_id"], stages[m["match_id"]], m) for m in matches if m["season_id"] == season and m["match_id"] in stages)
+    finals = [m for *_, stage, m in known if stage == "final"]
+    champion = finals[-1]["match_winner"] if finals else None
+    mine = [stage for *_, stage, m in known if stage != "league" and TEAM in (m["team_1"], m["team_2"])]
+    return ("champion" if champion == TEAM else "final" if "final" in mine else mine[-1] if mine else "league"), champion
+
+
+def test_season_shortfall_analysis_by_hand(spark, sample_root, clean_samples):
     lg = clean_samples(sample_root)
     matches = rows_of(lg.matches)
+    match_stage = read_table(spark, sample_root, "match_stage")
+    stages = {r["match_id"]: r["stage"].strip().lower() for r in rows_of(match_stage)}
+    names = {t["team_id"]: t["team_name"] for t in rows_of(lg.team)}
     season_of = {m["match_id"]: m["season_id"] for m in matches}
     wins, played = defaultdict(int), defaultdict(int)
     for m in matches:
@@ -105,8 +121,12 @@ def test_season_shortfall_analysis_by_hand(sample_root, clean_samples):
         rivals = [w for (se, _), w in wins.items() if se == season]
         s = per_season[season]
         n, innings = len(set(s["played_in"])), len(set(s["innings"]))
+        reached, champion = playoffs_by_hand(matches, stages, season)
         row = {
             "season_id": season,
+            "reached": reached,
+            "champion": champion,
+            "champion_name": names.get(champion),
             "played": played[(season, TEAM)],
             "wins": mine,
             "finish": 1 + sum(w > mine for w in rivals),
@@ -140,9 +160,32 @@ def test_season_shortfall_analysis_by_hand(sample_root, clean_samples):
             ]
             if flag
         ]
+        stopped = {"league": "missed the playoffs", "final": "lost the final" if champion else "final without result"}
         row["shortfall"] = (
-            "topped the table" if row["finish"] == 1 else (", ".join(reasons) if reasons else "close margins")
+            "won the title"
+            if reached == "champion"
+            else f"{stopped.get(reached, f'out in the {reached}')}: {', '.join(reasons) or 'close margins'}"
         )
         expected.append(row)
-    got = rows_of(insights.season_shortfall_analysis(lg, TEAM))
+    got = rows_of(insights.season_shortfall_analysis(lg, match_stage, TEAM))
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "winner, stage, reached, reason",
+    [
+        (1, "Final ", "final", "lost the final"),
+        (None, "final", "final", "final without result"),
+        (2, "FINAL", "champion", "won the title"),
+        (1, "eliminator", "eliminator", "out in the eliminator"),
+        (1, "league", "league", "missed the playoffs"),
+    ],
+)
+def test_titles_come_from_finals(spark, winner, stage, reached, reason):
+    """Team 2 tops the table with three wins; a fourth match decides the title."""
+    lg = small_league(spark, team=[(1, "A"), (2, "B")], matches=[match(i, 2) for i in (1, 2, 3)] + [match(4, winner)])
+    stages = table(spark, "match_stage", [(i, "league") for i in (1, 2, 3)] + [(4, stage)])
+    (found,) = insights.season_shortfall_analysis(lg, stages).collect()
+    assert (found["finish"], found["reached"]) == (1, reached)
+    assert found["shortfall"].split(":")[0] == reason
+    assert found["champion"] == (winner if "final" in stage.lower() else None)

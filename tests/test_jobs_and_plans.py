@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crease.operators import insights, league, squad, venues
+from crease.operators import factors, innings, insights, league, squad, venues
 from crease.plans import jobs
 from crease.plans.load import load_league, read_clean_league
 from crease.plans.report import TEAM_ANALYSES, team_analyses, write_team_report
-from crease.sources.league import SchemaMismatchError, read_table
+from crease.plans.ingest import CLEANING, clean_feeds
+from crease.sources.league import SchemaMismatchError, read_league, read_table
 from crease.sources.schemas import LEAGUE_SCHEMAS
 from crease.sources.sinks import TargetExistsError, list_dirs, shared_work_dir, write_new_table
 from tests.conftest import duckdb_over, league_folder, normalised
@@ -85,7 +86,11 @@ def test_plans_have_no_python_and_no_nested_loops(spark, clean_samples):
         player_career_summary=league.player_career_summary(lg),
         player_phase_figures=league.player_phase_figures(lg),
         home_ground_advantage=insights.home_ground_advantage(lg),
-        season_shortfall_analysis=insights.season_shortfall_analysis(lg),
+        season_shortfall_analysis=insights.season_shortfall_analysis(
+            lg, read_table(spark, league_folder("sf0.001"), "match_stage")
+        ),
+        match_timeline=innings.match_timeline(lg),
+        win_factors=factors.win_factors(lg),
     )
     for name, df in frames.items():
         plan = _plan(df)
@@ -136,6 +141,42 @@ def test_league_version_changes_when_a_folder_table_gains_a_file(spark, scratch)
     assert league_version(spark, root) != before
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.ingest_deliveries, "ball_by_ball"),
+        (jobs.ingest_wickets, "wicket_taken"),
+        (jobs.ingest_extras, "extra_runs"),
+        (jobs.ingest_rosters, "player_match"),
+        (jobs.ingest_matches, "matches"),
+    ],
+)
+def test_ingest_jobs_write_their_table_and_quarantine(spark, job, table):
+    root = league_folder("odd")
+    before = set(list_dirs(spark, shared_work_dir(spark)))
+    returned = job(spark, root)
+    (written,) = [path for path in list_dirs(spark, shared_work_dir(spark)) if path not in before]
+    cleaned = clean_feeds(read_league(spark, root))[table]
+    stored = spark.read.parquet(f"{written}/clean/{table}")
+    assert normalised(stored.collect()) == normalised(returned.collect()) == normalised(cleaned.kept.collect())
+    quarantine = spark.read.parquet(f"{written}/quarantine")
+    assert quarantine.count() == cleaned.quarantined.count()
+    assert quarantine.where("reason is null or row is null").isEmpty()
+
+
+def test_an_analysis_cleans_nothing_twice(spark, monkeypatch):
+    root = league_folder("sf0.001")
+    first = jobs.batting_averages(spark, root).collect()
+    monkeypatch.setattr("crease.plans.load.CLEANING", {name: (sources, None) for name, (sources, _) in CLEANING.items()})
+    assert jobs.batting_averages(spark, root).collect() == first
+
+
+def test_wickets_are_read_without_joining_the_deliveries(spark):
+    lg = jobs.clean(spark, league_folder("sf0.001"))
+    plan = _plan(league.season_bowling(lg))
+    assert "wicket_taken" not in plan and plan.count("Join") == plan.count("matches") > 0
+
+
 def _copy_league(spark, source, target):
     for name in LEAGUE_SCHEMAS:
         read_table(spark, source, name).write.parquet(f"{target}/{name}.parquet")
