@@ -96,6 +96,34 @@ def fingerprint(text: str, gram: int = GRAM, window: int = WINDOW) -> Fingerprin
     return Fingerprint(hashes[first], positions)
 
 
+def fingerprinted(docs: DataFrame) -> DataFrame:
+    """The fingerprint of each whole text, with positions: doc_id, prints.
+
+    `prints` lists, in text order, each kept hash and the position of the
+    character where its run begins.  Where two texts have a hash in common, the
+    positions tell where the passage that they share stands in either.  A
+    NULL text, like an empty one, has none.  Repeated rows give a row each;
+    other columns of `docs` are never read.
+    """
+
+    def prints(batches) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_slices(batches):
+            found = [fingerprint(text) for text in texts]
+            ends = np.cumsum([0, *(len(f.hashes) for f in found)])
+            columns = [np.concatenate([f.hashes for f in found]).astype(np.int64), np.concatenate([f.positions for f in found])]
+            pairs = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["hash", "position"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], ["doc_id", "prints"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(prints, f"doc_id {kind}, prints array<struct<hash: bigint, position: bigint>>")
+
+
+def parts_of(docs: DataFrame, size: int = 64_000_000) -> int:
+    """Into how many parts of about `size` bytes of text the documents go: as many as tasks of a shuffle, at least."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // size)
+
+
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
     """Deal documents into `parts` runs of descending doc_id, each followed by the document after its last.
 
@@ -176,4 +204,5 @@ def compared(docs: DataFrame, parts: int) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document of a corpus folder and of its edited version."""
-    return compared(read_table(spark, root, "documents"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    docs = read_table(spark, root, "documents")
+    return compared(docs, parts_of(docs))

@@ -5,9 +5,10 @@ source files do.  Groups of neighbouring lines of a sentence are classified by a
 logistic regression over their words and pairs of neighbouring words.  It learns
 the families from the wording of their usual notices, set among ordinary lines,
 a class "unknown" from notices of no family, and ordinary text from the corpus.
-How sure it must be is set on lines kept back from training.  A notice belongs
-to a family if it also shares enough wording with one of the family's usual
-notices, and of the words that only this family uses; otherwise it is "unknown".
+How sure it must be is set on lines kept back from training.  The regression
+names a notice's family.  This holds if it is surer than it is of notices of no
+family, and if the notice shares enough wording with one of the family's usual
+ones, and of the words that only this family uses; otherwise it is "unknown".
 """
 
 from __future__ import annotations
@@ -144,6 +145,7 @@ class LicenseModel:
     classes: list[str]
     sure: float  # the probability that a notice needs
     signs: list[str]  # every notice has one of these
+    known: float = 0.5  # the share of a notice's probability that its family needs
 
     def probabilities(self, paragraph: str) -> np.ndarray:
         own = [self.numbers[f] for f in features(paragraph) if f in self.numbers]
@@ -153,13 +155,20 @@ class LicenseModel:
 
     def notice(self, paragraph: str) -> tuple[str, float, float] | None:
         """The paragraph's family or "unknown", with the probability that it is a notice and its likeness to a usual one; None for ordinary text."""
-        sure = 1 - float(self.probabilities(paragraph)[self.classes.index(ORDINARY)])
+        chances = self.probabilities(paragraph)
+        sure = 1 - float(chances[self.classes.index(ORDINARY)])
         if sure < self.sure:
             return None
+        family, share = self.likeliest(chances)
         there = features(paragraph)
-        alike = [(len(usual & there) / len(usual), family, len(own & there) / len(own)) for family, usual, own in WORDINGS]
-        likeness, family, _ = max([a for a in alike if min(a[0], a[2]) >= 0.5], default=(max(alike)[0], UNKNOWN, 0))
-        return family, sure, likeness
+        alike = [(len(usual & there) / len(usual), len(own & there) / len(own)) for name, usual, own in WORDINGS if name == family]
+        likeness, own = max(alike, key=min, default=(0.0, 0.0))
+        return (family if share >= self.known and min(likeness, own) >= 0.5 else UNKNOWN), sure, likeness
+
+    def likeliest(self, chances: np.ndarray) -> tuple[str, float]:
+        """The likeliest class of a notice, and its share of the probability that it is one at all."""
+        notice = chances[: self.classes.index(ORDINARY)]
+        return self.classes[int(notice.argmax())], float(notice.max() / notice.sum())
 
     def signed(self, text: str) -> bool:
         lower = text.lower()
@@ -238,6 +247,10 @@ def fit(lines: list[str], copies: int = 40, steps: int = 300, seed: int = 7) ->
     model = LicenseModel(numbers, weights, classes, 0.5, signs)
     # As sure as for no line that was kept back, and half at least.
     model.sure = min(0.95, max([0.5, *(1 - float(model.probabilities(line)[-1]) for line in kept_back)]))
+    # A family needs a larger share than it gets from notices of no family that were not trained on.
+    others = [" ".join([w for w in notice.split() if chance.random() > 0.2]) for notice in OTHER_NOTICES for _ in range(copies)]
+    wrong = sorted(share for name, share in (model.likeliest(model.probabilities(o)) for o in others) if name != UNKNOWN)
+    model.known = min(0.9, max([0.5, *wrong]))
     return model
 
 

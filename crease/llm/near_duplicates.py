@@ -4,8 +4,8 @@ Two texts are near copies if they share at least 0.8 of their runs of five
 words (those in both, of those in either).
 
 1. Equal texts are one node from here on, however many copies there are.
-2. Each node gets a ProbMinHash sketch: every run of words, weighted by how
-   often it occurs, sends marks to random registers at random times, sooner the
+2. Each node gets a ProbMinHash sketch: every run of words, weighted by whether
+   it is repeated, sends marks to random registers at random times, sooner the
    heavier it is; a register keeps the run that came first, and marks later than
    the last register's are never drawn.  Two sketches agree in a register with
    the probability of their texts' weighted likeness.
@@ -38,10 +38,15 @@ from pyspark.sql import functions as F
 
 from crease.llm.components import components
 from crease.llm.shingles import mixed, shingles
-from crease.llm.tables import read_table, stored, text_slices
+from crease.llm.tables import read_table, spread_join, stored, text_slices
 
 LIKENESS = 0.8
 BANDS, ROWS = 25, 5
+#: The weight of a run that occurs more than once in its text.  A text may repeat what its near copy has once,
+#: so it must be low: at 1.5, two texts with a likeness of 0.8 agree in 0.7 of the registers or more.
+REPEATED = 1.5
+#: Buckets with more than one in so many of all entries are heavy; so there are no more heavy ones than this.
+HEAVY = 5000
 # Five standard deviations of a sketch's estimate around 0.8.
 MARGIN = 5 * math.sqrt(LIKENESS * (1 - LIKENESS) / (BANDS * ROWS))
 #: Members and bytes of run sets in a block of a large bucket, on average.
@@ -90,7 +95,7 @@ def sketch_documents(batches):
                 bands.append(None)
                 marks.append(None)
                 continue
-            kept = sketch(runs, 1 + np.log(counts))
+            kept = sketch(runs, np.where(counts > 1, REPEATED, 1.0))
             bands.append(mixed((kept.reshape(BANDS, ROWS) * band_factors).sum(axis=1, dtype=np.uint64) + band_numbers).view(np.int64))
             marks.append(kept.astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
@@ -184,7 +189,7 @@ def links_left(large: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame
     sizes = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
     mixed_buckets = sizes.groupBy("bucket").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     members = stored(
-        placed.join(mixed_buckets, "bucket").join(sets, "digest").select("bucket", "digest", "root", "value", (F.col("root") == F.col("main")).alias("in_main")),
+        spread_join(placed, mixed_buckets, ["bucket"], "digest").join(sets, "digest").select("bucket", "digest", "root", "value", (F.col("root") == F.col("main")).alias("in_main")),
         "mixed-buckets",
     )
 
@@ -196,7 +201,7 @@ def links_left(large: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame
     # The blocks of a bucket are numbered through, those outside the main group first.
     number = F.expr("if(in_main, others + pmod(xxhash64(digest), mains), pmod(xxhash64(digest), others))").cast("int")
     blocks = stored(
-        members.join(cut, "bucket").groupBy("bucket", number.alias("block")).agg(F.collect_list(F.struct("root", "value")).alias("members")),
+        spread_join(members, cut, ["bucket"], "digest").groupBy("bucket", number.alias("block")).agg(F.collect_list(F.struct("root", "value")).alias("members")),
         "blocks",
     )
     pairs = cut.select("bucket", "others", "mains", F.explode(F.expr("sequence(0, others - 1)")).alias("block_a")).select(
@@ -220,8 +225,15 @@ def pairs_with(members: DataFrame, *others: str) -> DataFrame:
 def shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of each bucket that several nodes share: bucket, digest, and the bucket's first, last and size."""
     buckets = nodes.select("digest", F.explode("bands").alias("bucket"))
-    ends = buckets.groupBy("bucket").agg(F.min("digest").alias("first"), F.max("digest").alias("last"), F.count(F.lit(1)).alias("size"))
-    return stored(buckets.join(ends.where("first < last"), "bucket"), "shared-buckets")
+    ends = stored(
+        buckets.groupBy("bucket").agg(F.min("digest").alias("first"), F.max("digest").alias("last"), F.count(F.lit(1)).alias("size")).where("size > 1"),
+        "bucket-ends",
+    )
+    # All of a heavy bucket would be dealt to one task; heavy ones are few, whatever the corpus, and go to all tasks instead.
+    heavy = F.col("size") > (ends.agg(F.sum("size")).first()[0] or 0) // HEAVY
+    few = F.broadcast(ends.where(heavy))
+    others = buckets.join(few.select("bucket"), "bucket", "left_anti")
+    return stored(buckets.join(few, "bucket").unionByName(others.join(ends.where(~heavy), "bucket")), "shared-buckets")
 
 
 def large_buckets(shared: DataFrame) -> DataFrame:
@@ -242,7 +254,7 @@ def candidates(nodes: DataFrame, shared: DataFrame) -> DataFrame:
     )
     large = large_buckets(shared)
     hubs = large.join(central, "digest").groupBy("bucket").agg(F.max(F.struct("central", "digest"))["digest"].alias("hub"))
-    to_hubs = pairs_with(large.join(hubs, "bucket"), "hub").join(to_ends, ["a", "b"], "left_anti")
+    to_hubs = pairs_with(spread_join(large, hubs, ["bucket"], "digest"), "hub").join(to_ends, ["a", "b"], "left_anti")
     alike = F.col("likeness") >= LIKENESS - MARGIN
     in_small = pairs_with(shared.where("size <= 3"), "first", "last")
     return to_ends.unionByName(likeness(to_hubs, marks, same_marks)).where(alike).unionByName(

@@ -8,6 +8,7 @@ same top-level domain were blocked.
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import read_table
+from crease.llm.tables import read_table, stored
 
 FEATURES = [
     "url_length", "host_length", "path_length", "depth", "subdomains", "digit_ratio", "hyphens", "parameters",
@@ -95,6 +96,22 @@ def with_suffixes(rows: DataFrame, suffixes: dict[str, tuple[float, float]]) ->
     return rows.withColumn("own", own).select("*", F.get("own", F.lit(0)).alias("suffix_blocked"), F.get("own", F.lit(1)).alias("suffix_seen"))
 
 
+#: What to count for each suffix, in either half of the known URLs.
+COUNTED = {f"{name}_{half}": f"half = {half} and label {test}" for half in (0, 1) for name, test in (("blocked", "= 1"), ("seen", ">= 0"))}
+
+
+def known_suffixes(counts: list, *halves: int) -> dict[str, tuple[float, float]]:
+    """The share of blocked URLs and the logarithm of their number, by suffix, in the given halves.
+
+    Five URLs of either verdict are added to each suffix, so that rare ones say little.
+    """
+    found = {}
+    for row in counts:
+        blocked, seen = (sum(row[f"{name}_{half}"] for half in halves) for name in ("blocked", "seen"))
+        found[row["suffix"]] = ((blocked + 5) / (seen + 10), math.log1p(seen))
+    return found
+
+
 def judged(pages: DataFrame, rules: list[Rule], sample: int = 50_000, suffixes: int = 500, trees: int = 10) -> DataFrame:
     """A verdict for each URL: page_id, host, path, rule, verdict, block_score.
 
@@ -115,14 +132,19 @@ def judged(pages: DataFrame, rules: list[Rule], sample: int = 50_000, suffixes:
     usual = seen["blocked"] / seen["n"]
     weight = F.when(F.col("ruled") == "block", 0.5 / usual).otherwise(0.5 / (1 - usual))  # both verdicts weigh the same
     chance = F.pmod(F.xxhash64("url", "page_id"), F.lit(1_000_000))
-    chosen = lexical(rows.where(F.col("ruled").isNotNull() & (chance < 1_000_000 * sample // seen["n"] + 1)).withColumns({"label": blocked, "weight": weight}))
-    common = chosen.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("blocked")).orderBy(F.desc("n"), "suffix").limit(suffixes)
-    # Five URLs of either verdict are added to each suffix, so that rare ones say little.
-    by_suffix = common.select("suffix", (F.col("blocked") + 5) / (F.col("n") + 10), F.log1p("n")).collect()
-    known = {suffix: (share, n) for suffix, share, n in by_suffix}
+    some = rows.where(F.col("ruled").isNotNull() & (chance < 1_000_000 * sample // seen["n"] + 1))
+    # Stored, since each step of the trees reads it again.
+    chosen = stored(lexical(some.withColumns({"label": blocked, "weight": weight, "half": F.pmod(F.xxhash64("url"), F.lit(2))})), "judged-urls")
+    common = chosen.groupBy("suffix").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.expr(test)).alias(name) for name, test in COUNTED.items()]
+    ).orderBy(F.desc("n"), "suffix").limit(suffixes).collect()
+    # What is known of a suffix to train on one half of the URLs comes from the other half, as for URLs that nobody judged.
+    halves = [with_suffixes(chosen.where(f"half = {half}"), known_suffixes(common, 1 - half)) for half in (0, 1)]
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     learner = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, weightCol="weight", seed=7)
-    model = learner.fit(vectors.transform(with_suffixes(chosen, known)).select("label", "weight", "features"))
+    examples = stored(halves[0].unionByName(halves[1]).select("label", "weight", *FEATURES), "url-features")
+    model = learner.fit(vectors.transform(examples).select("label", "weight", "features"))
+    known = known_suffixes(common, 0, 1)
     scored = model.transform(vectors.transform(with_suffixes(lexical(rows), known)))
     score = F.get(vector_to_array("probability"), F.lit(1))
     return scored.select(*output, "ruled", score.alias("block_score")).select(

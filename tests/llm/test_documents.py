@@ -121,6 +121,22 @@ def test_urls(spark):
     assert found[8].host == found[9].path == "" and found[8].rule is None and found[10].rule is None
     assert {r.verdict for r in found.values()} == {"allow", "block"}
     assert {r.verdict for r in url_filter.judged(table, []).collect()} == {"allow"}
+    assert url_filter.judged(table.where("page_id < 0"), url_filter.SITE_RULES).isEmpty()
+
+
+def test_undecided_urls_of_a_mixed_suffix_follow_their_form(spark):
+    """Rules block long paths with many digits and allow short ones, under one suffix and under columns with clashing names."""
+    chance = random.Random(4)
+    rules = [url_filter.Rule("bad.org/", "block"), url_filter.Rule("good.org/", "allow")]
+
+    def url(host, bad):
+        return f"http://{host}/" + "/".join(str(chance.randrange(10**9)) if bad else "about" for _ in range(chance.randint(3, 6) if bad else 1))
+
+    rows = [(i, url("bad.org" if i % 2 else "good.org", i % 2), "x", 1.0) for i in range(400)]
+    rows += [(1000 + i, url(f"site{i}.org", i % 2), None, None) for i in range(100)]
+    found = url_filter.judged(spark.createDataFrame(rows, "page_id long, url string, suffix string, label double"), rules)
+    right = [r.verdict == ("block" if r.page_id % 2 else "allow") for r in found.where("rule is null").collect()]
+    assert len(right) == 100 and sum(right) >= 95
 
 
 def measured_by_hand(text):
@@ -156,6 +172,18 @@ def test_licenses(spark):
     assert found[1].notices[0].paragraph == 1
 
 
+def test_the_classifier_names_the_family():
+    """Notices with every ninth word missing are named rightly; those of no family stay unknown."""
+    model = license_scan.fit(["Some text.", "More.", "The table by the window is free."])
+    for family, notices in [*license_scan.NOTICES.items(), (license_scan.UNKNOWN, license_scan.OTHER_NOTICES)]:
+        for notice in notices:
+            for gap in (9, 4):
+                words = [w for i, w in enumerate(notice.split()) if (i + 1) % gap or len(notice.split()) < 9]
+                found = model.notice(" ".join(words))
+                assert found and found[0] in {family, license_scan.UNKNOWN}, notice
+                assert found[0] == family or gap == 4 or family == license_scan.UNKNOWN, notice
+
+
 # Made up for the test, around the usual wording of real notices.
 @pytest.mark.parametrize(
     ("text", "want"),
@@ -194,6 +222,23 @@ def test_winnowing_keeps_the_rightmost_smallest_hash():
         assert fingerprints.fingerprint(text, 6, 9).positions.tolist() == sorted(places)
 
 
+def test_positions_locate_a_shared_passage(spark):
+    chance = random.Random(6)
+    one, other, passage = (invented(chance, "aa", n) for n in (300, 80, 40))
+    long = "ab cd" * 300_000  # beyond one block
+    rows = [(1, f"{one} {passage} {other}", "x"), (2, f"{other[:200]} {passage} {one[:90]}", "x"), (3, None, "x"), (4, long, "x"), (None, "", "x"), (4, long, "x")]
+    found = fingerprints.fingerprinted(spark.createDataFrame(rows, "doc_id long, text string, prints string")).collect()
+    places = {r.doc_id: {p.hash: p.position for p in r.prints} for r in found}
+    assert len(found) == len(rows) and places[3] == places[None] == {}
+    assert max(places[4].values()) > len(long) - 60
+    texts = {i: t for i, t, _ in rows}
+    shared = [(places[1][h], places[2][h]) for h in places[1].keys() & places[2].keys()]
+    assert all(texts[1][a : a + fingerprints.GRAM] == texts[2][b : b + fingerprints.GRAM] for a, b in shared)
+    starts = texts[1].index(passage), texts[2].index(passage)
+    within = [(a, b) for a, b in shared if a - starts[0] == b - starts[1] and 0 <= a - starts[0] <= len(passage)]
+    assert min(a for a, _ in within) - starts[0] < fingerprints.GRAM + fingerprints.WINDOW
+
+
 def test_short_edited_texts_stay_more_alike_than_unrelated_ones():
     chance = random.Random(6)
     texts = [invented(chance, "aa", 40)[: chance.randint(40, 170)] for _ in range(200)]
@@ -251,22 +296,17 @@ def test_near_copy_without_doc_id_is_grouped(spark):
 
 
 def test_near_copies_of_texts_that_repeat_a_passage(spark):
-    """Of each pair, only one text has a third of its words 50 times over."""
+    """Of each pair, only one text has a third of its words 50 times over, and a few words differ."""
     chance, rows = random.Random(9), []
-    for i in range(12):
+    for i in range(60):
         words = invented(chance, "aa", 150).split()
-        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:50] * 50 + words[50:]))]
-    table = spark.createDataFrame(rows, "doc_id long, text string")
-    nodes = spark.createDataFrame(
-        table.select("doc_id", "text", near_duplicates.digest().alias("digest"))
-        .mapInArrow(near_duplicates.sketch_documents, "doc_id long, digest binary, bands array<long>, marks binary")
-        .collect(),
-        "doc_id long, digest binary, bands array<long>, marks binary",
-    )
-    bands = {r.doc_id: set(r.bands) for r in nodes.collect()}
-    together = {i for i in range(0, 24, 2) if bands[i] & bands[i + 1]}
-    group = {r.doc_id: r.group_id for r in near_duplicates.near_copies(table).collect()}
-    assert {i for i in range(0, 24, 2) if group[i] == group[i + 1]} == together and len(together) > 6
+        rows.append((2 * i, " ".join(words)))
+        words[70] = words[100] = "changed"
+        rows.append((2 * i + 1, " ".join(words[:50] * 50 + words[50:])))
+    sets = [{*shingles(text)[0].tolist()} for _, text in rows]
+    assert all(0.8 <= len(a & b) / len(a | b) < 0.9 for a, b in zip(sets[::2], sets[1::2]))
+    group = {r.doc_id: r.group_id for r in near_duplicates.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(group[i] == group[i + 1] for i in range(0, 120, 2)) >= 59
 
 
 def test_links_left_equal_all_pairs_of_a_bucket(spark, monkeypatch):
