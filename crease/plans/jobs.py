@@ -21,12 +21,14 @@ from crease.operators import (
     batting,
     bowling,
     factors,
+    form,
     innings,
     insights,
     league,
     projection,
     quality,
     ratings,
+    revisions,
     seasons,
     squad,
     venues,
@@ -334,6 +336,20 @@ def partnership_runs(spark: SparkSession, root: str) -> DataFrame:
     return innings.partnership_runs(lg, read_table(spark, root, "non_strikers"))
 
 
+def score_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history of all delivery versions as a new table, and return how far each innings moved after match day."""
+    bbb, matches = _raw(spark, root, "ball_by_ball", "matches")
+    return revisions.score_revisions(_stored(revisions.delivery_history(bbb, matches), "delivery-history"), matches)
+
+
+def player_form(spark: SparkSession, root: str) -> DataFrame:
+    return form.player_form(clean(spark, root, "ball_by_ball", "matches", "wicket_taken", "player_match"))
+
+
+def key_contributors(spark: SparkSession, root: str) -> DataFrame:
+    return form.key_contributors(clean(spark, root, "ball_by_ball", "matches", "wicket_taken"))
+
+
 def innings_projection(spark: SparkSession, root: str) -> DataFrame:
     return projection.innings_projection(clean(spark, root, "ball_by_ball", "matches", "wicket_taken"))
 

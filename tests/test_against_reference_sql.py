@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from crease.operators import batting, bowling, factors, innings, league, quality, seasons, squad, venues
+from crease.operators import batting, bowling, factors, form, innings, league, quality, revisions, seasons, squad, venues
 from crease.plans import clean_sql
 from crease.plans.ingest import clean_feeds
 from crease.sources.league import read_league, read_table
@@ -60,6 +60,8 @@ ANALYSES = {
     "phase_rates_by_team": (league.phase_rates_by_team, None, league.PHASE_RATES_BY_TEAM_SQL),
     "player_career_summary": (league.player_career_summary, None, league.PLAYER_CAREER_SUMMARY_SQL),
     "match_timeline": (innings.match_timeline, None, innings.MATCH_TIMELINE_SQL),
+    "player_form": (form.player_form, None, form.PLAYER_FORM_SQL),
+    "key_contributors": (form.key_contributors, None, form.KEY_CONTRIBUTORS_SQL),
     "win_factors": (factors.win_factors, None, factors.WIN_FACTORS_SQL),
     "player_phase_figures": (league.player_phase_figures, None, league.PLAYER_PHASE_FIGURES_SQL),
 }
@@ -86,6 +88,12 @@ def test_partnerships_and_scorecards(spark, clean_samples, sample_root):
     _compare(innings.batting_cards(innings.deliveries_with_events(lg, ends), lg.player), con, innings.BATTING_CARDS_SQL)
 
 
+def test_score_revisions(spark, sample_root):
+    bbb, matches = (read_table(spark, sample_root, name) for name in ("ball_by_ball", "matches"))
+    found = revisions.score_revisions(revisions.delivery_history(bbb, matches), matches)
+    _compare(found, duckdb_over(sample_root), revisions.SCORE_REVISIONS_SQL)
+
+
 @pytest.mark.parametrize(
     "table, sql",
     [

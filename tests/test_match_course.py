@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from crease.operators import factors, innings, projection, ratings
+from crease.operators import factors, form, innings, projection, ratings, revisions
 from crease.sources.league import League
 from crease.sources.schemas import ALL_SCHEMAS, LEAGUE_SCHEMAS
 
@@ -198,3 +198,46 @@ def test_projection_beats_simple_forecasts_and_sees_no_later_delivery(spark):
 def test_no_projection_without_an_earlier_season(spark):
     lg = small_league(spark, matches=[match(1, 1)], ball_by_ball=[ball(1, 1, 1, 1, 4), ball(1, 1, 7, 1, 2), ball(1, 2, 7, 1, 1)])
     assert rows(projection.innings_projection(lg)) == [(1, 1, 4, None, 6)]
+
+
+def test_form_goes_on_over_seasons_and_idle_matches(spark):
+    # Player 11 scores 4, 0 (idle) and 6 in matches 1 to 3; match 4 has no delivery, and match 5 is in no clean match.
+    lg = small_league(
+        spark,
+        matches=[match(1, 1), match(2, 1), match(3, 1, season=2), match(4, None)],
+        player_match=[(i, 11, 1) for i in (1, 2, 3, 4, 5)],
+        ball_by_ball=[ball(1, 1, 1, 1, 4), ball(2, 1, 1, 1, 3, striker=12), ball(3, 1, 1, 1, 6), ball(3, 2, 1, 1, 1, striker=21, bowler=11), ball(5, 1, 1, 1, 2)],
+        wicket_taken=[(3, 2, 1, 1, 21, "bowled")],
+    )
+    assert [r[:2] + r[3:] for r in rows(form.player_form(lg, last=2))] == [
+        (11, 1, 1, 4, 0, 1, 4, 0),
+        (11, 2, 2, 4, 0, 2, 4, 0),
+        (11, 3, 2, 6, 1, 3, 10, 1),
+    ]
+
+
+def test_half_of_the_runs_is_exact(spark):
+    # 5 runs: 2, 2 and 1, so two batters are needed; nobody took a wicket.
+    lg = small_league(spark, matches=[match(1, 1)], ball_by_ball=[ball(1, 1, 1, i, r, striker=10 + i) for i, r in ((1, 2), (2, 2), (3, 1))])
+    assert rows(form.key_contributors(lg)) == [(1, 1, 5, 3, 2, 0, 0, 0), (1, 2, 0, 0, 0, 0, 1, 0)]
+
+
+def test_corrections_after_match_day(spark):
+    """A run added two days later, taken back on the fifth day while another delivery gains it, and an equal correction after that."""
+    days = [T0 + dt.timedelta(days=i) for i in range(8)]
+
+    def at(no, runs, day):
+        return (*ball(1, 1, 1, no, runs)[:-1], days[day])
+
+    bbb = table(spark, "ball_by_ball", [at(1, 4, 0), at(1, 4, 0), at(2, 0, 0), at(1, 5, 2), at(1, 4, 5), at(2, 1, 5), at(2, 1, 7), at(3, -1, 6)])
+    matches = table(spark, "matches", [match(1, 1)])
+    history = revisions.delivery_history(bbb, matches)
+    assert sorted((r["ball_id"], r["runs_scored"], r["valid_from"], r["valid_to"] or days[7]) for r in history.collect()) == [
+        (1, 4, days[0], days[2]),
+        (1, 4, days[5], days[7]),
+        (1, 5, days[2], days[5]),
+        (2, 0, days[0], days[5]),
+        (2, 1, days[5], days[7]),
+        (2, 1, days[7], days[7]),
+    ]
+    assert rows(revisions.score_revisions(history, matches)) == [(1, 1, 4, 2, 5, 2, days[2])]
