@@ -53,12 +53,12 @@ class NGrams:
     @staticmethod
     def of(texts: list[str]) -> NGrams:
         common = sorted({c for text in texts for c in text.lower() if c.isalpha()})
-        letters = np.zeros(0x110000, np.int64)
+        base = len(common) + 1
+        letters = np.zeros(0x110000, np.int32 if base ** max(ORDERS) < 1 << 31 else np.int64)
         for i, c in enumerate(common):
             for form in {c, c.upper()}:
                 if len(form) == 1:
                     letters[ord(form)] = 1 + i
-        base = len(common) + 1
         points, _, ends = laid_out(texts)
         known, tables = [], []
         for n in ORDERS:
