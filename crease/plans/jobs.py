@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.operators import (
     batting,
     bowling,
+    chases,
     factors,
+    flat,
     form,
     innings,
     insights,
@@ -354,6 +356,23 @@ def innings_projection(spark: SparkSession, root: str) -> DataFrame:
     return projection.innings_projection(clean(spark, root, "ball_by_ball", "matches", "wicket_taken"))
 
 
+def chase_chances(spark: SparkSession, root: str) -> DataFrame:
+    return chases.chase_chances(clean(spark, root, "ball_by_ball", "matches", "extra_runs", "wicket_taken"))
+
+
+def flat_deliveries(spark: SparkSession, root: str, season: int | None = None, target: str | None = None) -> DataFrame:
+    """Write the wide table of all deliveries and return it.
+
+    With a season, only its rows are made anew, replaced in the table at `target`
+    and returned.  Without a target, the table is a new one.
+    """
+    target = target or new_run_dir(spark, "flat-deliveries")
+    lg = clean(spark, root, "ball_by_ball", "matches", "extra_runs", "wicket_taken")
+    flat.write_flat(flat.flat_deliveries(lg, read_table(spark, root, "non_strikers"), season), target, season)
+    written = flat.read_flat(spark, target)
+    return written if season is None else written.where(written["season_id"] == season)
+
+
 # League-wide analyses.
 
 def win_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -364,6 +383,10 @@ def team_strength(spark: SparkSession, root: str) -> DataFrame:
     return ratings.team_strength(clean(spark, root, "matches"))
 
 
+def scoring_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.scoring_ratings(clean(spark, root, "ball_by_ball", "matches"))
+
+
 def season_standings(spark: SparkSession, root: str) -> DataFrame:
     return league.season_standings(clean(spark, root, "matches"))
 

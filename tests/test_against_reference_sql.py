@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from crease.operators import batting, bowling, factors, form, innings, league, quality, revisions, seasons, squad, venues
+from crease.operators import batting, bowling, factors, flat, form, innings, league, quality, revisions, seasons, squad, venues
 from crease.plans import clean_sql
 from crease.plans.ingest import clean_feeds
 from crease.sources.league import read_league, read_table
@@ -88,6 +88,11 @@ def test_partnerships_and_scorecards(spark, clean_samples, sample_root):
     _compare(innings.batting_cards(innings.deliveries_with_events(lg, ends), lg.player), con, innings.BATTING_CARDS_SQL)
 
 
+def test_flat_deliveries(spark, clean_samples, sample_root):
+    found = flat.flat_deliveries(clean_samples(sample_root), read_table(spark, sample_root, "non_strikers"))
+    _compare(found, duckdb_over(sample_root), flat.FLAT_DELIVERIES_SQL)
+
+
 def test_score_revisions(spark, sample_root):
     bbb, matches = (read_table(spark, sample_root, name) for name in ("ball_by_ball", "matches"))
     found = revisions.score_revisions(revisions.delivery_history(bbb, matches), matches)

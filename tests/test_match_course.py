@@ -6,10 +6,11 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crease.operators import factors, form, innings, projection, ratings, revisions
+from crease.operators import chases, factors, flat, form, innings, projection, ratings, revisions
 from crease.sources.league import League
 from crease.sources.schemas import ALL_SCHEMAS, LEAGUE_SCHEMAS
 
@@ -241,3 +242,81 @@ def test_corrections_after_match_day(spark):
         (2, 1, days[7], days[7]),
     ]
     assert rows(revisions.score_revisions(history, matches)) == [(1, 1, 4, 2, 5, 2, days[2])]
+
+
+def test_flat_deliveries_refresh_one_season(spark, scratch):
+    """Match 2 of season 2 is corrected and match 3 leaves that season; season 1 changes as well, but isn't refreshed."""
+    lg = small_league(
+        spark,
+        player=[(11, "One", None, "Right-hand bat", 7)],
+        bowling_style=[(7, "Legbreak")],
+        matches=[match(1, 1), match(2, 1, season=2), match(3, 1, season=2)],
+        ball_by_ball=[ball(i, 1, 1, 1, 4, bowler=11) for i in (1, 2, 3, 4)],
+        wicket_taken=[(2, 1, 1, 1, None, None)],
+    )
+    nobody = table(spark, "non_strikers", [])
+    flat.write_flat(flat.flat_deliveries(lg, nobody), f"{scratch}/flat")
+    shown = "match_id", "season_id", "runs_scored", "striker_name", "bowling_style", "is_wicket", "extra_runs"
+    before = [(1, 1, 4, "One", "Legbreak", False, 0), (2, 2, 4, "One", "Legbreak", True, 0), (3, 2, 4, "One", "Legbreak", False, 0), (4, None, 4, "One", "Legbreak", False, 0)]
+    assert rows(flat.read_flat(spark, f"{scratch}/flat").select(*shown)) == before
+
+    corrected = lg.with_tables(ball_by_ball=lg.ball_by_ball.withColumn("runs_scored", F.lit(6)), matches=lg.matches.where("match_id < 3"))
+    flat.write_flat(flat.flat_deliveries(corrected, nobody, season=2), f"{scratch}/flat", season=2)
+    assert rows(flat.read_flat(spark, f"{scratch}/flat").select(*shown)) == [before[0], (2, 2, 6, "One", "Legbreak", True, 0), before[3]]
+
+    # A season without any delivery left is empty afterwards; writing all seasons starts anew.
+    flat.write_flat(flat.flat_deliveries(corrected.with_tables(matches=lg.matches.where("match_id = 1")), nobody, season=2), f"{scratch}/flat", season=2)
+    assert rows(flat.read_flat(spark, f"{scratch}/flat").select(*shown)) == [before[0], before[3]]
+    flat.write_flat(flat.flat_deliveries(lg, nobody), f"{scratch}/flat")
+    assert rows(flat.read_flat(spark, f"{scratch}/flat").select(*shown)) == before
+
+
+def test_scoring_ratings_solve_the_least_squares(spark):
+    chance = random.Random(3)
+    # Batter 11 also bowls; match 3 has no venue, and match 4 is in no clean match.
+    games = [match(1, 1), match(2, 1)[:5] + (2,) + match(2, 1)[6:], match(3, 1)[:5] + (None,) + match(3, 1)[6:]]
+    balls = [ball(m, 1, o, b, chance.choice([0, 1, 4]) + (m == 2), striker=chance.choice([11, 12, 13]), bowler=chance.choice([11, 21])) for m in (1, 2, 3, 4) for o in range(1, 11) for b in range(1, 7)]
+    lg = small_league(spark, player=[(11, "One", None, "Right-hand bat", None)], venue=[(2, "Ground", None)], matches=games, ball_by_ball=balls)
+    found = {(r["role"], r["id"]): r for r in ratings.scoring_ratings(lg, penalty=5).collect()}
+
+    venue = {g[0]: g[5] for g in games}
+    keys = [[("batter", b[7]), ("bowler", b[8]), ("venue", venue.get(b[0]))] for b in balls]
+    ids = sorted({k for three in keys for k in three if k[1] is not None})
+    there = np.array([[float(i in three) for i in ids] for three in keys])
+    runs = np.array([b[9] for b in balls])
+    effects = np.linalg.solve(there.T @ there + 5 * np.eye(len(ids)), there.T @ (runs - runs.mean()))
+    assert set(found) == set(ids)
+    for i, effect, seen in zip(ids, effects, there.T):
+        assert found[i]["adjusted_runs"] == pytest.approx(runs.mean() + effect, rel=1e-3)
+        assert (found[i]["deliveries"], found[i]["raw_runs"]) == (seen.sum(), pytest.approx(runs[seen > 0].mean()))
+    assert (found["batter", 11]["name"], found["bowler", 11]["name"], found["venue", 2]["name"], found["venue", 1]["name"]) == ("One", "One", "Ground", None)
+    assert ratings.scoring_ratings(small_league(spark)).isEmpty()
+
+
+def test_chances_beat_the_share_of_successes_and_see_no_later_delivery(spark):
+    chance = random.Random(4)
+    season = {i: 1 + i // 60 for i in range(120)}
+    lg = small_league(
+        spark,
+        matches=[match(i, 1, season=s) for i, s in season.items()],
+        ball_by_ball=[b for i, s in season.items() for b in made_up_innings(chance, i, s)],
+        wicket_taken=[(i, 2, over, 1, 11, "bowled") for i in season for over in (3, 12)],
+    )
+    found = chases.chase_chances(lg).collect()
+    assert len(found) == 60 * 20 and {r["match_id"] for r in found} == set(range(60, 120))
+    assert all(0 <= r["chance"] <= 1 and (r["runs_needed"] > 0 or r["chance"] == 1) for r in found)
+    earlier = chases.chase_states(lg).where("season_id = 1 and over_id = 1").agg(F.avg(F.col("succeeded").cast("int"))).first()[0]
+    open_ = [r for r in found if r["runs_needed"]]
+    assert sum((r["chance"] - r["succeeded"]) ** 2 for r in open_) < 0.9 * sum((earlier - r["succeeded"]) ** 2 for r in open_)
+
+    cut = "not (match_id >= 60 and innings_no = 2 and over_id > 8)"
+    shorter = lg.with_tables(ball_by_ball=lg.ball_by_ball.where(cut), wicket_taken=lg.wicket_taken.where(cut), matches=lg.matches.withColumn("match_winner", F.lit(2)))
+    until = {(r["match_id"], r["over_id"]): r["chance"] for r in found if r["over_id"] <= 8}
+    assert until == {(r["match_id"], r["over_id"]): pytest.approx(r["chance"]) for r in chases.chase_chances(shorter).collect()}
+
+
+def test_chances_without_earlier_chases(spark):
+    first = [ball(1, 1, 1, 1, 4), ball(1, 2, 1, 1, 1), ball(1, 2, 2, 1, 4)]
+    lg = small_league(spark, matches=[match(1, 1), match(2, 1, season=2)], ball_by_ball=[*first, ball(2, 2, 1, 1, 1)])
+    assert rows(chases.chase_chances(lg)) == [(1, 1, 4, None, True), (1, 2, 0, 1.0, True)]
+    assert chases.chase_chances(small_league(spark)).isEmpty()
