@@ -30,7 +30,7 @@ from crease.llm.word_codec import codec, pieces
 CAPACITY = 4096
 END_ID = 1
 #: Words whose ids a task remembers, and pieces of text likewise.
-REMEMBERED_PIECES = 150_000
+REMEMBERED_PIECES = 350_000
 #: Pieces handed on at once: at the usual capacity, 16 MB of ids.
 PIECES = 1024
 #: A combination: lengths with their number in one sequence, and how many sequences it fills.
