@@ -5,6 +5,8 @@ source files do.  Groups of neighbouring lines of a sentence are classified by a
 logistic regression over their words and pairs of neighbouring words.  It learns
 the families from the wording of their usual notices, set among ordinary lines,
 a class "unknown" from notices of no family, and ordinary text from the corpus.
+Every sentence is judged; where all its wording together can't make a notice, its
+lines aren't tried one by one.
 How sure it must be is set on lines kept back from training.  The regression
 names a notice's family.  This holds if it is surer than it is of notices of no
 family, and if the notice shares enough wording with one of the family's usual
@@ -96,8 +98,6 @@ MENTIONS = [
 WORD = re.compile(r"[^\W_]+")
 #: What keeps a line from serving as ordinary text in training.
 NAMED = re.compile(r"licen[cs]e|permission|redistribut|rights[\W_]+reserved|copyright|©|public domain|proprietary|unauthori[sz]ed", re.IGNORECASE)
-#: Only texts with one of these, or with a rare word of a usual notice, are looked at closely.
-SIGNS = {"licen", "copyright", "©", "permission", "permitted", "distribut", "reserved", "domain", "proprietary", "confidential", "prohibit", "reproduc", "copying", "copied", "cc by", "cc-by"}
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[^\W\d_a-z])|(?<=[.!?])[\W_]{0,9}$")
 
 
@@ -144,9 +144,20 @@ class LicenseModel:
     weights: np.ndarray  # features, then the bias, by classes
     classes: list[str]
     sure: float  # the probability that a notice needs
-    signs: list[str]  # every notice has one of these
     known: float = 0.5  # the share of a notice's probability that its family needs
 
+    def __post_init__(self):
+        """For each feature, the most it can add to the log odds of a notice; `lacking` is what a notice needs of them in all."""
+        ordinary = self.classes.index(ORDINARY)
+        odds = np.delete(self.weights - self.weights[:, [ordinary]], ordinary, axis=1)
+        most = odds.max(axis=1)
+        self.evidence = {f: float(most[i]) for f, i in self.numbers.items() if most[i] > 0}
+        self.lacking = float(np.log(self.sure / (1 - self.sure)) - np.log(np.exp(odds[-1]).sum())) - 1e-9
+
+    def may_hold_notice(self, sentence: str) -> bool:
+        """False only if no part of the sentence can be a notice, as even its evidence for one, all taken together, is too little."""
+        return sum([self.evidence[f] for f in features(sentence) if f in self.evidence]) >= self.lacking
+
     def probabilities(self, paragraph: str) -> np.ndarray:
         own = [self.numbers[f] for f in features(paragraph) if f in self.numbers]
         z = self.weights[[*own, -1]].sum(axis=0)
@@ -170,18 +181,14 @@ class LicenseModel:
         notice = chances[: self.classes.index(ORDINARY)]
         return self.classes[int(notice.argmax())], float(notice.max() / notice.sum())
 
-    def signed(self, text: str) -> bool:
-        lower = text.lower()
-        return any(sign in lower for sign in self.signs)
-
     def sentence_notices(self, parts: list[tuple[int, str]]) -> list[tuple[int, str, float, float]]:
         """The notices of a sentence, each with its first line: the groups of neighbouring lines most like a usual notice."""
-        signed, words = [self.signed(part) for _, part in parts], [len(WORD.findall(part)) for _, part in parts]
+        words = [len(WORD.findall(part)) for _, part in parts]
         groups = []
         for start in range(len(parts)):
             end = start + 1
             while end <= len(parts) and (end == start + 1 or sum(words[start:end]) <= MOST_WORDS):
-                if any(signed[start:end]) and (found := self.notice(" ".join([part for _, part in parts[start:end]]))):
+                if found := self.notice(" ".join([part for _, part in parts[start:end]])):
                     known = found[0] != UNKNOWN
                     groups.append((not known, -found[2] if known else -found[1], end - start, start, found))
                 end += 1
@@ -203,9 +210,7 @@ class LicenseModel:
 
     def notices(self, text: str) -> list[dict]:
         """All notices of a text, with the number of their first line, from 0."""
-        if not self.signed(text):
-            return []
-        found = [n for parts in sentences(text) if self.signed(" ".join([part for _, part in parts])) for n in self.sentence_notices(parts)]
+        found = [n for parts in sentences(text) if self.may_hold_notice(" ".join([part for _, part in parts])) for n in self.sentence_notices(parts)]
         return [dict(zip(("paragraph", "family", "probability", "likeness"), n)) for n in found]
 
 
@@ -241,17 +246,13 @@ def fit(lines: list[str], copies: int = 40, steps: int = 300, seed: int = 7) ->
         p = np.exp(z - z.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
         weights -= 2.0 * (x.T @ ((p - own) * share.sum(axis=1, keepdims=True)) / len(classes) + 1e-5 * weights)
-    common = set().union(*(features(line) for line in ordinary))
-    rare = set().union(*(features(n) for notices in known.values() for n in notices)) - common.union(*map(features, MENTIONS))
-    signs = sorted({w for w in rare if w.isalpha() and len(w) >= 3} | SIGNS)
-    model = LicenseModel(numbers, weights, classes, 0.5, signs)
-    # As sure as for no line that was kept back, and half at least.
-    model.sure = min(0.95, max([0.5, *(1 - float(model.probabilities(line)[-1]) for line in kept_back)]))
+    model = LicenseModel(numbers, weights, classes, 0.5)
+    # Halfway between certain and the surest that it is of a line that was kept back.
+    sure = min(0.95, (1 + max([0.0, *(1 - float(model.probabilities(line)[-1]) for line in kept_back)])) / 2)
     # A family needs a larger share than it gets from notices of no family that were not trained on.
     others = [" ".join([w for w in notice.split() if chance.random() > 0.2]) for notice in OTHER_NOTICES for _ in range(copies)]
     wrong = sorted(share for name, share in (model.likeliest(model.probabilities(o)) for o in others) if name != UNKNOWN)
-    model.known = min(0.9, max([0.5, *wrong]))
-    return model
+    return LicenseModel(numbers, weights, classes, sure, min(0.9, max([0.5, *wrong])))
 
 
 def training_lines(docs: DataFrame, texts: int = 300, longest: int = 20_000) -> list[str]:

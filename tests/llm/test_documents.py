@@ -210,6 +210,23 @@ def test_notices_of_any_family_and_over_several_lines(text, want):
     assert [(n["paragraph"], n["family"]) for n in model.notices(text)] == want
 
 
+def test_no_sentence_with_a_notice_is_passed_over():
+    """Random wording of notices and ordinary text: where a sentence is passed over, none of its parts is a notice."""
+    model, chance = license_scan.fit(["Some text.", "More.", "The table by the window is free."]), random.Random(2)
+    notices = [n.split() for known in [*license_scan.NOTICES.values(), license_scan.OTHER_NOTICES, license_scan.MENTIONS] for n in known]
+    passed_over = 0
+    for _ in range(2000):
+        parts = []
+        for _ in range(chance.randint(1, 4)):
+            words = chance.choice(notices)
+            start = chance.randrange(len(words))
+            parts.append(" ".join([*words[start : start + chance.randint(1, 6)], *["some"] * chance.randint(0, 2)]))
+        if not model.may_hold_notice(" ".join(parts)):
+            passed_over += 1
+            assert model.sentence_notices(list(enumerate(parts))) == []
+    assert passed_over > 20
+
+
 def test_winnowing_keeps_the_rightmost_smallest_hash():
     chance = random.Random(4)
     for _ in range(50):
