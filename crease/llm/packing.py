@@ -2,9 +2,9 @@
 
 Only the lengths decide how pieces combine, and there are at most `capacity`
 of them.  So the plan is made from their histogram, whatever the corpus' size:
-for each length, from the longest down, look up one, two or three other
-lengths that fill the gap exactly and use that combination as often as the
-counts allow; place what remains by best fit.  The plan lists combinations
+for each length, from the longest down, look up in an index of sums one, two or
+three other lengths that fill the gap exactly and use that combination as often
+as the counts allow; place what remains by best fit.  The plan lists combinations
 with the number of sequences they fill.  Each piece then finds its place from
 its rank among the pieces of its length.
 """
@@ -106,19 +106,28 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     )
 
 
-class Lengths:
-    """Counts of pieces by length, indexed for sums: bit n of `there` tells whether length n is left."""
+class Sums:
+    """Counts of pieces by length, with an index from each sum to the pairs of lengths that make it.
+
+    A single length that makes a sum is found in `counts`; three lengths are one
+    of them and a pair that makes what it leaves.  Counts only fall, so pairs
+    that are used up leave the index for good.
+    """
 
     def __init__(self, counts: dict[int, int], capacity: int):
         self.counts, self.capacity = dict(counts), capacity
-        self.there = sum(1 << n for n in counts)
-        self.mirror = sum(1 << (capacity - n) for n in counts)  # bit n: length capacity - n is left
+        lengths = np.array(sorted(counts), np.int32)
+        self.there = np.isin(np.arange(capacity + 1), lengths)
+        shorter = [lengths[: np.searchsorted(lengths, min(n, capacity - n), side="right")] for n in lengths.tolist()]
+        longer = np.repeat(lengths, [len(s) for s in shorter])
+        sums = longer + np.concatenate([*shorter, lengths[:0]])
+        self.longer = longer[np.argsort(sums, kind="stable")]  # of each pair, by sum, then length
+        self.ends = np.cumsum(np.bincount(sums, minlength=capacity + 1))
+        self.starts = np.concatenate([[0], self.ends[:-1]])
 
     def take(self, length: int, number: int) -> None:
         self.counts[length] -= number
-        if not self.counts[length]:
-            self.there ^= 1 << length
-            self.mirror ^= 1 << (self.capacity - length)
+        self.there[length] = self.counts[length] > 0
 
     def enough(self, lengths: list[int]) -> int:
         """How many times the combination can be taken."""
@@ -126,14 +135,13 @@ class Lengths:
 
     def pair(self, total: int, *others: int) -> list[int] | None:
         """Two lengths that add up to `total` and can be taken along with `others`."""
-        both = self.there & (self.mirror >> (self.capacity - total)) if total > 0 else 0
-        while both:
-            longer = both.bit_length() - 1
-            if 2 * longer < total:
-                return None
-            if self.enough([*others, longer, total - longer]):
-                return [longer, total - longer]
-            both ^= 1 << longer
+        start, end = self.starts[total], self.ends[total]
+        longer = self.longer[start:end]
+        left = np.flatnonzero(self.there[longer] & self.there[total - longer])
+        self.ends[total] = start + left[-1] + 1 if len(left) else start
+        for n in map(int, longer[left[::-1]]):
+            if self.enough([*others, n, total - n]):
+                return [n, total - n]
         return None
 
     def filling(self, length: int) -> list[int] | None:
@@ -143,14 +151,12 @@ class Lengths:
             return [gap] if gap else []
         if found := self.pair(gap, length):
             return found
-        left = self.there & ((1 << gap) - 1)
-        while left:
-            first = left.bit_length() - 1
+        paired = (self.ends > self.starts)[gap:0:-1]  # whether a pair makes what each length leaves of the gap
+        for first in np.flatnonzero(self.there[:gap] & paired)[::-1].tolist():
             if 3 * first < gap:  # the longest of three is a third at least
                 return None
             if self.enough([length, first]) and (found := self.pair(gap - first, length, first)):
                 return [first, *found]
-            left ^= 1 << first
         return None
 
 
@@ -160,7 +166,7 @@ def grouped(lengths: list[int]) -> list[tuple[int, int]]:
 
 def combinations(counts: dict[int, int], capacity: int = CAPACITY) -> Iterator[Combination]:
     """Combinations of lengths that use up `counts`: exact fillings first, then best fit."""
-    left = Lengths({n: c for n, c in counts.items() if c}, capacity)
+    left = Sums({n: c for n, c in counts.items() if c}, capacity)
     rest: list[tuple[int, int]] = []
     for length in sorted(left.counts, reverse=True):
         while left.counts[length]:

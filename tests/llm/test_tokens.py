@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -103,6 +104,22 @@ def test_plan_fills_exactly_where_lengths_allow():
     assert sum(times for _, times in packing.combinations({7: 3, 3: 1, 2: 2, 1: 2}, 10)) == 3
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_a_filling_is_found_whenever_there_is_one(seed):
+    chance = random.Random(seed)
+    capacity = chance.choice([12, 40])
+    counts = {chance.randint(1, capacity): chance.choice([1, 1, 2, 3]) for _ in range(chance.randint(1, 9))}
+    sums = packing.Sums(counts, capacity)
+    for length in sorted(counts, reverse=True):
+        left = [n for n, c in sums.counts.items() for _ in range(c - (n == length))]
+        exact = any(sum(own) == capacity - length for k in range(4) for own in itertools.combinations(left, k))
+        found = sums.filling(length)
+        assert (found is not None) == exact
+        if found is not None:
+            assert sum(found) == capacity - length and sums.enough([length, *found])
+        sums.take(length, 1)
+
+
 def test_packed_pieces_are_whole_and_gapless(docs):
     library = Tokenizer.from_file(path("word_bpe_49k.json"))
     rows = packing.packed(docs, path("word_bpe_49k.json"), capacity=1000).collect()
