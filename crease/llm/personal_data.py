@@ -228,6 +228,11 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def number_of(spans: str, kind: int) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind))
+
+
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """The personal data in every document of a corpus folder.
 
@@ -235,5 +240,5 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     and `spans`, all that was found.
     """
     found = personal_data(read_table(spark, root, "documents"))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [number_of("known", kind).cast("long").alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -130,6 +130,14 @@ def test_surroundings_reveal_unusual_forms(spark):
     assert all(len(spans[i][0]) == 1 for i in range(20))
 
 
+def test_counts_are_by_kind(spark, scratch):
+    # Made-up addresses and numbers; 4111 1111 1111 1111 is a well-known test number.
+    rows = [(1, "ann@example.org and bob@example.org, 10.0.0.1", None), (2, "4111 1111 1111 1111 or +99 555 0100 22", None), (3, None, None)]
+    documents(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    found = personal_data.document_personal_data(spark, scratch).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, 1, 0, 0), (2, 0, 0, 1, 1), (3, 0, 0, 0, 0)]
+
+
 def test_no_documents_no_personal_data(spark):
     assert personal_data.personal_data(documents(spark, [])).isEmpty()
 
