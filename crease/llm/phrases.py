@@ -261,7 +261,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
         F.explode(F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), parts_of)))).alias("phrase"),
     )
     within = longer.groupBy("lang", "phrase").agg(F.max("f").alias("longest_f"))
-    left = phrases.join(within, ["lang", "phrase"], "left").where(F.expr("longest_f is null or 100 * longest_f < 80 * f"))
+    # All parts of all phrases are far more than the files that hold the phrases, so they are not broadcast.
+    left = phrases.join(within.hint("merge"), ["lang", "phrase"], "left").where(F.expr("longest_f is null or 100 * longest_f < 80 * f"))
 
     cut = left.select("lang", "phrase", F.col("f").alias("a"), "w", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")).select(
         "lang", "phrase", "a", "k", part(1, F.col("k")).alias("first"), part(F.col("k") + 1, F.size("w")).alias("rest")

@@ -69,8 +69,10 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: list[str], by: str, how:
     """Join `rows` to `lookup`, whose keys are unique, where a single key may hold a large part of `rows`.
 
     Each key's rows are dealt to `shares` tasks by a hash of the column `by`;
-    the matching row of `lookup` goes to all of them.
+    the matching row of `lookup` goes to all of them.  The copies are never
+    broadcast: Spark judges them by the size of the files behind `lookup`, which
+    are far smaller.
     """
     dealt = rows.withColumn("_share", F.pmod(F.hash(by), F.lit(shares)))
     copies = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    return dealt.join(copies, [*on, "_share"], how).drop("_share")
+    return dealt.join(copies.hint("merge"), [*on, "_share"], how).drop("_share")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from crease.llm import periodic_runs, personal_data, phrases
+from crease.llm.tables import spread_join
 
 SCHEMA = "doc_id long, text string, lang string, chunk string, n long, value string, words int"
 
@@ -59,6 +60,13 @@ def test_collocations_equal_counting_every_phrase(spark, seed):
     assert len(found) > 60
 
 
+def test_copies_of_a_lookup_are_not_broadcast(spark, scratch):
+    spark.range(7).toDF("key").write.parquet(f"{scratch}/lookup")
+    joined = spread_join(spark.range(100).selectExpr("id", "id % 7 AS key"), spark.read.parquet(f"{scratch}/lookup"), ["key"], "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 100
+
+
 def test_no_documents_no_collocations(spark):
     assert phrases.collocations(documents(spark, [])).isEmpty()
 
