@@ -197,24 +197,26 @@ def ingest_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> Cleaned:
     )
 
 
-def _known_delivery_keys(feed: DataFrame, ball_by_ball: DataFrame) -> DataFrame:
-    """The feed's delivery keys that ball_by_ball has, marked `_known`.
+def _with_known(feed: DataFrame, ball_by_ball: DataFrame) -> DataFrame:
+    """The feed's rows with `_known`: true if ball_by_ball has their delivery, else false or NULL.
 
-    Only deliveries that the much smaller feed names are made distinct.
+    The deliveries of an over are one row with a bit for each ball (64 to a
+    row), so a sixth of the rows are shuffled, and none has to fit in memory.
     """
-    named = ball_by_ball.select(*DELIVERY_KEY).join(feed.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi")
-    return named.distinct().withColumn("_known", F.lit(True))
+    block, bit = F.expr("shiftright(ball_id, 6)"), F.expr("shiftleft(1L, ball_id & 63)")
+    over = [*DELIVERY_KEY[:-1], "_block"]
+    recorded = ball_by_ball.withColumn("_block", block).groupBy(*over).agg(F.bit_or(bit).alias("_balls"))
+    return feed.withColumn("_block", block).join(recorded, over, "left").withColumn("_known", F.col("_balls").bitwiseAND(bit) != 0).drop("_block", "_balls")
 
 
 def ingest_wickets(wicket_taken: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
     """Distinct dismissals with a normalised kind; orphans are quarantined.
 
-    One outer join against the delivery keys marks every dismissal known or
+    One outer join against the deliveries marks every dismissal known or
     not; both outputs are filters of that marked table.
     """
-    keys = _known_delivery_keys(wicket_taken, ball_by_ball)
     checked = (
-        wicket_taken.join(keys, DELIVERY_KEY, "left")
+        _with_known(wicket_taken, ball_by_ball)
         .withColumn("reason", _first_reason((F.col("_known"), "no such delivery")))
         .drop("_known")
         .select(*_columns(WICKET_TAKEN), "reason")
@@ -232,8 +234,7 @@ def ingest_wickets(wicket_taken: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
 
 def ingest_extras(extra_runs: DataFrame, ball_by_ball: DataFrame) -> Cleaned:
     """Distinct extras with a normalised type; orphan or negative extras are quarantined."""
-    keys = _known_delivery_keys(extra_runs, ball_by_ball)
-    checked = extra_runs.join(keys, DELIVERY_KEY, "left").withColumn(
+    checked = _with_known(extra_runs, ball_by_ball).withColumn(
         "reason",
         _first_reason(
             (F.col("_known"), "no such delivery"),

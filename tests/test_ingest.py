@@ -135,3 +135,16 @@ def test_a_column_of_another_type_fails_the_load(spark, scratch):
 def test_column_names_in_other_case_still_load(spark, scratch):
     spark.createDataFrame([(1, "North")], "City_ID long, CITY_NAME string").write.parquet(f"{scratch}/city.parquet")
     assert [tuple(r) for r in read_table(spark, scratch, "city").collect()] == [(1, "North")]
+
+
+def test_dismissals_are_known_by_any_ball_number_and_never_broadcast(spark, scratch):
+    balls = [(1, 1, 1, ball, 2, 3, 1, 5, 6, 0, T0) for ball in (1, 63, 64, 130, -1)]
+    outs = [(1, 1, 1, ball, 5, "bowled") for ball in (1, 2, 63, 64, 65, 128, 130, -1, -65, None)] + [(1, 2, 1, 1, 5, "bowled")]
+    spark.createDataFrame(balls, BALL_BY_BALL).write.parquet(f"{scratch}/balls")
+    spark.createDataFrame(outs, WICKET_TAKEN).write.parquet(f"{scratch}/outs")
+    deliveries, wickets = (spark.read.schema(s).parquet(f"{scratch}/{n}") for s, n in ((BALL_BY_BALL, "balls"), (WICKET_TAKEN, "outs")))
+    result = ingest_wickets(wickets, deliveries)
+    assert sorted((r.innings_no, r.ball_id) for r in result.kept.collect()) == [(1, -1), (1, 1), (1, 63), (1, 64), (1, 130)]
+    assert result.quarantined.count() == 6
+    plan = result.kept._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" not in plan and "BuildLeft" not in plan
