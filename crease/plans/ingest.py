@@ -173,23 +173,25 @@ def check_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> DataFrame:
 def latest_version(deliveries: DataFrame) -> DataFrame:
     """One row per delivery key: the version with the latest recorded_at.
 
-    Every column besides the key is taken from that version.  A hash
-    aggregate with max_by per column keeps map-side combining (no sort) and,
-    after a join on match_id, reuses that shuffle because the match is part
-    of the delivery key.
+    Every column besides the key is taken from that version.  Hardly any
+    delivery has several versions, so combining them before the shuffle would
+    only make rows wider: give rows that are partitioned by match, which is
+    part of the key, and they are not shuffled again.  The result is sorted by
+    key within each partition, which keeps written files small.
     """
     others = [c for c in deliveries.columns if c not in DELIVERY_KEY and c != "recorded_at"]
     latest = deliveries.groupBy(*DELIVERY_KEY).agg(
-        *[F.max_by(F.col(c), F.col("recorded_at")).alias(c) for c in others],
+        F.max_by(F.struct(*others), F.col("recorded_at")).alias("latest"),
         F.max("recorded_at").alias("recorded_at"),
     )
-    return latest.select(*deliveries.columns)
+    return latest.select(*[F.col(f"latest.{c}").alias(c) if c in others else F.col(c) for c in deliveries.columns])
 
 
 def ingest_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> Cleaned:
     """The clean delivery table: valid rows only, latest version per delivery key."""
     checked = check_deliveries(ball_by_ball, matches)
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    by_match = check_deliveries(ball_by_ball.repartition("match_id"), matches)
+    valid = by_match.where(F.col("reason").isNull()).drop("reason")
     return Cleaned(
         kept=latest_version(valid),
         quarantined=checked.where(F.col("reason").isNotNull()),

@@ -50,7 +50,7 @@ def delivery_paths(out_dir: str) -> dict[str, str]:
 
 
 def _merge_latest(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    return latest_version(existing.unionByName(updates))
+    return latest_version(existing.unionByName(updates).repartition("match_id"))
 
 
 def apply_delivery_batch(

@@ -78,7 +78,7 @@ def _merge_distinct(existing: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _merge_latest(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    return latest_version(existing.unionByName(updates))
+    return latest_version(existing.unionByName(updates).repartition("match_id"))
 
 
 def _merge_replace(existing: DataFrame, updates: DataFrame) -> DataFrame:

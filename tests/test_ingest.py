@@ -148,3 +148,12 @@ def test_dismissals_are_known_by_any_ball_number_and_never_broadcast(spark, scra
     assert result.quarantined.count() == 6
     plan = result.kept._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" not in plan and "BuildLeft" not in plan
+
+
+def test_deliveries_are_shuffled_once_and_by_match(spark, scratch):
+    balls = [(1, 1, 1, ball, 2, 3, 1, 5, 6, runs, dt.datetime(2020, 1, day)) for ball in (1, 2) for runs, day in ((0, 1), (4, 2))]
+    match = [(1, 1, dt.date(2020, 1, 1), 2, 3, None, 2, "bat", 2)]
+    result = ingest_deliveries(spark.createDataFrame(balls, BALL_BY_BALL), spark.createDataFrame(match, MATCHES))
+    assert sorted((r.ball_id, r.runs_scored) for r in result.kept.collect()) == [(1, 4), (2, 4)]
+    shuffles = [line for line in result.kept._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and all("hashpartitioning(match_id" in line and "innings_no" not in line for line in shuffles)
