@@ -67,7 +67,9 @@ def dismissed(lg: League) -> DataFrame:
     """The deliveries with a dismissal, each with its player_out and kind_out: read where they are stored, else joined."""
     if lg.dismissals is not None:
         return lg.dismissals
-    joined = lg.ball_by_ball.join(lg.wicket_taken.select(*DELIVERY_KEY, "player_out", "kind_out"), DELIVERY_KEY)
+    # All dismissals of a long history are too many to broadcast, however small their files.
+    wickets = lg.wicket_taken.select(*DELIVERY_KEY, "player_out", "kind_out").hint("merge")
+    joined = lg.ball_by_ball.join(wickets, DELIVERY_KEY)
     return joined.select(*lg.ball_by_ball.columns, "player_out", "kind_out")
 
 
