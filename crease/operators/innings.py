@@ -19,11 +19,11 @@ from crease.sources.schemas import DELIVERY_KEY
 from crease.sources.sinks import write_new_table
 
 
-def deliveries_with_events(lg: League, non_strikers: DataFrame | None = None) -> DataFrame:
+def deliveries_with_events(lg: League, non_strikers: DataFrame | None = None, count_only: bool = False) -> DataFrame:
     """One row per delivery: its key, striker, non_striker, bowler, runs_scored, extra_runs and dismissals.
 
     `extra_runs` is 0 without extras, and `dismissals` lists player_out and
-    kind_out.  Extras, dismissals and non-strikers of unknown deliveries are
+    kind_out, or is their number with `count_only`, which needs far less memory.  Extras, dismissals and non-strikers of unknown deliveries are
     left out; repeated rows of `non_strikers` count once.  The result is
     partitioned by match.
     """
@@ -47,7 +47,7 @@ def deliveries_with_events(lg: League, non_strikers: DataFrame | None = None) ->
             F.max("bowler").alias("bowler"),
             F.max("runs_scored").alias("runs_scored"),
             F.coalesce(F.sum("extra_runs"), F.lit(0)).alias("extra_runs"),
-            F.collect_list("dismissal").alias("dismissals"),
+            (F.count if count_only else F.collect_list)("dismissal").alias("dismissals"),
         )
         .where(F.col("runs_scored").isNotNull())
     )
@@ -65,8 +65,8 @@ def match_timeline(lg: League) -> DataFrame:
     ball_runs = (F.col("runs_scored") + F.col("extra_runs")).cast("long")
     first_total = F.sum(F.when(F.col("innings_no") == 1, F.col("ball_runs"))).over(Window.partitionBy("match_id"))
     course = (
-        deliveries_with_events(lg)
-        .select(*DELIVERY_KEY, ball_runs.alias("ball_runs"), F.size("dismissals").alias("outs"))
+        deliveries_with_events(lg, count_only=True)
+        .select(*DELIVERY_KEY, ball_runs.alias("ball_runs"), F.col("dismissals").alias("outs"))
         .withColumn("score", F.sum("ball_runs").over(so_far))
         .withColumn("wickets", F.sum("outs").over(so_far))
         .withColumn("first_total", first_total)

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crease.operators import chases, factors, flat, form, innings, projection, ratings, revisions
+from crease.functions import relations
+from crease.operators import batting, chases, factors, flat, form, innings, projection, quality, ratings, revisions
 from crease.sources.league import League
 from crease.sources.schemas import ALL_SCHEMAS, LEAGUE_SCHEMAS
 
@@ -320,3 +321,12 @@ def test_chances_without_earlier_chases(spark):
     lg = small_league(spark, matches=[match(1, 1), match(2, 1, season=2)], ball_by_ball=[*first, ball(2, 2, 1, 1, 1)])
     assert rows(chases.chase_chances(lg)) == [(1, 1, 4, None, True), (1, 2, 0, 1.0, True)]
     assert chases.chase_chances(small_league(spark)).isEmpty()
+
+
+def shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+
+
+def test_timeline_only_counts_dismissals(lg):
+    assert "collect_list" not in innings.match_timeline(lg)._jdf.queryExecution().executedPlan().toString()
