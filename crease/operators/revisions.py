@@ -17,9 +17,18 @@ def delivery_history(ball_by_ball: DataFrame, matches: DataFrame) -> DataFrame:
     A version holds from its recorded_at to that of the next one; valid_to is
     NULL for the last.  Exact repeats are one version.  The state at a moment
     is thus what a filter on the two columns leaves.
+
+    Rows are shuffled once, by match; all else happens where they are.
     """
-    versions = check_deliveries(ball_by_ball, matches).where("reason is null").drop("reason").dropDuplicates([*DELIVERY_KEY, "recorded_at"])
     by_time = Window.partitionBy(*DELIVERY_KEY).orderBy("recorded_at")
+    # Repeats share the rank of their first row.
+    versions = (
+        check_deliveries(ball_by_ball.repartition("match_id"), matches)
+        .where("reason is null")
+        .withColumn("repeat", F.row_number().over(by_time) != F.rank().over(by_time))
+        .where(~F.col("repeat"))
+        .drop("reason", "repeat")
+    )
     return versions.select("*", F.col("recorded_at").alias("valid_from"), F.lead("recorded_at").over(by_time).alias("valid_to"))
 
 
@@ -28,7 +37,9 @@ def score_revisions(history: DataFrame, matches: DataFrame) -> DataFrame:
 
     settled_at is the last moment at which either figure changed.  Corrections
     that leave the runs as they were, or cancel out at one moment, are no change.
+    The history is shuffled once, by match.
     """
+    history = history.select(*DELIVERY_KEY, "runs_scored", "valid_from", "valid_to").repartition("match_id")
     by_time = Window.partitionBy(*DELIVERY_KEY).orderBy("valid_from")
     runs, before = F.col("runs_scored"), F.lag("runs_scored").over(by_time)
     # Compared as numbers, so that the session's time zone plays no part.

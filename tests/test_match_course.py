@@ -330,3 +330,12 @@ def shuffles(df):
 
 def test_timeline_only_counts_dismissals(lg):
     assert "collect_list" not in innings.match_timeline(lg)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_goes_to_its_match_once_and_drops_repeats(spark):
+    later = (*ball(1, 1, 1, 1, 4)[:-1], T0 + dt.timedelta(days=1))
+    balls, matches = table(spark, "ball_by_ball", [ball(1, 1, 1, 1, 0), ball(1, 1, 1, 1, 0), later, later]), table(spark, "matches", [match(1, 1)])
+    history = revisions.delivery_history(balls, matches)
+    assert sorted((r.runs_scored, r.valid_to is None) for r in history.collect()) == [(0, False), (4, True)]
+    for df in (history, revisions.score_revisions(table(spark, "ball_by_ball", []).selectExpr("*", "recorded_at AS valid_from", "recorded_at AS valid_to"), matches)):
+        assert shuffles(df) and all("innings_no" not in keys for keys in shuffles(df))
