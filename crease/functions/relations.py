@@ -67,10 +67,13 @@ def dismissed(lg: League) -> DataFrame:
     """The deliveries with a dismissal, each with its player_out and kind_out: read where they are stored, else joined."""
     if lg.dismissals is not None:
         return lg.dismissals
-    # All dismissals of a long history are too many to broadcast, however small their files.
-    wickets = lg.wicket_taken.select(*DELIVERY_KEY, "player_out", "kind_out").hint("merge")
-    joined = lg.ball_by_ball.join(wickets, DELIVERY_KEY)
-    return joined.select(*lg.ball_by_ball.columns, "player_out", "kind_out")
+    # All dismissals of a long history are too many to broadcast, however small their files.  A match has few,
+    # so they join as its list: deliveries sent to their match keep their stored order, and take less room.
+    place = [c for c in DELIVERY_KEY if c != "match_id"]
+    outs = lg.wicket_taken.groupBy("match_id").agg(F.collect_list(F.struct(*place, "player_out", "kind_out")).alias("_outs"))
+    own = F.filter("_outs", lambda out: (out["innings_no"] == F.col("innings_no")) & (out["over_id"] == F.col("over_id")) & (out["ball_id"] == F.col("ball_id")))
+    named = F.transform(own, lambda out: F.struct(out["player_out"].alias("player_out"), out["kind_out"].alias("kind_out")))
+    return lg.ball_by_ball.join(outs.hint("merge"), "match_id").select(*lg.ball_by_ball.columns, F.inline(named))
 
 
 def balls_and_wickets(lg: League, counts: Column) -> DataFrame:

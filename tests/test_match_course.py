@@ -339,3 +339,11 @@ def test_history_goes_to_its_match_once_and_drops_repeats(spark):
     assert sorted((r.runs_scored, r.valid_to is None) for r in history.collect()) == [(0, False), (4, True)]
     for df in (history, revisions.score_revisions(table(spark, "ball_by_ball", []).selectExpr("*", "recorded_at AS valid_from", "recorded_at AS valid_to"), matches)):
         assert shuffles(df) and all("innings_no" not in keys for keys in shuffles(df))
+
+
+def test_dismissals_join_their_match(spark):
+    outs = [(1, 1, 1, 1, 11, "bowled"), (1, 1, 1, 1, None, None), (1, 2, 1, 1, 12, "caught"), (2, 1, 1, 1, 13, "lbw")]
+    lg = small_league(spark, ball_by_ball=[ball(1, 1, 1, 1, 0), ball(1, 1, 1, 2, 1)], wicket_taken=outs)
+    found = relations.dismissed(lg)
+    assert rows(found.select("ball_id", "player_out", "kind_out")) == [(1, 11, "bowled"), (1, None, None)]
+    assert shuffles(found) and all("innings_no" not in keys for keys in shuffles(found))
