@@ -347,3 +347,11 @@ def test_dismissals_join_their_match(spark):
     found = relations.dismissed(lg)
     assert rows(found.select("ball_id", "player_out", "kind_out")) == [(1, 11, "bowled"), (1, None, None)]
     assert shuffles(found) and all("innings_no" not in keys for keys in shuffles(found))
+
+
+def test_extras_of_the_first_season_are_never_broadcast(spark):
+    lg = small_league(spark, matches=[match(1, 1)], ball_by_ball=[ball(1, 1, 1, 1, 4)], extra_runs=[(1, 1, 1, 1, "noballs", 1)])
+    total = batting.first_season_runs(lg, team=1)
+    assert rows(total) == [(5,)]
+    joins = [line for line in total._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
