@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.sources.league import League
@@ -65,20 +65,25 @@ def delivery_quality_report(ball_by_ball: DataFrame, matches: DataFrame) -> Data
     keys with two or more distinct rows; late_rows the rows logged on a UTC
     date after the match date (NULL for an unknown match).
 
-    The rows are shuffled once by match; counting copies, versions and keys all
-    run on that partitioning.  Late rows are summed per match and day before
-    their shuffle.
+    The rows are shuffled once by match and sorted there, so that copies and
+    versions are counted row by row, without holding the deliveries of a
+    partition in memory.  Late rows are summed per match and day before their
+    shuffle.
     """
-    columns = [f.name for f in BALL_BY_BALL.fields]
-    per_row = ball_by_ball.repartition("match_id").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = per_row.groupBy(*DELIVERY_KEY).agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions")
-    )
-    per_match = per_key.groupBy("match_id").agg(
-        F.sum("rows").cast("long").alias("raw_rows"),
-        F.count(F.lit(1)).alias("deliveries"),
-        (F.sum("rows") - F.sum("versions")).cast("long").alias("repeated_rows"),
-        F.count_if(F.col("versions") >= 2).alias("corrected_keys"),
+    others = [f.name for f in BALL_BY_BALL.fields if f.name not in DELIVERY_KEY]
+    versions = Window.partitionBy(*DELIVERY_KEY).orderBy(*others)
+    row, rank, version = F.col("_row"), F.col("_rank"), F.col("_version")
+    per_match = (
+        ball_by_ball.repartition("match_id")
+        .select("match_id", F.row_number().over(versions).alias("_row"), F.rank().over(versions).alias("_rank"), F.dense_rank().over(versions).alias("_version"))
+        .groupBy("match_id")
+        .agg(
+            F.count(F.lit(1)).alias("raw_rows"),
+            F.count_if(row == 1).alias("deliveries"),
+            # Equal rows share the rank of their first copy.
+            F.count_if(row != rank).alias("repeated_rows"),
+            F.count_if((version == 2) & (row == rank)).alias("corrected_keys"),
+        )
     )
     per_day = ball_by_ball.groupBy("match_id", utc_date(F.col("recorded_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("rows")

@@ -355,3 +355,12 @@ def test_extras_of_the_first_season_are_never_broadcast(spark):
     assert rows(total) == [(5,)]
     joins = [line for line in total._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_quality_report_counts_versions_without_grouping_rows(spark):
+    first, second = ball(1, 1, 1, 1, 0), ball(1, 1, 1, 1, 4)
+    feed = table(spark, "ball_by_ball", [first, first, second, second, second, ball(1, 1, 1, 2, 1), ball(1, 1, 1, 3, 1), ball(1, 1, 1, 3, 1)])
+    report = quality.delivery_quality_report(feed, table(spark, "matches", [match(1, 1)]))
+    assert rows(report) == [(1, 8, 3, 4, 1, 0)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(keys=" in line and "ball_id" in line.split("functions=")[0]]
