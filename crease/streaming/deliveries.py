@@ -26,8 +26,8 @@ from crease.sources.league import read_table, read_table_stream
 from crease.sources.schemas import BALL_BY_BALL
 from crease.sources.sinks import new_run_dir
 from crease.streaming.upsert import (
-    FILES_PER_BATCH,
     PARTITION,
+    files_per_batch,
     last_waiting,
     read_partitioned,
     stream_id,
@@ -63,20 +63,12 @@ def apply_delivery_batch(
     """
     paths = {name: path if name == "table" else f"{path}/stream={stream}" for name, path in delivery_paths(out_dir).items()}
     rows = with_waiting(spark, batch.select(*BALL_BY_BALL.fieldNames()), matches, paths["waiting"], batch_id)
-    checked = check_deliveries(rows, matches).persist()
-    try:
-        (
-            checked.where(F.col("reason").isNotNull())
-            .write.mode("overwrite")
-            .parquet(f"{paths['quarantine']}/batch={batch_id}")
-        )
-        valid = checked.where(F.col("reason").isNull()).drop("reason")
-        updates = with_match_date(latest_version(valid), matches)
-        upsert_batch(
-            spark, updates, paths["table"], paths["staging"], batch_id, CLEAN_DELIVERIES, _merge_latest
-        )
-    finally:
-        checked.unpersist()
+    # Read again for each use: a batch may be a whole archive, too large to keep.
+    checked = check_deliveries(rows, matches)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{paths['quarantine']}/batch={batch_id}")
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    updates = with_match_date(valid, matches)  # merging keeps the latest version
+    upsert_batch(spark, updates, paths["table"], paths["staging"], batch_id, CLEAN_DELIVERIES, _merge_latest)
 
 
 def read_clean_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -101,7 +93,7 @@ def start_delivery_ingest(
     root: str,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = FILES_PER_BATCH,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Start the streaming upsert of a league folder's delivery feed; returns the StreamingQuery.
@@ -109,7 +101,7 @@ def start_delivery_ingest(
     New files of the feed, and new matches, are picked up as they land.  With `available_now`
     the query processes what is there and stops.
     """
-    stream = read_table_stream(spark, root, "ball_by_ball", max_files_per_trigger)
+    stream = read_table_stream(spark, root, "ball_by_ball", files_per_batch(max_files_per_trigger, available_now))
     writer = (
         stream.writeStream.foreachBatch(
             lambda batch, batch_id: apply_delivery_batch(

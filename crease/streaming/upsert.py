@@ -37,12 +37,21 @@ from crease.sources.sinks import list_dirs, path_exists, remove_own
 
 # Tables are partitioned by the week of the match (the Monday it starts).
 PARTITION = "match_week"
-# Files of a feed that one micro-batch reads, unless the caller says otherwise.
+# Files of a feed that one micro-batch of a stream that keeps running reads, unless the caller says otherwise.
 FILES_PER_BATCH = 64
 # The staging folder that this process wrote last for each table.
 _STAGED: dict[str, str] = {}
 
 
+def files_per_batch(asked: int | None, available_now: bool) -> int | None:
+    """How many files a micro-batch reads; None is all there are.
+
+    A stream that catches up and stops merges all files at once unless the caller
+    says otherwise: in several batches, it would rewrite the same weeks for each.
+    """
+    return asked or (None if available_now else FILES_PER_BATCH)
+
+
 def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
     """The id that a stream keeps in its checkpoint, however often it restarts."""
     return json.loads(spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()[0])["id"]
@@ -58,7 +67,7 @@ def with_waiting(spark: SparkSession, batch: DataFrame, matches: DataFrame, wait
     before, own = (f"{waiting_root.rstrip('/')}/batch={n}" for n in (batch_id - 1, batch_id))
     if _complete(spark, before):
         batch = batch.unionByName(spark.read.schema(batch.schema).parquet(before))
-    known = matches.select("match_id").distinct()
+    known = matches.select("match_id")
     batch.join(known, "match_id", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(own)
     return batch.join(known, "match_id", "left_semi").select(*batch.columns)
 

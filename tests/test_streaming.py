@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from crease.plans import clean_sql
 from crease.plans.ingest import ingest_deliveries
 from crease.sources.league import read_table
+from crease.sources.sinks import list_dirs
 from crease.streaming import deliveries as stream_deliveries
 from crease.streaming import scoreboard
 from tests.conftest import duckdb_over, league_folder, normalised
@@ -116,3 +117,12 @@ def test_new_checkpoint_and_late_match_lose_nothing(spark, scratch):
     con = duckdb_over(source)
     assert normalised(got.collect()) == normalised(con.execute(clean_sql.INGEST_DELIVERIES_SQL).fetchall())
     assert normalised(scores.collect()) == normalised(con.execute(scoreboard.LIVE_INNINGS_SCORES_SQL).fetchall())
+
+
+def test_catching_up_merges_all_files_at_once(spark, scratch):
+    league, out = f"{scratch}/league", f"{scratch}/out"
+    for name, files in (("matches", 1), ("ball_by_ball", 70)):
+        read_table(spark, league_folder("sf0.001"), name).limit(700).repartition(files).write.parquet(f"{league}/{name}.parquet")
+    stream_deliveries.incremental_delivery_ingest(spark, league, out)
+    (stream,) = list_dirs(spark, f"{out}/quarantine/deliveries")
+    assert len(list_dirs(spark, stream)) == 1
