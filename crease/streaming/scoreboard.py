@@ -29,8 +29,8 @@ from crease.sources.schemas import BALL_BY_BALL, DELIVERY_KEY, EXTRA_RUNS, WICKE
 from crease.sources.sinks import new_run_dir
 from crease.streaming.deliveries import CLEAN_DELIVERIES
 from crease.streaming.upsert import (
-    FILES_PER_BATCH,
     PARTITION,
+    files_per_batch,
     last_waiting,
     match_weeks,
     read_partitioned,
@@ -119,9 +119,8 @@ def apply_scoreboard_batch(
             return batch.where(F.col("feed") == name).select(*FEEDS[name].fieldNames())
 
         checked = check_deliveries(feed("ball_by_ball"), matches)
-        deliveries = with_match_date(
-            latest_version(checked.where(F.col("reason").isNull()).drop("reason")), matches
-        )
+        # Merging keeps the latest version of each delivery.
+        deliveries = with_match_date(checked.where(F.col("reason").isNull()).drop("reason"), matches)
         wickets = with_match_date(
             feed("wicket_taken").withColumn("kind_out", normalise_label(F.col("kind_out"))).dropDuplicates(),
             matches,
@@ -189,7 +188,7 @@ def live_innings_scores(
     out_dir: str,
     checkpoint_dir: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int = FILES_PER_BATCH,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the scoreboard stream over a league folder's feeds and return the scoreboard.
 
@@ -198,7 +197,7 @@ def live_innings_scores(
     """
     checkpoint_dir = checkpoint_dir or f"{out_dir.rstrip('/')}/_checkpoint"
     writer = (
-        tagged_feeds(spark, root, max_files_per_trigger)
+        tagged_feeds(spark, root, files_per_batch(max_files_per_trigger, available_now))
         .writeStream.foreachBatch(
             lambda batch, batch_id: apply_scoreboard_batch(
                 spark, batch, batch_id, read_table(spark, root, "matches"), out_dir, stream_id(spark, checkpoint_dir)
