@@ -50,12 +50,13 @@ def credited_as_written(lg: League, team: int) -> DataFrame:
     """Team's bowling deliveries joined to credited dismissals on match, over and ball.
 
     Each joined row counts as one wicket; a delivery can join the dismissals
-    of both innings.
+    of both innings.  A long history has too many dismissals to broadcast,
+    however small their files.
     """
     wickets = lg.wicket_taken.where(credits_bowler(F.col("kind_out"))).select(
         *KEY_WITHOUT_INNINGS, F.col("innings_no").alias("_wicket_innings"), "player_out"
     )
-    return bowling(lg, team).join(wickets, KEY_WITHOUT_INNINGS)
+    return bowling(lg, team).join(wickets.hint("merge"), KEY_WITHOUT_INNINGS)
 
 
 def credited(lg: League, team: int) -> DataFrame:

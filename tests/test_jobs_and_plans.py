@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crease.functions.relations import credited_as_written
 from crease.operators import factors, innings, insights, league, squad, venues
 from crease.plans import jobs
 from crease.plans.load import load_league, read_clean_league
@@ -210,3 +211,10 @@ def test_one_file_of_another_type_fails_the_load_before_it_writes(spark, scratch
     with pytest.raises(SchemaMismatchError):
         load_league(spark, league, f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_dismissals_are_never_broadcast(spark):
+    lg = read_league(spark, league_folder("sf0.001"))
+    assert "BroadcastHashJoin" not in _plan(credited_as_written(lg, 2))
+    rows = squad.player_versatility(lg)
+    assert not [line for line in _plan(rows).splitlines() if "BroadcastHashJoin" in line and "ball_id" in line]
