@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.sources.league import League
+from crease.sources.league import League, by_match
 from crease.sources.schemas import BALL_BY_BALL, DELIVERY_KEY
 
 
@@ -74,7 +74,7 @@ def delivery_quality_report(ball_by_ball: DataFrame, matches: DataFrame) -> Data
     versions = Window.partitionBy(*DELIVERY_KEY).orderBy(*others)
     row, rank, version = F.col("_row"), F.col("_rank"), F.col("_version")
     per_match = (
-        ball_by_ball.repartition("match_id")
+        by_match(ball_by_ball)
         .select("match_id", F.row_number().over(versions).alias("_row"), F.rank().over(versions).alias("_rank"), F.dense_rank().over(versions).alias("_version"))
         .groupBy("match_id")
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.plans.ingest import check_deliveries
+from crease.sources.league import by_match
 from crease.sources.schemas import DELIVERY_KEY
 
 DAY = 86_400_000_000  # microseconds
@@ -23,7 +24,7 @@ def delivery_history(ball_by_ball: DataFrame, matches: DataFrame) -> DataFrame:
     by_time = Window.partitionBy(*DELIVERY_KEY).orderBy("recorded_at")
     # Repeats share the rank of their first row.
     versions = (
-        check_deliveries(ball_by_ball.repartition("match_id"), matches)
+        check_deliveries(by_match(ball_by_ball), matches)
         .where("reason is null")
         .withColumn("repeat", F.row_number().over(by_time) != F.rank().over(by_time))
         .where(~F.col("repeat"))
@@ -39,7 +40,7 @@ def score_revisions(history: DataFrame, matches: DataFrame) -> DataFrame:
     that leave the runs as they were, or cancel out at one moment, are no change.
     The history is shuffled once, by match.
     """
-    history = history.select(*DELIVERY_KEY, "runs_scored", "valid_from", "valid_to").repartition("match_id")
+    history = by_match(history.select(*DELIVERY_KEY, "runs_scored", "valid_from", "valid_to"))
     by_time = Window.partitionBy(*DELIVERY_KEY).orderBy("valid_from")
     runs, before = F.col("runs_scored"), F.lag("runs_scored").over(by_time)
     # Compared as numbers, so that the session's time zone plays no part.

@@ -37,7 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.sources.league import League
+from crease.sources.league import League, by_match
 from crease.sources.schemas import (
     DELIVERY_KEY,
     EXTRA_RUNS,
@@ -190,8 +190,8 @@ def latest_version(deliveries: DataFrame) -> DataFrame:
 def ingest_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> Cleaned:
     """The clean delivery table: valid rows only, latest version per delivery key."""
     checked = check_deliveries(ball_by_ball, matches)
-    by_match = check_deliveries(ball_by_ball.repartition("match_id"), matches)
-    valid = by_match.where(F.col("reason").isNull()).drop("reason")
+    together = check_deliveries(by_match(ball_by_ball), matches)
+    valid = together.where(F.col("reason").isNull()).drop("reason")
     return Cleaned(
         kept=latest_version(valid),
         quarantined=checked.where(F.col("reason").isNotNull()),

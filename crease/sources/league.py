@@ -96,6 +96,25 @@ def table_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(files)
 
 
+#: Deliveries take some fifteen times as much memory as they do in their files: a partition can be sorted in about 120 MB.
+PARTITION_BYTES = 8 * 1024 * 1024
+
+
+def by_match(df: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """`df` with all rows of a match in one partition, and partitions small enough to be sorted in memory.
+
+    Their number follows from the length of the files that `df` is read from, or
+    `sized_by` where two tables are to meet.  Spark would otherwise put packed
+    rows together up to a size that, unpacked, spills.  Where there are only few, or no
+    files, the number is left to Spark.
+    """
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)) for file in (df if sized_by is None else sized_by).inputFiles()]
+    parts = -(-sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths) // PARTITION_BYTES)
+    return df.repartition(parts, "match_id") if parts > spark.sparkContext.defaultParallelism else df.repartition("match_id")
+
+
 def check_stored_types(spark: SparkSession, name: str, path: str, declared: StructType, files: list | None = None) -> None:
     """Raise SchemaMismatchError if any file of the table has a column of another type than declared.
 

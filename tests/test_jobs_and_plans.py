@@ -15,7 +15,7 @@ from crease.plans import jobs
 from crease.plans.load import load_league, read_clean_league
 from crease.plans.report import TEAM_ANALYSES, team_analyses, write_team_report
 from crease.plans.ingest import CLEANING, clean_feeds
-from crease.sources.league import SchemaMismatchError, read_league, read_table
+from crease.sources.league import SchemaMismatchError, by_match, read_league, read_table
 from crease.sources.schemas import LEAGUE_SCHEMAS
 from crease.sources.sinks import TargetExistsError, list_dirs, shared_work_dir, write_new_table
 from tests.conftest import duckdb_over, league_folder, normalised
@@ -213,6 +213,16 @@ def test_one_file_of_another_type_fails_the_load_before_it_writes(spark, scratch
     assert not os.path.exists(f"{scratch}/out")
 
 
+def test_partitions_stay_small_however_long_the_files(spark, monkeypatch):
+    deliveries = read_table(spark, league_folder("sf0.001"), "ball_by_ball")
+    few = by_match(deliveries)
+    monkeypatch.setattr("crease.sources.league.PARTITION_BYTES", 1000)
+    many = by_match(deliveries)
+    size = sum(os.path.getsize(file.removeprefix("file://")) for file in deliveries.inputFiles())
+    assert many.rdd.getNumPartitions() == -(-size // 1000) > few.rdd.getNumPartitions()
+    assert many.groupBy("match_id", F.spark_partition_id()).count().count() == deliveries.select("match_id").distinct().count()
+
+
 def test_dismissals_are_never_broadcast(spark):
     lg = read_league(spark, league_folder("sf0.001"))
     assert "BroadcastHashJoin" not in _plan(credited_as_written(lg, 2))
