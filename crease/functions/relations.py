@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.sources.league import League
+from crease.sources.league import League, by_match
 from crease.sources.schemas import DELIVERY_KEY, KEY_WITHOUT_INNINGS
 
 # Dismissal kinds that credit nobody as bowler, for the focus-team analyses.
@@ -71,10 +71,10 @@ def dismissed(lg: League) -> DataFrame:
     # All dismissals of a long history are too many to broadcast, however small their files.  A match has few,
     # so they join as its list: deliveries sent to their match keep their stored order, and take less room.
     place = [c for c in DELIVERY_KEY if c != "match_id"]
-    outs = lg.wicket_taken.groupBy("match_id").agg(F.collect_list(F.struct(*place, "player_out", "kind_out")).alias("_outs"))
+    outs = by_match(lg.wicket_taken, sized_by=lg.ball_by_ball).groupBy("match_id").agg(F.collect_list(F.struct(*place, "player_out", "kind_out")).alias("_outs"))
     own = F.filter("_outs", lambda out: (out["innings_no"] == F.col("innings_no")) & (out["over_id"] == F.col("over_id")) & (out["ball_id"] == F.col("ball_id")))
     named = F.transform(own, lambda out: F.struct(out["player_out"].alias("player_out"), out["kind_out"].alias("kind_out")))
-    return lg.ball_by_ball.join(outs.hint("merge"), "match_id").select(*lg.ball_by_ball.columns, F.inline(named))
+    return by_match(lg.ball_by_ball).join(outs.hint("shuffle_hash"), "match_id").select(*lg.ball_by_ball.columns, F.inline(named))
 
 
 def balls_and_wickets(lg: League, counts: Column) -> DataFrame:
