@@ -8,17 +8,24 @@ where the rows already are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.relations import credits_bowler
 from crease.plans.clean_sql import with_clean
-from crease.sources.league import League
+from crease.sources.league import League, by_match
 from crease.sources.schemas import DELIVERY_KEY
 from crease.sources.sinks import write_new_table
 
 
+def laid_together(*feeds: DataFrame) -> DataFrame:
+    """The rows of all feeds, each with NULL in the columns it lacks, partitioned by match."""
+    return by_match(reduce(lambda rows, feed: rows.unionByName(feed, allowMissingColumns=True), feeds))
+
+
 def deliveries_with_events(lg: League, non_strikers: DataFrame | None = None, count_only: bool = False) -> DataFrame:
     """One row per delivery: its key, striker, non_striker, bowler, runs_scored, extra_runs and dismissals.
 
@@ -34,12 +41,9 @@ def deliveries_with_events(lg: League, non_strikers: DataFrame | None = None, co
     ]
     if non_strikers is not None:
         feeds.append(non_strikers.select(*DELIVERY_KEY, "non_striker"))
-    together = feeds[0]
-    for feed in feeds[1:]:
-        together = together.unionByName(feed, allowMissingColumns=True)
     ends = [F.max("non_striker").alias("non_striker")] if non_strikers is not None else []
     return (
-        together.repartition("match_id")
+        laid_together(*feeds)
         .groupBy(*DELIVERY_KEY)
         .agg(
             F.max("striker").alias("striker"),
