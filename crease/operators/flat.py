@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.operators.innings import laid_together
 from crease.plans.clean_sql import with_clean
 from crease.sources.league import League
 from crease.sources.schemas import DELIVERY_KEY
@@ -38,9 +39,9 @@ def flat_deliveries(lg: League, non_strikers: DataFrame, season: int | None = No
     What is unknown is NULL, and never drops a delivery: season, date, venue and
     city if the match is not in the clean matches, the other batter, a player
     or style without a name.  extra_runs is 0 without extras.  Repeated rows of
-    `non_strikers` count once.  Names of players out and of the batters at the
-    other end are looked up before these rows join the deliveries, as most
-    deliveries have no player out.
+    `non_strikers` count once.  All feeds go to their match in one shuffle, where
+    the rows of a delivery become one.  Names of players out are looked up
+    before, as most deliveries have none.
     """
     matches, feeds = lg.matches, [lg.ball_by_ball, lg.extra_runs, lg.wicket_taken, non_strikers]
     if season is not None:
@@ -53,20 +54,33 @@ def flat_deliveries(lg: League, non_strikers: DataFrame, season: int | None = No
     )
     grounds = lg.venue.join(lg.city, "city_id", "left").select("venue_id", "venue_name", "city_name")
     played = matches.join(grounds, "venue_id", "left").select("match_id", "season_id", "match_date", "venue_name", "city_name")
-    ends = ends.groupBy(*DELIVERY_KEY).agg(F.max("non_striker").alias("non_striker"))
-    wickets = wickets.select(*DELIVERY_KEY, "kind_out", "player_out", F.lit(True).alias("is_wicket"))
+    facts = ["team_batting", "team_bowling", "striker", "bowler", "runs_scored"]
+    together = laid_together(
+        deliveries.select(*DELIVERY_KEY, *facts),
+        extras.select(*DELIVERY_KEY, F.struct("extra_type", "extra_runs").alias("extra")),
+        with_name(wickets, "player_out", players, "player_out_name").select(
+            *DELIVERY_KEY, F.struct("kind_out", "player_out", "player_out_name").alias("dismissal")
+        ),
+        ends.select(*DELIVERY_KEY, "non_striker"),
+    )
     flat = (
-        deliveries.join(extras.select(*DELIVERY_KEY, "extra_type", "extra_runs"), DELIVERY_KEY, "left")
-        .join(with_name(wickets, "player_out", players, "player_out_name"), DELIVERY_KEY, "left")
-        .join(with_name(ends, "non_striker", players, "non_striker_name"), DELIVERY_KEY, "left")
-        .join(played, "match_id", "left")
-        .withColumns({"extra_runs": F.coalesce("extra_runs", F.lit(0)), "is_wicket": F.coalesce("is_wicket", F.lit(False))})
+        together.groupBy(*DELIVERY_KEY)
+        .agg(*[F.max(c).alias(c) for c in [*facts, "non_striker"]], *[F.collect_list(c).alias(c) for c in ["extra", "dismissal"]])
+        .where(F.col("runs_scored").isNotNull())
+        .withColumn("extra", F.explode_outer("extra"))
+        .withColumn("dismissal", F.explode_outer("dismissal"))
+        .select(
+            *DELIVERY_KEY, *facts, "non_striker", "extra.extra_type", F.coalesce("extra.extra_runs", F.lit(0)).alias("extra_runs"),
+            F.col("dismissal").isNotNull().alias("is_wicket"), "dismissal.kind_out", "dismissal.player_out", "dismissal.player_out_name",
+        )
+        .join(played.hint("shuffle_hash"), "match_id", "left")
     )
     teams = lg.team.select("team_id", "team_name")
     for column, dimension, name in [
         ("team_batting", teams, "batting_team_name"),
         ("team_bowling", teams, "bowling_team_name"),
         ("striker", players, "striker_name"),
+        ("non_striker", players, "non_striker_name"),
         ("bowler", players, "bowler_name"),
         ("bowler", styles.select("player_id", "bowling_style"), "bowling_style"),
     ]:

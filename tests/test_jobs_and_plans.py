@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crease.functions.relations import credited_as_written
-from crease.operators import factors, innings, insights, league, squad, venues
+from crease.operators import factors, flat, innings, insights, league, squad, venues
 from crease.plans import jobs
 from crease.plans.load import load_league, read_clean_league
 from crease.plans.report import TEAM_ANALYSES, team_analyses, write_team_report
@@ -228,3 +228,10 @@ def test_dismissals_are_never_broadcast(spark):
     assert "BroadcastHashJoin" not in _plan(credited_as_written(lg, 2))
     rows = squad.player_versatility(lg)
     assert not [line for line in _plan(rows).splitlines() if "BroadcastHashJoin" in line and "ball_id" in line]
+
+
+def test_wide_table_sends_deliveries_to_their_match_once(spark):
+    root = league_folder("sf0.001")
+    plan = _plan(flat.flat_deliveries(read_league(spark, root), read_table(spark, root, "non_strikers")))
+    assert "hashpartitioning(match_id" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ball_id" in line]
