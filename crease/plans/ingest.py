@@ -190,7 +190,8 @@ def latest_version(deliveries: DataFrame) -> DataFrame:
 def ingest_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> Cleaned:
     """The clean delivery table: valid rows only, latest version per delivery key."""
     checked = check_deliveries(ball_by_ball, matches)
-    together = check_deliveries(by_match(ball_by_ball), matches)
+    # Deliveries are at their match already, so matches can join them there instead of being broadcast.
+    together = check_deliveries(by_match(ball_by_ball), matches.hint("shuffle_hash"))
     valid = together.where(F.col("reason").isNull()).drop("reason")
     return Cleaned(
         kept=latest_version(valid),

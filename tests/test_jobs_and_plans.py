@@ -14,7 +14,7 @@ from crease.operators import factors, flat, innings, insights, league, squad, ve
 from crease.plans import jobs
 from crease.plans.load import load_league, read_clean_league
 from crease.plans.report import TEAM_ANALYSES, team_analyses, write_team_report
-from crease.plans.ingest import CLEANING, clean_feeds
+from crease.plans.ingest import CLEANING, clean_feeds, ingest_deliveries
 from crease.sources.league import SchemaMismatchError, by_match, read_league, read_table
 from crease.sources.schemas import LEAGUE_SCHEMAS
 from crease.sources.sinks import TargetExistsError, list_dirs, shared_work_dir, write_new_table
@@ -223,9 +223,10 @@ def test_partitions_stay_small_however_long_the_files(spark, monkeypatch):
     assert many.groupBy("match_id", F.spark_partition_id()).count().count() == deliveries.select("match_id").distinct().count()
 
 
-def test_dismissals_are_never_broadcast(spark):
+def test_dismissals_and_matches_of_all_deliveries_are_never_broadcast(spark):
     lg = read_league(spark, league_folder("sf0.001"))
-    assert "BroadcastHashJoin" not in _plan(credited_as_written(lg, 2))
+    for joined in [credited_as_written(lg, 2), ingest_deliveries(lg.ball_by_ball, lg.matches).kept]:
+        assert "BroadcastHashJoin" not in _plan(joined)
     rows = squad.player_versatility(lg)
     assert not [line for line in _plan(rows).splitlines() if "BroadcastHashJoin" in line and "ball_id" in line]
 
