@@ -200,16 +200,26 @@ def ingest_deliveries(ball_by_ball: DataFrame, matches: DataFrame) -> Cleaned:
     )
 
 
+# The block of eight overs and eight balls that a delivery belongs to, and its bit there.
+_BLOCKS = {"_overs": "shiftright(over_id, 3)", "_balls": "shiftright(ball_id, 3)"}
+_BIT = "shiftleft(1L, (over_id & 7) * 8 + (ball_id & 7))"
+
+
+def recorded_blocks(ball_by_ball: DataFrame) -> DataFrame:
+    """Which deliveries there are: per match and innings, eight balls of eight overs are one row with a bit for each."""
+    return ball_by_ball.withColumns({name: F.expr(block) for name, block in _BLOCKS.items()}).groupBy("match_id", "innings_no", *_BLOCKS).agg(F.bit_or(F.expr(_BIT)).alias("_recorded"))
+
+
 def _with_known(feed: DataFrame, ball_by_ball: DataFrame) -> DataFrame:
     """The feed's rows with `_known`: true if ball_by_ball has their delivery, else false or NULL.
 
-    The deliveries of an over are one row with a bit for each ball (64 to a
-    row), so a sixth of the rows are shuffled, and none has to fit in memory.
+    An innings is a few rows of `recorded_blocks` to be grouped, shuffled and
+    sorted, instead of 120 deliveries.
     """
-    block, bit = F.expr("shiftright(ball_id, 6)"), F.expr("shiftleft(1L, ball_id & 63)")
-    over = [*DELIVERY_KEY[:-1], "_block"]
-    recorded = ball_by_ball.withColumn("_block", block).groupBy(*over).agg(F.bit_or(bit).alias("_balls"))
-    return feed.withColumn("_block", block).join(recorded, over, "left").withColumn("_known", F.col("_balls").bitwiseAND(bit) != 0).drop("_block", "_balls")
+    blocks = {name: F.expr(block) for name, block in _BLOCKS.items()}
+    known = F.col("_recorded").bitwiseAND(F.expr(_BIT)) != 0
+    marked = feed.withColumns(blocks).join(recorded_blocks(ball_by_ball), ["match_id", "innings_no", *blocks], "left")
+    return marked.withColumn("_known", known).select(*feed.columns, "_known")
 
 
 def ingest_wickets(wicket_taken: DataFrame, ball_by_ball: DataFrame) -> Cleaned:

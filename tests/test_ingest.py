@@ -13,6 +13,7 @@ from crease.plans.ingest import (
     ingest_matches,
     ingest_rosters,
     ingest_wickets,
+    recorded_blocks,
 )
 from crease.sources.league import SchemaMismatchError, read_table
 from crease.sources.schemas import (
@@ -157,3 +158,8 @@ def test_deliveries_are_shuffled_once_and_by_match(spark, scratch):
     assert sorted((r.ball_id, r.runs_scored) for r in result.kept.collect()) == [(1, 4), (2, 4)]
     shuffles = [line for line in result.kept._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
     assert shuffles and all("hashpartitioning(match_id" in line and "innings_no" not in line for line in shuffles)
+
+
+def test_an_innings_is_few_rows_to_look_deliveries_up_in(spark):
+    innings = spark.createDataFrame([(1, 1, over, ball) for over in range(1, 21) for ball in range(1, 7)], "match_id long, innings_no int, over_id int, ball_id int")
+    assert recorded_blocks(innings).count() == 3
