@@ -36,6 +36,11 @@ def plays_in(team: int) -> Column:
     return (F.col("team_1") == F.lit(team)) | (F.col("team_2") == F.lit(team))
 
 
+def takes_part(team: int) -> Column:
+    """Predicate on deliveries: the team bats or bowls."""
+    return (F.col("team_batting") == F.lit(team)) | (F.col("team_bowling") == F.lit(team))
+
+
 def team_matches(lg: League, team: int) -> DataFrame:
     """Matches the team played."""
     return lg.matches.where(plays_in(team))
@@ -136,10 +141,9 @@ def team_slice(lg: League, validated_against: DataFrame, team: int) -> League:
     match always has the team batting or bowling.
     """
     ids = validated_against.where(plays_in(team)).select("match_id")
-    with_team = (F.col("team_batting") == F.lit(team)) | (F.col("team_bowling") == F.lit(team))
     return lg.with_tables(
-        dismissals=dismissed(lg).where(with_team),
-        ball_by_ball=lg.ball_by_ball.where(with_team),
+        dismissals=dismissed(lg).where(takes_part(team)),
+        ball_by_ball=lg.ball_by_ball.where(takes_part(team)),
         wicket_taken=lg.wicket_taken.join(ids, "match_id", "left_semi"),
         extra_runs=lg.extra_runs.join(ids, "match_id", "left_semi"),
         player_match=lg.player_match.join(ids, "match_id", "left_semi"),

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans.ingest import CLEANING, Cleaned, clean_feeds
-from crease.functions.relations import SLICED_FEEDS, dismissed, team_slice
+from crease.functions.relations import SLICED_FEEDS, dismissed, plays_in, takes_part, team_slice
 from crease.sources.league import League, read_league, read_table, table_files, table_path
 from crease.sources.schemas import DISMISSALS, LEAGUE_SCHEMAS
 from crease.sources.sinks import (
@@ -186,6 +186,28 @@ def read_team_slice(spark: SparkSession, clean: League, out_dir: str) -> League:
     )
 
 
+def write_cleaned_slice(raw: League, team: int, out_dir: str, parallelism: int = 4) -> None:
+    """Write the same slice as `write_team_slice`, but clean only the facts of the team's matches.
+
+    Every cleaning rule looks at one match at a time, so a team's facts can be
+    cut out first; the rest of a long history is then never shuffled or written.
+    Dismissals and extras are still checked against all deliveries, since invalid
+    ones make them known as well.
+    """
+    spark, ids = raw.matches.sparkSession, raw.matches.where(plays_in(team)).select("match_id")
+    cut = {n: raw.tables()[n].join(ids, "match_id", "left_semi") for n in SLICED_FEEDS if n != "ball_by_ball"}
+    cut["ball_by_ball"] = raw.ball_by_ball.where(takes_part(team))
+
+    def write(name: str) -> None:
+        (_, *others), job = CLEANING[name]
+        write_new_table(job(cut[name], *[raw.tables()[n] for n in others]).kept, clean_path(out_dir, name))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(write, SLICED_FEEDS))
+    stored = {n: spark.read.schema(LEAGUE_SCHEMAS[n]).parquet(clean_path(out_dir, n)) for n in SLICED_FEEDS}
+    write_new_table(dismissed(raw.with_tables(**stored)), clean_path(out_dir, "dismissals"))
+
+
 def materialized_team_slice(spark: SparkSession, raw_root: str, team: int) -> League:
     """The clean league cut to the team's matches, written once per version of the raw tables and team.
 
@@ -195,8 +217,7 @@ def materialized_team_slice(spark: SparkSession, raw_root: str, team: int) -> Le
     base = f"{shared_work_dir(spark)}/team-{int(team)}-{league_version(spark, raw_root, CLEANED_TABLES, files)}"
 
     def write(out: str) -> None:
-        clean = materialized_clean_league(spark, raw_root, files=files)
-        write_team_slice(clean, read_table(spark, raw_root, "matches", files["matches"]), team, out)
+        write_cleaned_slice(League(**{name: read_table(spark, raw_root, name, files[name]) for name in LEAGUE_SCHEMAS}), team, out)
 
     with _SLICING:
         done = _written_once(spark, base, write)

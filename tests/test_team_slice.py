@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from crease.functions.relations import SLICED_FEEDS, team_slice
+from crease.plans import load
 from crease.plans.load import materialized_team_slice
 from crease.plans.report import team_analyses
 from crease.sources.league import read_table
@@ -44,3 +47,15 @@ def test_stored_slice_is_written_once_and_read_back(spark):
     second = materialized_team_slice(spark, root, 2)
     assert first.ball_by_ball.inputFiles() == second.ball_by_ball.inputFiles()
     assert first.ball_by_ball.where("team_batting != 2 and team_bowling != 2").count() == 0
+
+
+def test_stored_slice_is_that_of_the_clean_league_without_cleaning_the_others(spark, clean_samples, scratch, monkeypatch):
+    root = league_folder("odd")
+    monkeypatch.setattr(load, "shared_work_dir", lambda spark: scratch)
+    stored = materialized_team_slice(spark, root, 2)
+    expected = team_slice(clean_samples(root), read_table(spark, root, "matches"), 2)
+    for name in SLICED_FEEDS:
+        assert normalised(stored.tables()[name].collect()) == normalised(expected.tables()[name].collect()), name
+    columns = stored.dismissals.columns
+    assert normalised(stored.dismissals.collect()) == normalised(expected.dismissals.select(*columns).collect())
+    assert not [d for d in os.listdir(scratch) if d.startswith("clean-") and not d.startswith("clean-matches")]
